@@ -18,13 +18,24 @@ from pyspark.sql import functions as F
 ENTITY_PATTERN = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
 
 
+_SEP = "\u0000"
+
+
 @lru_cache(maxsize=1)
-def _named_references() -> Column:
-    pairs = []
+def _named_table() -> tuple[str, str]:
+    names, values = [], []
     for name, value in sorted(html.entities.html5.items()):
-        if name.endswith(";"):
-            pairs += [F.lit("&" + name), F.lit(value)]
-    return F.create_map(*pairs)
+        if name.endswith(";") and _SEP not in value:
+            names.append("&" + name)
+            values.append(value)
+    return _SEP.join(names), _SEP.join(values)
+
+
+def _named_references() -> Column:
+    """Reference → text map, built from two literal strings so the plan holds a handful of
+    nodes; the optimizer folds it into one map literal."""
+    names, values = _named_table()
+    return F.map_from_arrays(F.split(F.lit(names), _SEP, -1), F.split(F.lit(values), _SEP, -1))
 
 
 def _code_point_to_string(cp: Column) -> Column:

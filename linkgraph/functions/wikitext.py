@@ -17,8 +17,8 @@ DROPPED_PREFIXES = ("User:", "User talk:", "Category:", "File:", "Image:")
 
 COMMENT = r"(?s)<!--.*?-->"
 NOWIKI = r"(?s)<nowiki\s*>.*?</nowiki\s*>"
-# An innermost template: {{ ... }} holding no other {{ or }}.
-INNER_TEMPLATE = r"(?s)\{\{(?:(?!\{\{|\}\}).)*\}\}"
+# An innermost template: {{ ... }} holding no other {{ or }} (possessive, no backtracking).
+INNER_TEMPLATE = r"\{\{(?:[^{}]++|\{(?!\{)|\}(?!\}))*+\}\}"
 LINK = r"\[\[([^\[\]]*)\]\]"
 CATEGORY_TAG = r"\[\[Category:([^\n]*?)\]\]"
 REDIRECT = r"(?i)^\s*#redirect\s*\[\[([^\[\]]*)\]\]"
@@ -27,12 +27,18 @@ DEFAULT_TEMPLATE_DEPTH = 8
 
 
 def strip_markup(text: Column, template_depth: int = DEFAULT_TEMPLATE_DEPTH) -> Column:
-    """Remove comments, ``<nowiki>`` sections and templates nested up to ``template_depth``."""
-    out = F.regexp_replace(text, COMMENT, "")
-    out = F.regexp_replace(out, NOWIKI, "")
-    for _ in range(template_depth):
-        out = F.regexp_replace(out, INNER_TEMPLATE, "")
-    return out
+    """Remove comments, ``<nowiki>`` sections and templates nested up to ``template_depth``.
+
+    Each regex pass runs only on texts that still hold its opening marker, so pages
+    without templates cost one substring search per level.
+    """
+    def unless_absent(t: Column, marker: str, pattern: str) -> Column:
+        return F.when(t.contains(marker), F.regexp_replace(t, pattern, "")).otherwise(t)
+
+    out = unless_absent(unless_absent(text, "<!--", COMMENT), "<nowiki", NOWIKI)
+    # One lambda step per nesting level keeps the expression tree linear in the depth.
+    levels = F.array_repeat(F.lit(0), template_depth)
+    return F.aggregate(levels, out, lambda t, _level: unless_absent(t, "{{", INNER_TEMPLATE))
 
 
 def link_target(body: Column) -> Column:

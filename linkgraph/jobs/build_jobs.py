@@ -23,14 +23,20 @@ from linkgraph.tables import CATEGORY_LISTS, CLICKSTREAM_LINES, DUMP_BLOCKS, rea
 
 def dump_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page records of the dump: ``dump_file, page_offset, xml``."""
-    return dump.dump_scan(read_table(spark, tables_dir, DUMP_BLOCKS))
+    build = graph_build(spark, tables_dir)
+    offsets = build.table("block_offsets")
+    parts = dump.block_table(read_table(spark, tables_dir, DUMP_BLOCKS))
+    records = dump.page_records(parts, build.table("block_edges"), offsets)
+    return dump.with_page_offsets(records, offsets)
 
 
 def parse_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted pages ``title, namespace, text``; rejected records go to the rejects table."""
-    graph_build(spark, tables_dir).table("dump_rejects")
+    build = graph_build(spark, tables_dir)
+    build.table("dump_rejects")
     parts = dump.block_table(read_table(spark, tables_dir, DUMP_BLOCKS))
-    return extract.parse_pages(dump.page_records(parts))
+    records = dump.page_records(parts, build.table("block_edges"), build.table("block_offsets"))
+    return extract.parse_pages(records)
 
 
 def dump_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,42 +37,48 @@ def transition_weights(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return er.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("weight"))
 
 
+# Rank tables up to this many rows are broadcast to the edge join; larger ones are shuffled.
+MAX_BROADCAST_RANKS = 2_000_000
+
+
 def pagerank(
     spark: SparkSession,
     vertices: DataFrame,
     edges: DataFrame,
     iterations: int = DEFAULT_ITERATIONS,
     reset: float = DEFAULT_RESET,
+    max_broadcast_ranks: int = MAX_BROADCAST_RANKS,
 ) -> DataFrame:
     """``id, pagerank`` of every ranked vertex.
 
     Ranks start at 1; each iteration sets ``r(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))``
     over ranked edges ``u -> v`` (rank reaching a sink is not passed on); finally all
     ranks are scaled by one factor so that they sum to the number of ranked vertices.
+
+    Each iteration is one join and one aggregation: contributions are stacked with a
+    zero row per ranked vertex and summed per id (partial aggregation first, so a hub
+    never gathers its in-links unreduced). The rank table is broadcast to the join
+    when its row count is at most ``max_broadcast_ranks``.
     """
     checkpoint_dir(spark)
     parts = spark.sparkContext.defaultParallelism
-    ranked = ranked_vertices(vertices).repartition(parts, "id").checkpoint()
+    ranked = ranked_vertices(vertices).checkpoint()
+    n = ranked.count()
+    if n == 0:
+        return ranked.select("id", F.lit(None).cast("double").alias("pagerank"))
     weights = (
         transition_weights(vertices, edges)
         .select("src", "dst", "weight")
         .repartition(parts, "src")
         .checkpoint()
     )
+    zeros = ranked.select("id", F.lit(0.0).alias("c"))
     ranks = ranked.select("id", F.lit(1.0).alias("pagerank"))
     for _ in range(iterations):
-        contrib = (
-            weights.join(ranks.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("weight") * F.col("pagerank")).alias("s"))
-        )
-        ranks = (
-            ranked.join(contrib, "id", "left")
-            .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("pagerank"))
-            .checkpoint()
-        )
-    stats = ranks.agg(F.count("*").alias("n"), F.sum("pagerank").alias("total")).first()
-    if not stats["n"]:
-        return ranks
-    factor = stats["n"] / stats["total"]
-    return ranks.select("id", (F.col("pagerank") * F.lit(factor)).alias("pagerank"))
+        r = ranks.withColumnRenamed("id", "src")
+        r = F.broadcast(r) if n <= max_broadcast_ranks else r
+        contrib = weights.join(r, "src").select(F.col("dst").alias("id"), (F.col("weight") * F.col("pagerank")).alias("c"))
+        summed = contrib.unionByName(zeros).groupBy("id").agg(F.sum("c").alias("s"))
+        ranks = summed.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("pagerank")).checkpoint()
+    total = ranks.agg(F.sum("pagerank")).first()[0]
+    return ranks.select("id", (F.col("pagerank") * F.lit(n / total)).alias("pagerank"))

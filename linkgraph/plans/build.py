@@ -8,6 +8,7 @@ logged after each stage.
 Stages, in order::
 
     categories          subcategory -> topic
+    block_edges         per dump block: length, page-start flag, edge fragments (small)
     block_offsets       byte base of every dump block (small)
     page_facts          one row per page record: title, namespace, redirect, tags,
                         link targets; rejected records keep their XML
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,7 @@ log = logging.getLogger(__name__)
 
 STAGES = (
     "categories",
+    "block_edges",
     "block_offsets",
     "page_facts",
     "vertices_raw",
@@ -96,7 +99,10 @@ class GraphBuild:
         """The stage table, computing it (and every stage it needs) first when missing."""
         p = self.path(stage)
         if stage not in self._written and not (self.resume and table_complete(self.spark, p)):
-            self._write(stage, getattr(self, f"_stage_{stage}")())
+            start = time.monotonic()
+            df = getattr(self, f"_stage_{stage}")()
+            self._write(stage, df)
+            log.info("stage %s done in %.1f s", stage, time.monotonic() - start)
         self._written.add(stage)
         return self.spark.read.parquet(p)
 
@@ -121,11 +127,14 @@ class GraphBuild:
             self._block_parts = dump.block_table(self.inputs.dump_blocks)
         return self._block_parts
 
+    def _stage_block_edges(self) -> DataFrame:
+        return dump.block_edges(self._parts())
+
     def _stage_block_offsets(self) -> DataFrame:
-        return dump.block_offsets(self._parts())
+        return dump.block_offsets(self.table("block_edges"))
 
     def _stage_page_facts(self) -> DataFrame:
-        records = dump.page_records(self._parts(), self.table("block_offsets"))
+        records = dump.page_records(self._parts(), self.table("block_edges"), self.table("block_offsets"))
         parsed = extract.parse_records(records)
         ok = F.col("accepted")
         text = F.col("text")

@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -62,3 +62,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was written to the end (its commit marker exists)."""
     return path_exists(spark, posixpath.join(path, "_SUCCESS"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan gives fewer partitions than cores.
+
+    Large inputs arrive in many file splits and pass through unchanged; a small
+    input stored as one row group would otherwise be processed by a single task.
+    """
+    sc = df.sparkSession.sparkContext
+    target = min_partitions or sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

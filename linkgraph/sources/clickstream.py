@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.graph import fail_unless
+from linkgraph.session import spread
 
 CLICK_TYPES = ("external", "link")
 
@@ -43,7 +44,7 @@ def parsed_fields() -> list[Column]:
 
 def clickstream_rows(lines: DataFrame) -> DataFrame:
     """Well-formed lines as ``prev_title, curr_title, click_type, n``; malformed lines skipped."""
-    return lines.filter(well_formed()).select(*parsed_fields())
+    return spread(lines).filter(well_formed()).select(*parsed_fields())
 
 
 def clickstream_strict(lines: DataFrame) -> DataFrame:

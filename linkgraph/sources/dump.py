@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.functions.scan import exclusive_scan
+from linkgraph.session import spread
 
 OPEN = "<page>"
 CLOSE = "</page>"
@@ -31,16 +32,22 @@ CLOSE = "</page>"
 MAX_BROADCAST_REPEATED_BLOCKS = 200_000
 
 
-def distinct_blocks(blocks: DataFrame, max_broadcast: int = MAX_BROADCAST_REPEATED_BLOCKS) -> DataFrame:
-    """One row per ``(dump_file, block_no)``; copies of a block are identical rows."""
+def distinct_blocks(blocks: DataFrame, max_local_keys: int = MAX_BROADCAST_REPEATED_BLOCKS) -> DataFrame:
+    """One row per ``(dump_file, block_no)``; copies of a block are identical rows.
+
+    The keys that occur more than once are found on the two key columns only; when
+    they are few they are brought in as a small local table, so only the copies are
+    shuffled and the plan does not recompute the key search.
+    """
     keys = ["dump_file", "block_no"]
     repeated = blocks.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys)
-    n = repeated.count()
-    if n == 0:
+    found = repeated.limit(max_local_keys + 1).collect()
+    if not found:
         return blocks
-    if n > max_broadcast:
+    if len(found) > max_local_keys:
         return blocks.dropDuplicates(keys)
-    rep = F.broadcast(repeated)
+    schema = blocks.select(*keys).schema
+    rep = F.broadcast(blocks.sparkSession.createDataFrame([tuple(r) for r in found], schema))
     once = blocks.join(rep, keys, "left_anti")
     copies = blocks.join(rep, keys, "left_semi").dropDuplicates(keys)
     return once.unionByName(copies)
@@ -101,10 +108,17 @@ def _block_parts(blocks: DataFrame) -> DataFrame:
     )
 
 
-def block_offsets(parts: DataFrame) -> DataFrame:
+def block_edges(parts: DataFrame) -> DataFrame:
+    """The small per-block part of :func:`block_table`: lengths, page-start flag and edge fragments."""
+    return parts.select("dump_file", "block_no", "bytes", "has_start", "head", "tail", "tail_off")
+
+
+def block_offsets(edges: DataFrame) -> DataFrame:
     """Per block: ``base`` (byte offset of the block in its file) and ``prev_start``
-    (the last earlier block of the file that holds a ``<page>`` tag, -1 if none)."""
-    summary = parts.select(
+    (the last earlier block of the file that holds a ``<page>`` tag, -1 if none).
+
+    ``edges`` is :func:`block_edges` (or :func:`block_table`)."""
+    summary = edges.select(
         "dump_file",
         "block_no",
         "bytes",
@@ -119,10 +133,10 @@ def block_offsets(parts: DataFrame) -> DataFrame:
     )
 
 
-def _gap_records(parts: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Records cut by block boundaries, with absolute byte offsets."""
-    heads = parts.select("dump_file", "block_no", F.col("head").alias("piece"), F.lit(0).cast("long").alias("off"))
-    tails = parts.filter(F.col("has_start")).select(
+def gap_records(edges: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Records cut by block boundaries, with absolute byte offsets (anchor block -1)."""
+    heads = edges.select("dump_file", "block_no", F.col("head").alias("piece"), F.lit(0).cast("long").alias("off"))
+    tails = edges.filter(F.col("has_start")).select(
         "dump_file", "block_no", F.col("tail").alias("piece"), F.col("tail_off").alias("off")
     )
     fragments = heads.withColumn("is_tail", F.lit(False)).unionByName(tails.withColumn("is_tail", F.lit(True)))
@@ -148,23 +162,30 @@ def _gap_records(parts: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def block_table(blocks: DataFrame) -> DataFrame:
     """Per-block split results (records, fragments, lengths) of deduplicated blocks."""
-    return _block_parts(distinct_blocks(blocks))
+    return _block_parts(spread(distinct_blocks(blocks)))
 
 
-def page_records(parts: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+def inside_records(parts: DataFrame) -> DataFrame:
+    """Records that begin and end inside one block, keyed by block and in-block byte offset."""
+    return parts.select("dump_file", F.col("block_no").alias("anchor_block"), F.inline("records")).select(
+        "dump_file", "anchor_block", F.col("off").alias("local_off"), "xml"
+    )
+
+
+def page_records(parts: DataFrame, edges: DataFrame | None = None, offsets: DataFrame | None = None) -> DataFrame:
     """Page records keyed for offset lookup: ``dump_file, anchor_block, local_off, xml``.
 
-    ``parts`` is :func:`block_table`; ``offsets`` is :func:`block_offsets` of it
-    (computed when not given). ``page_offset`` is the anchor block's byte base plus
-    ``local_off``; records cut by block boundaries carry absolute offsets and anchor
-    block -1. Use :func:`with_page_offsets` to resolve them.
+    ``parts`` is :func:`block_table`; ``edges`` and ``offsets`` are its
+    :func:`block_edges` and :func:`block_offsets` (derived when not given; pass
+    materialised copies to avoid a second pass over the blocks). ``page_offset`` is
+    the anchor block's byte base plus ``local_off``; records cut by block boundaries
+    carry absolute offsets and anchor block -1 (see :func:`with_page_offsets`).
     """
+    if edges is None:
+        edges = block_edges(parts)
     if offsets is None:
-        offsets = block_offsets(parts)
-    inside = parts.select("dump_file", F.col("block_no").alias("anchor_block"), F.inline("records")).select(
-        "dump_file", "anchor_block", F.col("off").alias("local_off"), "xml"
-    )
-    return inside.unionByName(_gap_records(parts, offsets))
+        offsets = block_offsets(edges)
+    return inside_records(parts).unionByName(gap_records(edges, offsets))
 
 
 def with_page_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -188,8 +209,9 @@ def dump_scan(blocks: DataFrame) -> DataFrame:
     file gives no record. The result does not depend on how the file was cut.
     """
     parts = block_table(blocks)
-    offsets = block_offsets(parts)
-    return with_page_offsets(page_records(parts, offsets), offsets)
+    edges = block_edges(parts)
+    offsets = block_offsets(edges)
+    return with_page_offsets(page_records(parts, edges, offsets), offsets)
 
 
 def dump_text_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
