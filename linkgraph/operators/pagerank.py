@@ -5,7 +5,8 @@ ranked edges join two ranked vertices. Each iteration joins the rank table to th
 weighted edges (hash-partitioned by ``src`` once and checkpointed, so the edges are
 not shuffled again) and sums contributions per ``dst`` with map-side partial
 aggregation, so a hub target never gathers its in-links in one task. Ranks are
-checkpointed every iteration.
+checkpointed every few iterations, which bounds the plan and the work redone after
+a lost executor.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.graph import existing_edges
-from linkgraph.session import checkpoint_dir
+from linkgraph.session import checkpoint, checkpoint_dir
 
 DEFAULT_ITERATIONS = 10
 DEFAULT_RESET = 0.15
@@ -37,6 +38,8 @@ def transition_weights(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return er.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("weight"))
 
 
+# Iterations between reliable checkpoints of the rank table.
+CHECKPOINT_EVERY = 3
 # Rank tables up to this many rows are broadcast to the edge join; larger ones are shuffled.
 MAX_BROADCAST_RANKS = 2_000_000
 
@@ -62,23 +65,20 @@ def pagerank(
     """
     checkpoint_dir(spark)
     parts = spark.sparkContext.defaultParallelism
-    ranked = ranked_vertices(vertices).checkpoint()
+    ranked = checkpoint(ranked_vertices(vertices))
     n = ranked.count()
     if n == 0:
         return ranked.select("id", F.lit(None).cast("double").alias("pagerank"))
-    weights = (
-        transition_weights(vertices, edges)
-        .select("src", "dst", "weight")
-        .repartition(parts, "src")
-        .checkpoint()
-    )
+    weights = checkpoint(transition_weights(vertices, edges).select("src", "dst", "weight").repartition(parts, "src"))
     zeros = ranked.select("id", F.lit(0.0).alias("c"))
     ranks = ranked.select("id", F.lit(1.0).alias("pagerank"))
-    for _ in range(iterations):
+    for i in range(1, iterations + 1):
         r = ranks.withColumnRenamed("id", "src")
         r = F.broadcast(r) if n <= max_broadcast_ranks else r
         contrib = weights.join(r, "src").select(F.col("dst").alias("id"), (F.col("weight") * F.col("pagerank")).alias("c"))
         summed = contrib.unionByName(zeros).groupBy("id").agg(F.sum("c").alias("s"))
-        ranks = summed.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("pagerank")).checkpoint()
+        ranks = summed.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("pagerank"))
+        if i % CHECKPOINT_EVERY == 0 or i == iterations:
+            ranks = checkpoint(ranks)
     total = ranks.agg(F.sum("pagerank")).first()[0]
     return ranks.select("id", (F.col("pagerank") * F.lit(n / total)).alias("pagerank"))

@@ -13,37 +13,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.graph import Graph, existing_edges
-from linkgraph.session import checkpoint_dir
+from linkgraph.session import checkpoint, checkpoint_dir
 
 DEFAULT_LIMIT = 4
 
 
-def _bfs_levels(spark: SparkSession, edges: DataFrame, source: str, target: str, limit: int):
-    """Distance of every vertex reached from ``source`` until ``target`` is found.
+CHECKPOINT_EVERY = 4
+# Frontiers up to this many vertices (counted at the previous level) are broadcast to the edge scan.
+MAX_BROADCAST_FRONTIER = 1_000_000
 
-    Returns ``(levels, distance)``: list of per-level frontiers and the distance of
-    ``target`` (None if not reached within ``limit``).
+
+def _keep(df: DataFrame, level: int, cached: list) -> DataFrame:
+    """Persist a level's table, checkpointing every few levels to bound the lineage.
+
+    Persisted tables are collected in ``cached`` and released by the caller at the
+    end: uncaching one would make Spark rebuild every cache built on top of it.
+    """
+    if level % CHECKPOINT_EVERY == 0:
+        return checkpoint(df)
+    kept = df.persist()
+    cached.append(kept)
+    return kept
+
+
+def _bfs_levels(spark: SparkSession, edges: DataFrame, source: str, target: str, limit: int, cached: list):
+    """Vertices by distance from ``source``, level by level, until ``target`` is found.
+
+    Returns ``(levels, distance)``: per-level frontiers (level 0 is the source) and
+    the distance of ``target`` (None if not reached within ``limit``). One action per
+    level both materialises the frontier and tells whether to go on.
     """
     frontier = spark.createDataFrame([(source,)], "id string")
+    size = 1
     visited = frontier
     levels = [frontier]
+    found = None
     for d in range(1, limit + 1):
-        nxt = (
-            frontier.join(edges, frontier.id == edges.src)
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(visited, "id", "left_anti")
-            .checkpoint()
+        f = frontier.withColumnRenamed("id", "src")
+        f = F.broadcast(f) if size <= MAX_BROADCAST_FRONTIER else f
+        nxt = _keep(
+            edges.join(f, "src").select(F.col("dst").alias("id")).distinct().join(visited, "id", "left_anti"),
+            d,
+            cached,
         )
-        found = nxt.filter(F.col("id") == F.lit(target)).limit(1).count() > 0
+        seen = nxt.agg(F.count("*").alias("n"), F.count_if(F.col("id") == F.lit(target)).alias("hit")).first()
         levels.append(nxt)
-        if found:
-            return levels, d
-        if nxt.limit(1).count() == 0:
-            return levels, None
-        visited = visited.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return levels, None
+        if seen["hit"]:
+            found = d
+            break
+        if seen["n"] == 0:
+            break
+        visited = _keep(visited.unionByName(nxt), d, cached)
+        frontier, size = nxt, seen["n"]
+    return levels, found
 
 
 def shortest_paths(spark: SparkSession, g: Graph, start: str, end: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -60,20 +82,26 @@ def shortest_paths(spark: SparkSession, g: Graph, start: str, end: str, limit: i
         return spark.createDataFrame([], schema)
     if start == end:
         return spark.createDataFrame([(0, [start])], schema)
-    edges = existing_edges(ids, g.edges.select("src", "dst")).select("src", "dst")
-    fwd, dist = _bfs_levels(spark, edges, start, end, limit)
+    edges = existing_edges(ids, g.edges.select("src", "dst")).select("src", "dst").persist()
+    cached = [edges]
+    fwd, dist = _bfs_levels(spark, edges, start, end, limit, cached)
     if dist is None:
+        for c in reversed(cached):
+            c.unpersist()
         return spark.createDataFrame([], schema)
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    back, _ = _bfs_levels(spark, reverse, end, start, dist)
+    back, _ = _bfs_levels(spark, reverse, end, start, dist, cached)
     # On-path vertices at forward level k: reached at distance k and at distance dist-k from the end.
     on_path = [fwd[k].join(back[dist - k], "id", "left_semi") for k in range(dist + 1)]
     paths = on_path[0].select(F.array("id").alias("vertices"), F.col("id").alias("last"))
     for k in range(1, dist + 1):
         step = edges.join(on_path[k].select(F.col("id").alias("dst")), "dst", "left_semi")
-        paths = (
-            paths.join(step, paths.last == step.src)
-            .select(F.concat("vertices", F.array("dst")).alias("vertices"), F.col("dst").alias("last"))
-            .checkpoint()
+        paths = paths.join(step, paths.last == step.src).select(
+            F.concat("vertices", F.array("dst")).alias("vertices"), F.col("dst").alias("last")
         )
-    return paths.select(F.lit(dist).cast("int").alias("length"), "vertices")
+        if k % CHECKPOINT_EVERY == 0:
+            paths = checkpoint(paths)
+    out = checkpoint(paths.select(F.lit(dist).cast("int").alias("length"), "vertices"))
+    for c in reversed(cached):
+        c.unpersist()
+    return out

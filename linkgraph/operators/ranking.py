@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from linkgraph.session import checkpoint_dir
+from linkgraph.session import checkpoint, checkpoint_dir
 
 # Above this N a top-N list is numbered by the distributed method and then cut.
 MAX_TAKE_ORDERED = 100_000
@@ -22,9 +22,9 @@ NO_VALUE = "no value"
 def number_rows(spark: SparkSession, df: DataFrame, order: list[Column], name: str = "row_id") -> DataFrame:
     """All rows of ``df`` in ``order`` (a total order), numbered 1, 2, ... without gaps."""
     checkpoint_dir(spark)
-    ordered = df.orderBy(*order).select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    ).checkpoint()
+    ordered = checkpoint(
+        df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    )
     counts = ordered.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sorted table: a window over it is tiny.

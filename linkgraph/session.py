@@ -75,3 +75,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Eager reliable checkpoint that evaluates the plan once.
+
+    A checkpoint of an uncached plan runs it twice (once to count, once to write the
+    files); caching it while the files are written avoids that.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.ranking import property_order, top_rows
 from linkgraph.plans.report import report_text
-from linkgraph.session import path_exists
+from linkgraph.session import checkpoint, path_exists
 
 
 def ranked_rows(spark: SparkSession, vertices: DataFrame, prop: str = "clickstream", n: int | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def ranked_export(
     """
     if path_exists(spark, target):
         raise FileExistsError(f"export target already exists: {target}")
-    rows = ranked_rows(spark, vertices, prop, n).checkpoint()
+    rows = checkpoint(ranked_rows(spark, vertices, prop, n))
     writer = rows.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
