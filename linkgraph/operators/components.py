@@ -2,10 +2,10 @@
 
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): each
 round is two ``groupBy(min)`` + join steps over an undirected edge set, converging
-in a logarithmic number of rounds, independent of the graph's diameter. Each round's
-edges are persisted and every few rounds checkpointed to the session's reliable
-checkpoint folder, so the plan stays short and a lost executor recomputes at most a
-few rounds.
+in a logarithmic number of rounds, independent of the graph's diameter. Every round's
+edges are checkpointed to the session's reliable checkpoint folder (evaluated once,
+cached while written), so plans stay short and a lost executor recomputes at most
+one round.
 
 Components are labelled by their smallest vertex id in code-point order.
 """
@@ -19,8 +19,6 @@ from linkgraph.graph import existing_edges
 from linkgraph.session import checkpoint, checkpoint_dir
 
 DEFAULT_MAX_ROUNDS = 64
-# Rounds between reliable checkpoints; rounds in between are persisted.
-CHECKPOINT_EVERY = 3
 
 
 def _undirected(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     """True when every node has at most one smaller neighbour and no centre is a leaf."""
     two_parents = e.groupBy("v").count().filter(F.col("count") > 1).select(F.lit(1).alias("bad"))
     chained = e.join(e.select(F.col("v").alias("u")).distinct(), "u", "left_semi").select(F.lit(1).alias("bad"))
-    return two_parents.unionByName(chained).count() == 0
+    return two_parents.unionByName(chained).limit(1).count() == 0
 
 
 def connected_components(
@@ -71,29 +69,12 @@ def connected_components(
     """
     checkpoint_dir(spark)
     e = checkpoint(_undirected(vertices, edges))
-    # Rounds cached since the last checkpoint. Uncaching a table makes Spark rebuild
-    # every cache built on it, so they are released only once a checkpoint (which
-    # does not refer to them) has replaced them.
-    cached: list[DataFrame] = []
-    for r in range(1, max_rounds + 1):
-        nxt = _small_star(_large_star(e))
-        if r % CHECKPOINT_EVERY == 0:
-            nxt = checkpoint(nxt)
-            for c in cached:
-                c.unpersist()
-            cached = []
-        else:
-            nxt = nxt.persist()
-            nxt.count()  # materialise once; the check below reads it three times
-            cached.append(nxt)
-        e = nxt
+    for _ in range(max_rounds):
+        e = checkpoint(_small_star(_large_star(e)))
         if _is_star_forest(e):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     ids = vertices.select("id").distinct()
     parent = e.select(F.col("v").alias("id"), F.col("u").alias("component"))
-    out = checkpoint(ids.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
-    for c in cached:
-        c.unpersist()
-    return out
+    return ids.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
