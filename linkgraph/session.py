@@ -69,6 +69,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     Large inputs arrive in many file splits and pass through unchanged; a small
     input stored as one row group would otherwise be processed by a single task.
+    Apply it to a plain scan: asking a plan with shuffles for its partition count
+    would run those shuffles.
     """
     sc = df.sparkSession.sparkContext
     target = min_partitions or sc.defaultParallelism

@@ -162,7 +162,7 @@ def gap_records(edges: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def block_table(blocks: DataFrame) -> DataFrame:
     """Per-block split results (records, fragments, lengths) of deduplicated blocks."""
-    return _block_parts(spread(distinct_blocks(blocks)))
+    return _block_parts(distinct_blocks(spread(blocks)))
 
 
 def inside_records(parts: DataFrame) -> DataFrame:
