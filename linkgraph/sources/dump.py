@@ -152,7 +152,7 @@ def gap_records(edges: DataFrame, offsets: DataFrame) -> DataFrame:
         F.array_join(F.transform("frags", lambda f: f["piece"]), "").alias("gap_text"),
     )
     split = _split_pages(gap_text, "gap_text")
-    return split.select("dump_file", "gap_base", F.inline(_records_of_split())).select(
+    return split.select("dump_file", "gap_base", F.inline_outer(_records_of_split())).filter(F.col("xml").isNotNull()).select(
         "dump_file",
         F.lit(-1).alias("anchor_block"),
         (F.col("gap_base") + F.col("off")).alias("local_off"),
@@ -167,8 +167,12 @@ def block_table(blocks: DataFrame) -> DataFrame:
 
 def inside_records(parts: DataFrame) -> DataFrame:
     """Records that begin and end inside one block, keyed by block and in-block byte offset."""
-    return parts.select("dump_file", F.col("block_no").alias("anchor_block"), F.inline("records")).select(
-        "dump_file", "anchor_block", F.col("off").alias("local_off"), "xml"
+    # inline_outer + a null filter: plain inline would make Spark add a size(records) > 0
+    # filter that evaluates the record cutting a second time.
+    return (
+        parts.select("dump_file", F.col("block_no").alias("anchor_block"), F.inline_outer("records"))
+        .filter(F.col("xml").isNotNull())
+        .select("dump_file", "anchor_block", F.col("off").alias("local_off"), "xml")
     )
 
 
