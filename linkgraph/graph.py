@@ -88,12 +88,32 @@ def valid_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
     return Graph(v.filter(F.col("id").isNotNull()), e.filter(F.col("src").isNotNull()))
 
 
-def load_graph(spark: SparkSession, tables_dir: str) -> Graph:
-    """The saved graph of a data folder, cleaned: distinct vertices and distinct edge pairs."""
-    return Graph(
-        clean_vertices(read_table(spark, tables_dir, GRAPH_VERTICES)),
-        clean_edges(read_table(spark, tables_dir, GRAPH_EDGES)),
-    )
+def check_vertex_ids(raw: DataFrame) -> None:
+    """Raise if two differing vertex rows share an id (one aggregation over the whole table).
+
+    The lazy guard in :func:`clean_vertices` only sees the ids a query reads after
+    predicate pushdown; this check covers the whole table.
+    """
+    v = raw.filter(F.col("id").isNotNull())
+    others = [c for c in v.columns if c != "id"]
+    if not others:
+        return
+    row = F.struct(*[F.col(c) for c in others])
+    per_id = v.groupBy("id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    bad = per_id.filter(~F.col("_lo").eqNullSafe(F.col("_hi"))).select("id").limit(1).collect()
+    if bad:
+        raise ValueError(f"two differing vertex rows share the id {bad[0]['id']!r}")
+
+
+def load_graph(spark: SparkSession, tables_dir: str, check: bool = True) -> Graph:
+    """The saved graph of a data folder, cleaned: distinct vertices and distinct edge pairs.
+
+    With ``check`` the whole vertex table is first checked for conflicting rows.
+    """
+    raw = read_table(spark, tables_dir, GRAPH_VERTICES)
+    if check:
+        check_vertex_ids(raw)
+    return Graph(clean_vertices(raw), clean_edges(read_table(spark, tables_dir, GRAPH_EDGES)))
 
 
 def existing_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:

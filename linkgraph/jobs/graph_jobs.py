@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkgraph.graph import Graph, valid_graph
+from linkgraph.graph import Graph, clean_edges, valid_graph
 from linkgraph.jobs.context import saved_components, saved_graph, saved_pagerank
 from linkgraph.operators import patterns, quality, ranking, reshape, stats
 from linkgraph.operators.pagerank import transition_weights as weights_of
@@ -36,6 +36,11 @@ def _g(spark: SparkSession, tables_dir: str) -> Graph:
     return saved_graph(spark, tables_dir)
 
 
+def _edges_only(spark: SparkSession, tables_dir: str) -> Graph:
+    """The cleaned edge table alone, for jobs that never read vertices (no vertex check)."""
+    return Graph(spark.createDataFrame([], "id string"), clean_edges(read_table(spark, tables_dir, GRAPH_EDGES)))
+
+
 def graph_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved graph opened as is: vertices with an id (repeats kept); edges with a null src dropped."""
     g = valid_graph(read_table(spark, tables_dir, GRAPH_VERTICES), read_table(spark, tables_dir, GRAPH_EDGES))
@@ -101,15 +106,15 @@ def graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.in_degrees(_g(spark, tables_dir))
+    return stats.in_degrees(_edges_only(spark, tables_dir))
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.out_degrees(_g(spark, tables_dir))
+    return stats.out_degrees(_edges_only(spark, tables_dir))
 
 
 def average_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.average_degrees(_g(spark, tables_dir))
+    return stats.average_degrees(_edges_only(spark, tables_dir))
 
 
 def redirect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +139,7 @@ def top_clicked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_clicked_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = stats.top_clicked_links(_g(spark, tables_dir))
+    out = stats.top_clicked_links(_edges_only(spark, tables_dir))
     return out.select(F.col("rank").cast("int"), "src", "dst", "clicks")
 
 
@@ -179,7 +184,7 @@ def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.reciprocal_links(_g(spark, tables_dir))
+    return quality.reciprocal_links(_edges_only(spark, tables_dir))
 
 
 def category_link_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +238,7 @@ def vertex_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.edge_preview(_g(spark, tables_dir).edges)
+    return ranking.edge_preview(_edges_only(spark, tables_dir).edges)
 
 
 def one_hop_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,8 +246,8 @@ def one_hop_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-hop matches as nested records, flattened to ``n1_*``, ``e_*``, ``n2_*`` columns."""
-    return reshape.flatten(patterns.one_hop_matches(_g(spark, tables_dir)))
+    """One-hop matches as nested records, flattened to ``n1_*``, ``n2_*``, ``e_*`` columns."""
+    return reshape.flatten(patterns.one_hop_matches(_g(spark, tables_dir)).select("n1", "n2", "e"))
 
 
 def two_hop_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:

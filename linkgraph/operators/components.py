@@ -78,3 +78,21 @@ def connected_components(
     ids = vertices.select("id").distinct()
     parent = e.select(F.col("v").alias("id"), F.col("u").alias("component"))
     return ids.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+# Reference SQL: every vertex reaches its component through the undirected closure.
+COMPONENTS_CTE = """WITH RECURSIVE
+V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL),
+E AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src IS NOT NULL),
+L AS (SELECT src, dst FROM E WHERE src <> dst AND src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V)),
+U AS (SELECT src AS a, dst AS b FROM L UNION SELECT dst AS a, src AS b FROM L),
+R(id, reach) AS (SELECT id, id FROM V UNION SELECT R.id, U.b FROM R JOIN U ON R.reach = U.a),
+CC AS (SELECT id, MIN(reach) AS component FROM R GROUP BY id)"""
+
+CONNECTED_COMPONENTS_SQL = COMPONENTS_CTE + "\nSELECT id, component FROM CC"
+COMPONENT_COUNT_SQL = COMPONENTS_CTE + "\nSELECT COUNT(DISTINCT component) AS components FROM CC"
+COMPONENT_SIZE_DISTRIBUTION_SQL = COMPONENTS_CTE + """
+SELECT size, COUNT(*) AS components FROM (SELECT component, COUNT(*) AS size FROM CC GROUP BY component) GROUP BY size"""
+TOP_COMPONENTS_SQL = COMPONENTS_CTE + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY size DESC, component) AS INTEGER) AS rank, component, size
+FROM (SELECT component, COUNT(*) AS size FROM CC GROUP BY component) ORDER BY size DESC, component LIMIT 5"""

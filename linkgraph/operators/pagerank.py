@@ -82,3 +82,38 @@ def pagerank(
             ranks = checkpoint(ranks)
     total = ranks.agg(F.sum("pagerank")).first()[0]
     return ranks.select("id", (F.col("pagerank") * F.lit(n / total)).alias("pagerank"))
+
+
+def _pagerank_cte(iterations: int = DEFAULT_ITERATIONS, reset: float = DEFAULT_RESET) -> str:
+    """Reference SQL: the ranked subgraph and ``iterations`` unrolled rounds, then scaling."""
+    parts = [
+        "V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL)",
+        "E AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src IS NOT NULL)",
+        "R AS (SELECT id FROM V WHERE namespace = '0' AND redirect_title IS NULL AND category IS NOT NULL)",
+        "RE AS (SELECT src, dst FROM E WHERE src IN (SELECT id FROM R) AND dst IN (SELECT id FROM R))",
+        "OD AS (SELECT src, COUNT(*) AS d FROM RE GROUP BY src)",
+        "W AS (SELECT RE.src, RE.dst, 1.0::DOUBLE / OD.d AS weight FROM RE JOIN OD ON RE.src = OD.src)",
+        "P0 AS (SELECT id, 1.0::DOUBLE AS r FROM R)",
+    ]
+    for i in range(1, iterations + 1):
+        parts.append(
+            f"P{i} AS (SELECT R.id, {reset}::DOUBLE + {1 - reset}::DOUBLE * COALESCE(SUM(P.r * W.weight), 0) AS r "
+            f"FROM R LEFT JOIN W ON W.dst = R.id LEFT JOIN P{i - 1} P ON P.id = W.src GROUP BY R.id)"
+        )
+    last = f"P{iterations}"
+    parts.append(
+        f"PR AS (SELECT id, r * (SELECT COUNT(*) FROM {last}) / (SELECT SUM(r) FROM {last}) AS pagerank FROM {last})"
+    )
+    return "WITH " + ",\n".join(parts)
+
+
+PAGERANK_SQL = _pagerank_cte() + "\nSELECT id, pagerank FROM PR"
+PAGERANK_MEAN_SQL = _pagerank_cte() + "\nSELECT AVG(pagerank) AS mean FROM PR"
+TOP_PAGERANK_SQL = _pagerank_cte() + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY ROUND(pagerank, 6) DESC, id) AS INTEGER) AS rank, id, pagerank
+FROM PR ORDER BY ROUND(pagerank, 6) DESC, id LIMIT 5"""
+TOP_PAGERANK_BY_CATEGORY_SQL = _pagerank_cte() + """
+SELECT category, rank, id, pagerank, clickstream FROM (
+  SELECT V.category, CAST(ROW_NUMBER() OVER (PARTITION BY V.category ORDER BY ROUND(PR.pagerank, 6) DESC, PR.id) AS INTEGER)
+    AS rank, PR.id, PR.pagerank, V.clickstream FROM PR JOIN V ON PR.id = V.id) WHERE rank <= 3"""
+TRANSITION_WEIGHTS_SQL = _pagerank_cte() + "\nSELECT src, dst, weight FROM W"

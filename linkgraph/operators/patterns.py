@@ -108,3 +108,31 @@ def anonymous_next(g: Graph, start: str) -> DataFrame:
     first = first.join(ids.select(F.col("id").alias("b_id")), "b_id", "left_semi")
     onward = g.edges.select(F.col("src").alias("b_id"))
     return first.join(onward, "b_id", "left_semi").select("a_id", "b_id")
+
+
+# Reference SQL for the sample searches over the cleaned tables.
+_VE = """WITH V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL),
+E AS (SELECT src, dst, CAST(SUM(internal_clickstream) AS BIGINT) AS internal_clickstream
+      FROM graph_edges WHERE src IS NOT NULL GROUP BY src, dst)"""
+ONE_HOP_SQL = _VE + """
+SELECT src AS n1_id, dst AS n2_id, internal_clickstream FROM E
+WHERE src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V)"""
+TWO_HOP_WALKS = _VE + """,
+T AS (SELECT DISTINCT e1.src AS a_id, e1.dst AS b_id, e2.dst AS c_id FROM E e1 JOIN E e2 ON e1.dst = e2.src
+      JOIN V a ON a.id = e1.src JOIN V b ON b.id = e1.dst JOIN V c ON c.id = e2.dst
+      WHERE a.category = 'history' AND c.category = 'history')"""
+TWO_HOP_SQL = TWO_HOP_WALKS + "\nSELECT a_id, b_id, c_id FROM T"
+MATCH_VERTICES_SQL = TWO_HOP_WALKS + """
+SELECT V.id, V.redirect_title, V.category FROM V
+WHERE V.id IN (SELECT a_id FROM T UNION SELECT b_id FROM T UNION SELECT c_id FROM T)"""
+MATCH_EDGES_SQL = TWO_HOP_WALKS + "\nSELECT a_id AS src, b_id AS dst FROM T UNION SELECT b_id, c_id FROM T"
+ANONYMOUS_SQL = _VE + """
+SELECT src AS a_id, dst AS b_id FROM E
+WHERE src = 'Lyfa Kygachéba' AND src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V) AND dst IN (SELECT src FROM E)"""
+FLATTEN_MATCHES_SQL = _VE + """
+SELECT a.id AS n1_id, a.redirect_title AS n1_redirect_title, a.namespace AS n1_namespace, a.tags AS n1_tags,
+  a.tag AS n1_tag, a.category AS n1_category, a.clickstream AS n1_clickstream,
+  b.id AS n2_id, b.redirect_title AS n2_redirect_title, b.namespace AS n2_namespace, b.tags AS n2_tags,
+  b.tag AS n2_tag, b.category AS n2_category, b.clickstream AS n2_clickstream,
+  E.src AS e_src, E.dst AS e_dst, E.internal_clickstream AS e_internal_clickstream
+FROM E JOIN V a ON a.id = E.src JOIN V b ON b.id = E.dst"""

@@ -86,3 +86,25 @@ def vertex_preview(vertices: DataFrame, n: int = 500) -> DataFrame:
 def edge_preview(edges: DataFrame, n: int = 500) -> DataFrame:
     """The first ``n`` edge pairs by ``src, dst``."""
     return edges.orderBy("src", "dst").limit(n)
+
+
+# Reference SQL over the cleaned vertex and edge tables (default properties).
+_V = "WITH V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL)"
+PROPERTY_HISTOGRAM_SQL = _V + "\nSELECT COALESCE(category, 'no value') AS value, COUNT(*) AS count FROM V GROUP BY 1"
+PROPERTY_RANKING_SQL = _V + """
+SELECT id, clickstream AS value, ROW_NUMBER() OVER (ORDER BY clickstream DESC NULLS LAST, id) AS rank FROM V"""
+PROPERTY_PROFILE_SQL = _V + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank, value AS label, count AS amount
+FROM (SELECT COALESCE(category, 'no value') AS value, COUNT(*) AS count FROM V GROUP BY 1)
+ORDER BY count DESC, value LIMIT 10"""
+VERTEX_PREVIEW_SQL = _V + """
+SELECT id, redirect_title, namespace, 'Array(' || array_to_string(tags, ', ') || ')' AS tags, tag, category, clickstream
+FROM V ORDER BY id LIMIT 500"""
+EDGE_PREVIEW_SQL = """WITH E AS (SELECT src, dst, CAST(SUM(internal_clickstream) AS BIGINT) AS internal_clickstream
+  FROM graph_edges WHERE src IS NOT NULL GROUP BY src, dst)
+SELECT src, dst, internal_clickstream FROM E ORDER BY src, dst LIMIT 500"""
+RANKED_EXPORT_SQL = _V + """
+SELECT ROW_NUMBER() OVER (ORDER BY clickstream DESC NULLS LAST, id) AS row_id, id, redirect_title, namespace, tag,
+  category, clickstream FROM V"""
+GRAPH_LOAD_SQL = "SELECT * FROM graph_vertices WHERE id IS NOT NULL"
+GRAPH_SAVE_SQL = "SELECT * FROM graph_vertices"

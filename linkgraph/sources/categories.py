@@ -69,3 +69,16 @@ def category_conflicts(scan: DataFrame) -> DataFrame:
         F.transform("ts", lambda t: t["category"]).alias("topics"),
         F.col("ts")[0]["category"].alias("chosen"),
     )
+
+
+# Reference SQL: list rows labelled by topic, the first topic in the fixed order per title.
+_TOPIC_LIST = "[" + ", ".join(f"'{t}'" for t in TOPICS) + "]"
+_SCAN = f"""S AS (SELECT title AS sub_category, regexp_extract(list_file, '^(.*)_depth4\\.csv$', 1) AS category
+  FROM category_lists WHERE regexp_extract(list_file, '^(.*)_depth4\\.csv$', 1) IN (SELECT unnest({_TOPIC_LIST})))"""
+CATEGORY_SCAN_SQL = f"WITH {_SCAN}\nSELECT sub_category, category FROM S"
+MAP_CATEGORIES_SQL = f"""WITH {_SCAN}
+SELECT sub_category, arg_min(category, list_position({_TOPIC_LIST}, category)) AS category FROM S GROUP BY 1"""
+CATEGORY_CONFLICTS_SQL = f"""WITH {_SCAN},
+D AS (SELECT DISTINCT sub_category, category, list_position({_TOPIC_LIST}, category) AS p FROM S)
+SELECT sub_category, list(category ORDER BY p) AS topics, arg_min(category, p) AS chosen
+FROM D GROUP BY sub_category HAVING COUNT(*) >= 2"""

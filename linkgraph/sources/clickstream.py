@@ -98,3 +98,16 @@ def read_clickstream_files(spark: SparkSession, paths: str | list[str]) -> DataF
         F.lit(None).cast("long").alias("line_no"),
         F.col("value").alias("line"),
     )
+
+
+# Reference SQL for parsing lines: four tab-separated fields and a count below 2^63.
+_WELL_FORMED = """L AS (SELECT source_file, line_no, line, string_split(line, chr(9)) AS f FROM clickstream_lines),
+W AS (SELECT * FROM L WHERE len(f) = 4 AND regexp_full_match(f[4], '[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL)"""
+CLICKSTREAM_REJECTS_SQL = f"""WITH {_WELL_FORMED}
+SELECT source_file, line_no, line FROM L WHERE (source_file, line_no) NOT IN (SELECT source_file, line_no FROM W)"""
+GET_CLICKSTREAM_SQL = f"""WITH {_WELL_FORMED}
+SELECT replace(f[1], '_', ' ') AS prev_title, replace(f[2], '_', ' ') AS curr_title, f[3] AS click_type,
+  CAST(f[4] AS BIGINT) AS n FROM W WHERE f[3] IN ('external', 'link')"""
+CLICK_TOTALS_SQL = f"""WITH {_WELL_FORMED}
+SELECT replace(f[2], '_', ' ') AS id, CAST(SUM(CAST(f[4] AS BIGINT)) AS BIGINT) AS clickstream
+FROM W WHERE f[3] = 'external' GROUP BY 1"""
