@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from linkgraph.functions.wikitext import primary_tag
 from linkgraph.graph import CLICKS
 
-# A lookup table with at most this many rows is broadcast to the join; larger ones shuffle.
-MAX_BROADCAST_ROWS = 2_000_000
+# A lookup table with at most this many rows (tens of MB) is broadcast to the join; larger ones shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:

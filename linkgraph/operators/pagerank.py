@@ -40,8 +40,8 @@ def transition_weights(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 # Iterations between reliable checkpoints of the rank table.
 CHECKPOINT_EVERY = 3
-# Rank tables up to this many rows are broadcast to the edge join; larger ones are shuffled.
-MAX_BROADCAST_RANKS = 2_000_000
+# Rank tables up to this many rows (about 25 MB) are broadcast to the edge join; larger ones shuffle.
+MAX_BROADCAST_RANKS = 500_000
 
 
 def pagerank(

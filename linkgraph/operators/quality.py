@@ -14,9 +14,13 @@ from linkgraph.operators.stats import E_SQL, V_SQL
 
 
 def dangling_targets(g: Graph) -> DataFrame:
-    """``title, linking_pages`` for every link target that is not a vertex id."""
+    """``title, linking_pages`` for every link target that is not a vertex id.
+
+    Edge pairs are distinct, so counting rows per target counts distinct sources
+    (a plain partial aggregation, no distinct-aggregate expansion).
+    """
     missing = g.edges.join(g.vertices.select(F.col("id").alias("dst")), "dst", "left_anti")
-    return missing.groupBy(F.col("dst").alias("title")).agg(F.count_distinct("src").alias("linking_pages"))
+    return missing.groupBy(F.col("dst").alias("title")).agg(F.count("*").alias("linking_pages"))
 
 
 DANGLING_TARGETS_SQL = f"""WITH {V_SQL}, {E_SQL}
