@@ -17,6 +17,7 @@ from linkgraph.jobs.context import saved_components, saved_graph, saved_pagerank
 from linkgraph.operators import patterns, quality, ranking, reshape, stats
 from linkgraph.operators.pagerank import transition_weights as weights_of
 from linkgraph.operators.paths import shortest_paths as all_shortest_paths
+from linkgraph.operators.redirects import redirect_chains as follow_redirects
 from linkgraph.plans.report import graph_report
 from linkgraph.session import fresh_folder
 from linkgraph.sinks import exports
@@ -175,6 +176,11 @@ def double_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.double_redirects(_g(spark, tables_dir))
 
 
+def redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every redirect finally leads, and whether it ends at a page, a missing title or a loop."""
+    return follow_redirects(spark, _g(spark, tables_dir))
+
+
 def resolved_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.resolved_edges(_g(spark, tables_dir))
 

@@ -196,3 +196,44 @@ def test_graph_stats(spark, data, graph):
     assert rows[("components", "count", None)] == str(len(set(brute.components(set(v), e).values())))
     assert float(rows[("pagerank", "mean", None)]) == pytest.approx(1.0)
     assert rows[("redirects", "redirects", None)] == str(sum(1 for r in v.values() if r[1] is not None))
+
+
+def _chain(v, start, max_hops=8):
+    seen = [start]
+    cur = v[start][1]
+    hops = 1
+    while True:
+        row = v.get(cur)
+        if cur in seen:
+            return cur, hops, "loop"
+        if row is None:
+            return cur, hops, "missing"
+        if row[1] is None:
+            return cur, hops, "page"
+        if hops == max_hops:
+            return cur, hops, "too_long"
+        seen.append(cur)
+        cur = row[1]
+        hops += 1
+
+
+def test_redirect_chains(spark, data, graph):
+    v, _ = graph
+    want = {i: _chain(v, i) for i, r in v.items() if r[1] is not None}
+    got = {r.id: (r.final_title, r.hops, r.status) for r in gj.redirect_chains(spark, data).collect()}
+    assert got == want
+
+
+def test_redirect_chain_cases(spark):
+    # Made-up titles: a chain to a page, a self-redirect, a two-cycle, a missing target, a long chain.
+    rows = [("A", "B"), ("B", "C"), ("C", None), ("D", "D"), ("E", "F"), ("F", "E"), ("G", "Nowhere")]
+    rows += [(f"L{i}", f"L{i + 1}") for i in range(10)] + [("L10", None)]
+    v = {i: (i, r) for i, r in rows}
+    from linkgraph.graph import Graph
+    from linkgraph.operators.redirects import redirect_chains
+
+    vdf = spark.createDataFrame(rows, "id string, redirect_title string")
+    g = Graph(vdf, spark.createDataFrame([], "src string, dst string, internal_clickstream long"))
+    got = {r.id: (r.final_title, r.hops, r.status) for r in redirect_chains(spark, g).collect()}
+    assert got == {i: _chain(v, i) for i, r in rows if r is not None}
+    assert got["D"] == ("D", 1, "loop") and got["A"] == ("C", 2, "page") and got["L0"][2] == "too_long"
