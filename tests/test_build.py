@@ -5,7 +5,7 @@ from collections import Counter
 
 import brute
 import pytest
-from conftest import tables
+from linkgraph_testdata import tables
 
 from linkgraph.jobs import build_jobs as bj
 

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import tables
+from linkgraph_testdata import tables
 
 from linkgraph.graph import load_graph
 from linkgraph.jobs import graph_jobs as gj

@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 
 import brute
 import pytest
-from conftest import tables
+from linkgraph_testdata import tables
 
 from linkgraph.jobs import graph_jobs as gj
 

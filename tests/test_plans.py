@@ -1,7 +1,7 @@
 """Plan shape: pruning and pushdown reach the scan, no cartesian products, no Python rows."""
 
 import pytest
-from conftest import tables
+from linkgraph_testdata import tables
 
 from linkgraph.jobs import build_jobs as bj
 from linkgraph.jobs import graph_jobs as gj

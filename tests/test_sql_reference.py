@@ -4,7 +4,7 @@ import math
 
 import duckdb
 import pytest
-from conftest import tables
+from linkgraph_testdata import tables
 
 from linkgraph.jobs import build_jobs as bj
 from linkgraph.jobs import graph_jobs as gj
