@@ -63,9 +63,16 @@ def built_graph(spark: SparkSession, tables_dir: str) -> Graph:
     return graph_build(spark, tables_dir).run()
 
 
+# Inputs whose vertex table passed the whole-table id check in this process.
+_CHECKED: set[str] = set()
+
+
 def saved_graph(spark: SparkSession, tables_dir: str) -> Graph:
-    """The saved graph of ``tables_dir``, cleaned."""
-    return load_graph(spark, tables_dir)
+    """The saved graph of ``tables_dir``, cleaned; the vertex-id check runs once per input."""
+    key = fingerprint(spark, tables_dir, SAVED_GRAPH)
+    g = load_graph(spark, tables_dir, check=key not in _CHECKED)
+    _CHECKED.add(key)
+    return g
 
 
 def _saved_result(spark: SparkSession, tables_dir: str, name: str, compute) -> DataFrame:
