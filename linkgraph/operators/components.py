@@ -86,8 +86,8 @@ V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL),
 E AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src IS NOT NULL),
 L AS (SELECT src, dst FROM E WHERE src <> dst AND src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V)),
 U AS (SELECT src AS a, dst AS b FROM L UNION SELECT dst AS a, src AS b FROM L),
-R(id, reach) AS (SELECT id, id FROM V UNION SELECT R.id, U.b FROM R JOIN U ON R.reach = U.a),
-CC AS (SELECT id, MIN(reach) AS component FROM R GROUP BY id)"""
+REACH(id, reach) AS (SELECT id, id FROM V UNION SELECT REACH.id, U.b FROM REACH JOIN U ON REACH.reach = U.a),
+CC AS (SELECT id, MIN(reach) AS component FROM REACH GROUP BY id)"""
 
 CONNECTED_COMPONENTS_SQL = COMPONENTS_CTE + "\nSELECT id, component FROM CC"
 COMPONENT_COUNT_SQL = COMPONENTS_CTE + "\nSELECT COUNT(DISTINCT component) AS components FROM CC"

@@ -84,11 +84,9 @@ def pagerank(
     return ranks.select("id", (F.col("pagerank") * F.lit(n / total)).alias("pagerank"))
 
 
-def _pagerank_cte(iterations: int = DEFAULT_ITERATIONS, reset: float = DEFAULT_RESET) -> str:
-    """Reference SQL: the ranked subgraph and ``iterations`` unrolled rounds, then scaling."""
+def pagerank_cte_parts(iterations: int = DEFAULT_ITERATIONS, reset: float = DEFAULT_RESET) -> list[str]:
+    """Reference SQL pieces after ``V`` and ``E`` (distinct pairs): ranked subgraph, unrolled rounds, ``PR``."""
     parts = [
-        "V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL)",
-        "E AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src IS NOT NULL)",
         "R AS (SELECT id FROM V WHERE namespace = '0' AND redirect_title IS NULL AND category IS NOT NULL)",
         "RE AS (SELECT src, dst FROM E WHERE src IN (SELECT id FROM R) AND dst IN (SELECT id FROM R))",
         "OD AS (SELECT src, COUNT(*) AS d FROM RE GROUP BY src)",
@@ -104,7 +102,16 @@ def _pagerank_cte(iterations: int = DEFAULT_ITERATIONS, reset: float = DEFAULT_R
     parts.append(
         f"PR AS (SELECT id, r * (SELECT COUNT(*) FROM {last}) / (SELECT SUM(r) FROM {last}) AS pagerank FROM {last})"
     )
-    return "WITH " + ",\n".join(parts)
+    return parts
+
+
+def _pagerank_cte(iterations: int = DEFAULT_ITERATIONS, reset: float = DEFAULT_RESET) -> str:
+    """Reference SQL: the ranked subgraph and ``iterations`` unrolled rounds, then scaling."""
+    head = [
+        "V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL)",
+        "E AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src IS NOT NULL)",
+    ]
+    return "WITH " + ",\n".join(head + pagerank_cte_parts(iterations, reset))
 
 
 PAGERANK_SQL = _pagerank_cte() + "\nSELECT id, pagerank FROM PR"

@@ -13,6 +13,8 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from linkgraph.graph import Graph
 from linkgraph.operators import stats
+from linkgraph.operators.components import COMPONENTS_CTE
+from linkgraph.operators.pagerank import pagerank_cte_parts
 
 COLUMNS = ("section", "metric", "key", "value")
 
@@ -81,3 +83,38 @@ def report_text(report: DataFrame) -> DataFrame:
         F.concat_ws("", F.col("section"), F.lit("."), F.col("metric"), key, F.lit(" = "),
                     F.coalesce(F.col("value"), F.lit("null"))).alias("value")
     )
+
+
+def _graph_stats_sql() -> str:
+    """Reference SQL of :func:`graph_report` on the saved tables (DuckDB dialect)."""
+    ctes = ",\n".join(pagerank_cte_parts())
+    return f"""{COMPONENTS_CTE},
+{ctes},
+EC AS (SELECT src, dst, SUM(internal_clickstream) AS c FROM graph_edges WHERE src IS NOT NULL GROUP BY src, dst),
+CS AS (SELECT component, COUNT(*) AS size FROM CC GROUP BY component),
+M(section, metric, key, value) AS (
+  SELECT 'size', 'vertices', NULL, CAST((SELECT COUNT(*) FROM V) AS VARCHAR)
+  UNION ALL SELECT 'size', 'edges', NULL, CAST((SELECT COUNT(*) FROM E) AS VARCHAR)
+  UNION ALL SELECT 'degrees', 'average_in', NULL,
+    printf('%.6f', ROUND((SELECT COUNT(*) FROM E) / (SELECT COUNT(DISTINCT dst) FROM E), 6))
+  UNION ALL SELECT 'degrees', 'average_out', NULL,
+    printf('%.6f', ROUND((SELECT COUNT(*) FROM E) / (SELECT COUNT(DISTINCT src) FROM E), 6))
+  UNION ALL SELECT 'redirects', 'articles', NULL, CAST((SELECT COUNT(*) FROM V WHERE redirect_title IS NULL) AS VARCHAR)
+  UNION ALL SELECT 'redirects', 'redirects', NULL,
+    CAST((SELECT COUNT(*) FROM V WHERE redirect_title IS NOT NULL) AS VARCHAR)
+  UNION ALL SELECT 'namespaces', 'count', namespace, CAST(COUNT(*) AS VARCHAR) FROM V GROUP BY namespace
+  UNION ALL SELECT 'categories', 'count', COALESCE(category, 'null'), CAST(COUNT(*) AS VARCHAR) FROM V GROUP BY category
+  UNION ALL SELECT 'components', 'count', NULL, CAST((SELECT COUNT(*) FROM CS) AS VARCHAR)
+  UNION ALL SELECT * FROM (SELECT 'components', 'top', component, CAST(size AS VARCHAR) FROM CS
+    ORDER BY size DESC, component LIMIT 5)
+  UNION ALL SELECT 'clicks', 'vertices', NULL, CAST((SELECT COUNT(clickstream) FROM V) AS VARCHAR)
+  UNION ALL SELECT 'clicks', 'edges', NULL, CAST((SELECT COUNT(c) FROM EC) AS VARCHAR)
+  UNION ALL SELECT * FROM (SELECT 'clicks', 'top', id, CAST(clickstream AS VARCHAR) FROM V
+    WHERE clickstream IS NOT NULL ORDER BY clickstream DESC, id LIMIT 5)
+  UNION ALL SELECT 'pagerank', 'mean', NULL, printf('%.6f', ROUND((SELECT AVG(pagerank) FROM PR), 6))
+  UNION ALL SELECT * FROM (SELECT 'pagerank', 'top', id, printf('%.6f', ROUND(pagerank, 6)) FROM PR
+    ORDER BY ROUND(pagerank, 6) DESC, id LIMIT 5))
+SELECT section, metric, key, value FROM M"""
+
+
+GRAPH_STATS_SQL = _graph_stats_sql()

@@ -98,3 +98,16 @@ def test_entry_top_pages(spark, data):
     want = [i for i, _ in sorted(ranked, key=lambda x: (-round(x[1], 6), x[0]))[:10]]
     got = [r.id for r in bj.entry_top_pages(spark, data).orderBy("rank").collect()]
     assert got == want
+
+
+def test_built_graph_stats(spark, data):
+    want_v, want_e = brute.build(data)
+    rows = {(r.section, r.metric, r.key): r.value for r in bj.built_graph_stats(spark, data).collect()}
+    assert rows[("size", "vertices", None)] == str(len(want_v))
+    assert rows[("size", "edges", None)] == str(len(want_e))
+    assert rows[("redirects", "redirects", None)] == str(sum(1 for v in want_v.values() if v["redirect_title"]))
+    assert rows[("components", "count", None)] == str(len({v["component"] for v in want_v.values()}))
+    assert rows[("clicks", "edges", None)] == str(sum(1 for e in want_e.values() if e["internal_clickstream"] is not None))
+    ranked = sorted(((v["id"], v["pagerank"]) for v in want_v.values() if v["pagerank"] is not None),
+                    key=lambda x: (-round(x[1], 6), x[0]))[:5]
+    assert {k[2] for k in rows if k[:2] == ("pagerank", "top")} == {i for i, _ in ranked}

@@ -14,6 +14,7 @@ from linkgraph.operators import patterns as pt
 from linkgraph.operators import quality as q
 from linkgraph.operators import ranking as rk
 from linkgraph.operators import stats as st
+from linkgraph.plans import report as rp
 from linkgraph.sources import categories as cat
 from linkgraph.sources import clickstream as cs
 
@@ -72,6 +73,7 @@ CASES = {
     "clickstream_rejects": (bj.clickstream_rejects, cs.CLICKSTREAM_REJECTS_SQL),
     "get_clickstream": (bj.get_clickstream, cs.GET_CLICKSTREAM_SQL),
     "click_totals": (bj.click_totals, cs.CLICK_TOTALS_SQL),
+    "graph_stats": (gj.graph_stats, rp.GRAPH_STATS_SQL),
 }
 
 
