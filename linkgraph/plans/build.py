@@ -111,11 +111,18 @@ class GraphBuild:
         n = self.spark.read.parquet(self.path(stage)).count()
         log.info("stage %s: %d rows", stage, n)
 
-    def run(self) -> Graph:
-        """Every stage; the final graph."""
+    def run(self, ranked_only: bool = False) -> Graph:
+        """Every stage; the final graph.
+
+        With ``ranked_only`` the result is the subgraph PageRank ran on: ranked
+        vertices (non-null rank) and the edges between them (non-null weight).
+        """
         for stage in STAGES:
             self.table(stage)
-        return Graph(self.table("vertices_final"), self.table("edges_final"))
+        g = Graph(self.table("vertices_final"), self.table("edges_final"))
+        if ranked_only:
+            return Graph(g.vertices.filter(F.col("pagerank").isNotNull()), g.edges.filter(F.col("weight").isNotNull()))
+        return g
 
     # -- stages -------------------------------------------------------------------
 

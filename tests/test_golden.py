@@ -182,3 +182,14 @@ def test_golden_gexf(spark, built, scratch):
     assert len(edges) == len(EXPECTED_EDGES) and len({e.get("id") for e in edges}) == len(edges)
     rd = next(n for n in nodes if n.get("id") == "R&D")
     assert rd.get("label") == "R&D"
+
+
+def test_golden_ranked_only(spark, built):
+    build, _ = built
+    ranked = build.run(ranked_only=True)
+    assert {r.id for r in ranked.vertices.collect()} == {"Alpha", "Beta", "Delta", "R&D"}
+    assert {(r.src, r.dst) for r in ranked.edges.collect()} == {
+        ("Alpha", "Beta"), ("Beta", "Delta"), ("Delta", "Alpha"), ("Delta", "R&D")
+    }
+    paths = [list(r.vertices) for r in shortest_paths(spark, ranked, "Alpha", "Delta").collect()]
+    assert paths == [["Alpha", "Beta", "Delta"]]
