@@ -11,6 +11,7 @@ from linkgraph.functions.entities import html_unescape
 from linkgraph.functions.wikitext import category_tags, link_targets, redirect_target
 from linkgraph.operators import extract
 
+# Made-up page records: empty, padded, escaped, and missing or unclosed elements.
 RECORDS = [
     '<page><title>A</title><ns>0</ns><revision><text bytes="0" xml:space="preserve" /></revision></page>',
     "<page><title>B</title><ns>0</ns><revision><text/></revision></page>",
@@ -36,6 +37,7 @@ def test_parse_records(spark):
     ]
 
 
+# Building blocks of made-up wikitext: link, template, comment and entity pieces.
 TOKENS = [
     "[[", "]]", "[", "]", "|", "#", ":", "_", " ", "  ", "\n", "{{", "}}", "<!--", "-->", "<nowiki>", "</nowiki>",
     "Category:", "category:", "User:", "User talk:", "File:", "Image:", "#REDIRECT", "#redirect ", "&amp;", "&lt;",
