@@ -6,7 +6,7 @@ keyed by title; aggregations run before joins so hub titles are pre-combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.graph import CLICKS, Graph
@@ -196,21 +196,28 @@ SELECT 'Lyfa Kygachéba' AS title, COUNT(DISTINCT src) AS backlinks FROM E
 WHERE dst = 'Lyfa Kygachéba' AND dst IN (SELECT id FROM N) AND src IN (SELECT id FROM N)"""
 
 
+def rewrite_quotes(c: Column) -> Column:
+    """``"`` → ``'``."""
+    return F.replace(c, F.lit('"'), F.lit("'"))
+
+
+def rewrite_title(c: Column) -> Column:
+    """``&`` → ``and`` (no spaces added) and ``"`` → ``'``."""
+    return rewrite_quotes(F.replace(c, F.lit("&"), F.lit("and")))
+
+
 def sanitize_labels(vertices: DataFrame) -> DataFrame:
     """Titles for viewers that cannot escape: ``&`` → ``and`` and ``"`` → ``'`` in ids, only the quote rule in redirects."""
     return vertices.select(
-        F.replace(F.replace(F.col("id"), F.lit("&"), F.lit("and")), F.lit('"'), F.lit("'")).alias("id"),
-        F.replace(F.col("redirect_title"), F.lit('"'), F.lit("'")).alias("redirect_title"),
+        rewrite_title(F.col("id")).alias("id"),
+        rewrite_quotes(F.col("redirect_title")).alias("redirect_title"),
         "category",
     )
 
 
 def sanitize_edge_labels(edges: DataFrame) -> DataFrame:
     """The same rewriting for ``src`` and ``dst``."""
-    def fix(c: str):
-        return F.replace(F.replace(F.col(c), F.lit("&"), F.lit("and")), F.lit('"'), F.lit("'")).alias(c)
-
-    return edges.select(*[fix(c) if c in ("src", "dst") else F.col(c) for c in edges.columns])
+    return edges.select(*[rewrite_title(F.col(c)).alias(c) if c in ("src", "dst") else F.col(c) for c in edges.columns])
 
 
 SANITIZE_LABELS_SQL = f"""WITH {V_SQL}

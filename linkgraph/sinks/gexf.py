@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.operators.quality import rewrite_quotes, rewrite_title, sanitize_edge_labels
+
 NODE_ATTRIBUTES = (("0", "redirect", "redirect_title"), ("1", "namespace", "namespace"), ("2", "category", "category"))
 
 HEADER = """<?xml version="1.0" encoding="UTF-8"?>
@@ -92,11 +94,19 @@ def write_gexf(
     edges: DataFrame,
     path: str,
     single_file: bool = False,
+    sanitize: bool = False,
 ) -> str:
     """Write the graph as a GEXF document under folder ``path``; returns ``path``.
 
-    Node ids are titles; every edge gets an id; null attributes are omitted.
+    Node ids are titles (escaped); every edge gets an id; null attributes are omitted.
+    ``sanitize`` rewrites titles for viewers that cannot read escapes (``&`` → ``and``,
+    ``"`` → ``'``); it can merge two titles into one node id, so it is off by default.
     """
+    if sanitize:
+        vertices = vertices.withColumn("id", rewrite_title(F.col("id")))
+        if "redirect_title" in vertices.columns:
+            vertices = vertices.withColumn("redirect_title", rewrite_quotes(F.col("redirect_title")))
+        edges = sanitize_edge_labels(edges)
     lines = gexf_lines(spark, vertices, edges).orderBy("section", "key")
     if single_file:
         lines = lines.coalesce(1)

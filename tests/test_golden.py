@@ -193,3 +193,22 @@ def test_golden_ranked_only(spark, built):
     }
     paths = [list(r.vertices) for r in shortest_paths(spark, ranked, "Alpha", "Delta").collect()]
     assert paths == [["Alpha", "Beta", "Delta"]]
+
+
+def test_golden_gexf_sanitized(spark, built, scratch):
+    _, g = built
+    out = os.path.join(scratch, "sanitized.gexf")
+    write_gexf(spark, g.vertices, g.edges, out, single_file=True, sanitize=True)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(parts) == 1
+    root = ET.fromstring(open(os.path.join(out, parts[0]), encoding="utf-8").read())
+    ids = {n.get("id") for n in root.findall(".//{http://gexf.net/1.2}node")}
+    assert "RandD" in ids and "R&D" not in ids
+
+
+def test_flatten_without_prefixes(spark):
+    from linkgraph.operators.reshape import flatten
+
+    df = spark.createDataFrame([(("a", ("x", 1)), ("b",))], "n struct<id:string,inner:struct<k:string,v:int>>, m struct<id2:string>")
+    assert flatten(df, prefixed=False).columns == ["id", "k", "v", "id2"]
+    assert flatten(df).columns == ["n_id", "n_inner_k", "n_inner_v", "m_id2"]
