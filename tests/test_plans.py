@@ -37,3 +37,28 @@ def test_build_parses_on_the_jvm(spark):
     df = bj.dump_scan(spark, tables("sf0.001"))
     p = plan(df)
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_in_block_records_need_no_shuffle(spark):
+    import os
+
+    from linkgraph.sources import dump
+
+    blocks = spark.read.parquet(os.path.join(tables("sf0.01"), "dump_blocks.parquet"))
+    p = plan(dump.inside_records(dump._block_parts(blocks)))
+    assert "Exchange" not in p
+    assert "ReadSchema: struct<dump_file:string,block_no:int,text:string>" in p
+
+
+def test_fragments_are_the_only_text_shuffled(spark):
+    import os
+
+    from linkgraph.sources import dump
+
+    blocks = spark.read.parquet(os.path.join(tables("sf0.01"), "dump_blocks.parquet"))
+    edges = dump.block_edges(dump._block_parts(blocks))
+    p = plan(dump.gap_records(edges, dump.block_offsets(edges)))
+    # The only hash shuffles are keyed by file and gap (fragments) or by file and chunk (lengths).
+    for line in p.splitlines():
+        if "Exchange hashpartitioning" in line:
+            assert "gap" in line or "_chunk" in line or "dump_file" in line, line
