@@ -72,12 +72,17 @@ def link_targets(text: Column, template_depth: int = DEFAULT_TEMPLATE_DEPTH) ->
     return F.transform(kept, lambda t: F.when(t.startswith(":"), F.substring(t, 2, 1 << 30)).otherwise(t))
 
 
-def category_tags(text: Column) -> Column:
+def category_tags(text: Column, clean: bool = False) -> Column:
     """Bodies of every ``[[Category:...]]`` in order, joined by commas and split again.
 
     Sort keys, underscores and repeats are kept; a page without tags gets ``[""]``.
+    With ``clean`` the tags are the category names themselves: no comma splitting,
+    sort keys after ``|`` dropped, ``_`` as space, trimmed, and ``[]`` without tags.
     """
     bodies = F.regexp_extract_all(text, F.lit(CATEGORY_TAG), 1)
+    if clean:
+        names = F.transform(bodies, lambda b: F.trim(F.translate(F.regexp_extract(b, r"^([^|]*)", 1), "_", " ")))
+        return F.filter(names, lambda n: n != "")
     return F.split(F.array_join(bodies, ","), ",", -1)
 
 

@@ -62,3 +62,13 @@ def test_rules_match_plain_python(spark, batch):
         assert list(r.tags) == brute.tags_of(r.t), r.t
         assert r.redirect == brute.redirect_of(r.t), r.t
         assert r.decoded == html.unescape(r.t), r.t
+
+
+def test_clean_category_tags(spark):
+    # Made-up wikitext with a sort key, a comma in a name, underscores and padding.
+    text = "[[Category:Paris, Texas]] [[Category:Modern_art|M]] [[Category: Padded ]] [[Category:|x]]"
+    df = spark.createDataFrame([(text,), ("no tags",)], "t string")
+    raw, clean = zip(*[(list(r.a), list(r.b)) for r in df.select(
+        category_tags(F.col("t")).alias("a"), category_tags(F.col("t"), clean=True).alias("b")).collect()])
+    assert raw[0] == ["Paris", " Texas", "Modern_art|M", " Padded ", "|x"] and raw[1] == [""]
+    assert clean[0] == ["Paris, Texas", "Modern art", "Padded"] and clean[1] == []
