@@ -80,12 +80,17 @@ class BuildInputs:
 
 @dataclass
 class GraphBuild:
-    """A named graph's stage tables under ``root``; stages run on demand, in order."""
+    """A named graph's stage tables under ``root``; stages run on demand, in order.
+
+    ``tag_position`` picks the tag whose topic a page gets (the second by default);
+    ``clean_tags`` keeps category names whole (see :func:`wikitext.category_tags`).
+    """
 
     spark: SparkSession
     root: str
     inputs: BuildInputs
     tag_position: int = 2
+    clean_tags: bool = False
     iterations: int = DEFAULT_ITERATIONS
     reset: float = DEFAULT_RESET
     resume: bool = True
@@ -153,7 +158,7 @@ class GraphBuild:
             F.when(ok, F.col("title")).alias("title"),
             F.when(ok, F.col("namespace")).alias("namespace"),
             F.when(ok, wikitext.redirect_target(text)).alias("redirect_title"),
-            F.when(ok, wikitext.category_tags(text)).alias("tags"),
+            F.when(ok, wikitext.category_tags(text, self.clean_tags)).alias("tags"),
             F.when(ok, wikitext.link_targets(text)).alias("links"),
             F.when(~ok, F.col("xml")).alias("xml"),
         )
