@@ -111,3 +111,27 @@ def test_built_graph_stats(spark, data):
     ranked = sorted(((v["id"], v["pagerank"]) for v in want_v.values() if v["pagerank"] is not None),
                     key=lambda x: (-round(x[1], 6), x[0]))[:5]
     assert {k[2] for k in rows if k[:2] == ("pagerank", "top")} == {i for i, _ in ranked}
+
+
+def test_unmatched_link_clicks(spark, data):
+    pairs = {(t, d) for t, _, text in brute.pages(data) for d in brute.links_of(text)}
+    sums = Counter()
+    for p, c, t, n in brute.clicks(data):
+        if t == "link":
+            sums[(p, c)] += n
+    want = {k: v for k, v in sums.items() if k not in pairs}
+    got = {(r.prev_title, r.curr_title): r.n for r in bj.unmatched_link_clicks(spark, data).collect()}
+    assert got == want
+
+
+def test_intermediate_stages(spark, data):
+    want_v, want_e = brute.build(data)
+    raw = {r.id: r for r in bj.ingest_dump(spark, data).collect()}
+    assert set(raw) == set(want_v)
+    assert all(list(raw[i].tags) == v["tags"] and raw[i].namespace == v["namespace"] for i, v in want_v.items())
+    cat = {r.id: (r.tag, r.category) for r in bj.join_vertex_categories(spark, data).collect()}
+    assert cat == {i: (v["tag"], v["category"]) for i, v in want_v.items()}
+    clicks = {r.id: r.clickstream for r in bj.join_vertex_clicks(spark, data).collect()}
+    assert clicks == {i: v["clickstream"] for i, v in want_v.items()}
+    edges = {(r.src, r.dst): r.internal_clickstream for r in bj.join_edge_clicks(spark, data).collect()}
+    assert edges == {k: e["internal_clickstream"] for k, e in want_e.items()}
