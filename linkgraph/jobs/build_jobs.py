@@ -98,7 +98,7 @@ def get_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
     build = graph_build(spark, tables_dir)
     for stage in ("clicks_external", "clicks_link", "clickstream_rejects"):
         build.table(stage)
-    return cs.typed_clicks(_lines(spark, tables_dir))
+    return build.table("clicks_typed")
 
 
 def click_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

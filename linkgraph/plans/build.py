@@ -15,6 +15,7 @@ Stages, in order::
     vertices_raw        id, redirect_title, namespace, tags
     links_raw           src, dst (one row per link occurrence)
     dump_rejects        dump_file, page_offset, xml
+    clicks_typed        well-formed external and link lines, typed (one parse)
     clicks_external     prev_title, curr_title, clickstream
     clicks_link         prev_title, curr_title, internal_clickstream
     clickstream_rejects source_file, line_no, line
@@ -57,6 +58,7 @@ STAGES = (
     "vertices_raw",
     "links_raw",
     "dump_rejects",
+    "clicks_typed",
     "clicks_external",
     "clicks_link",
     "clickstream_rejects",
@@ -178,14 +180,14 @@ class GraphBuild:
         )
         return dump.with_page_offsets(rejected, self.table("block_offsets"))
 
-    def _clicks(self) -> DataFrame:
+    def _stage_clicks_typed(self) -> DataFrame:
         return cs.typed_clicks(self.inputs.clickstream_lines)
 
     def _stage_clicks_external(self) -> DataFrame:
-        return cs.external_visits(self._clicks())
+        return cs.external_visits(self.table("clicks_typed"))
 
     def _stage_clicks_link(self) -> DataFrame:
-        return cs.link_clicks(self._clicks())
+        return cs.link_clicks(self.table("clicks_typed"))
 
     def _stage_clickstream_rejects(self) -> DataFrame:
         return cs.clickstream_rejects(self.inputs.clickstream_lines)
