@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm.decontamination import benchmark_hits, is_contaminated
 from linkgraph.llm.language_id import language_column, learn_languages
+from linkgraph.llm.line_templates import without_recurring_lines
 from linkgraph.llm.near_duplicates import near_duplicate_groups
+from linkgraph.llm.nearest_neighbours import nearest_neighbours
+from linkgraph.llm.ngram_scores import ngram_scores
 from linkgraph.llm.packing import pack
+from linkgraph.llm.quality import learn_quality, quality_column
 from linkgraph.llm.texts import remainder
 from linkgraph.llm.token_counts import token_count_column
+from linkgraph.llm.toxicity import learn_toxicity, toxicity_column
 
 LANGUAGE_FOLDS = 5
+TOXICITY_FOLDS = 3
+#: From this score on a document counts as toxic.
+TOXIC = 0.7
+#: From this score on a document's text counts as sound.
+SOUND = 0.5
 TOKEN_LIMIT = 4096
 #: The id that ends a document in packed sequences.
 END_ID = 2
@@ -73,3 +83,35 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document's text is sound, and whether to keep it."""
+    docs = table(spark, tables_dir, "documents")
+    scored = docs.select("doc_id", quality_column(F.col("text"), learn_quality(docs)).alias("score"))
+    return scored.withColumn("keep", F.col("score") >= SOUND)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without the lines that it shares with documents of smaller ids, and how many went."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return without_recurring_lines(docs, dropped="n_dropped")
+
+
+def document_ngram_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the corpus's own n-gram model predicts each document."""
+    return ngram_scores(table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from two thirds of the labelled documents."""
+    docs, fold = table(spark, tables_dir, "documents"), remainder("doc_id", TOXICITY_FOLDS)
+    model = learn_toxicity(docs.filter(fold != 1), table(spark, tables_dir, "labels"))
+    scored = docs.select("doc_id", (fold == 1).alias("held_out"), toxicity_column(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
