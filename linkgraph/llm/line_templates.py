@@ -1,9 +1,10 @@
 """Dropping lines that documents share, by log-template mining.
 
 A fixed-depth tree parses each line: its number of tokens, then its leading tokens, lead to
-a leaf. Within a leaf, a token that several different lines have at the same place is part
-of a template, any other is a variable field, as is every token with a digit. Lines with
-enough fixed tokens in common so fall under one template. Of the documents that share a
+a leaf. The rest of a line is a few fields, single tokens in a short line and equal runs of
+tokens in a long one. Within a leaf, a field that several different lines have at the same
+place is part of a template, any other is variable, as is every token with a digit. Lines
+with enough fixed fields in common so fall under one template. Of the documents that share a
 template, the one with the smallest id keeps its lines; the others lose theirs.
 """
 
@@ -20,71 +21,64 @@ from linkgraph.llm.texts import column_function, stored
 
 #: Leading tokens that the tree looks at; shorter lines are left alone.
 DEPTH = 3
-#: The least share of a line's tokens that have to be fixed for its template to count.
+#: The least share of a line's fields that have to be fixed for its template to count.
 FIXED = 0.8
 DIGIT = re.compile(r"\d")
-FIELD = "<*>"
+VARIABLE = "<*>"
+#: After the leading tokens, a line is looked at in at most so many fields of as many tokens each.
+FIELDS = 10
 
 
-class TokenCodes(dict):
-    """A 16-bit code of each token: enough to compare two lines place by place."""
+def _hash(tokens: list[str]) -> int:
+    return xxhash.xxh64_intdigest(" ".join(tokens).encode(errors="replace")) - (1 << 63)
 
-    MOST = 300_000
 
-    def __missing__(self, token: str) -> int:
-        if len(self) >= self.MOST:
-            self.clear()
-        code = self[token] = xxhash.xxh32_intdigest(token.encode(errors="replace")) % 65536 - 32768
-        return code
-
-
-def line_signatures(text: str | None, codes: TokenCodes, depth: int = DEPTH) -> list[dict]:
-    """For each line of at least ``depth`` tokens: its number, the hashes of its leaf and of its tokens, and their codes."""
+def line_signatures(text: str | None, depth: int = DEPTH) -> list[dict]:
+    """For each line of at least ``depth`` tokens: its number, and the hashes of its leaf, its tokens and its fields."""
     found = []
     for number, line in enumerate((text or "").split("\n")):
         tokens = line.split()
         if len(tokens) < depth:
             continue
         if DIGIT.search(line):
-            tokens = [FIELD if DIGIT.search(t) else t for t in tokens]
-        leaf = f"{len(tokens)} {' '.join(tokens[:depth])}"
-        hashes = [xxhash.xxh64_intdigest(x.encode(errors="replace")) - (1 << 63) for x in (leaf, " ".join(tokens))]
-        found.append({"line_no": number, "leaf": hashes[0], "line": hashes[1], "codes": [codes[t] for t in tokens]})
+            tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
+        rest = tokens[depth:]
+        n = min(FIELDS, len(rest))
+        fields = [_hash(rest[i * len(rest) // n : (i + 1) * len(rest) // n]) >> 32 for i in range(n)]
+        leaf = _hash([str(len(tokens)), *tokens[:depth]])
+        found.append({"line_no": number, "leaf": leaf, "line": _hash(tokens), "fields": fields})
     return found
 
 
-def line_templates(lines: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -> DataFrame:
-    """``line, template`` for different lines ``(leaf, line, codes)`` that share their leaf with others and fit a template."""
+def line_templates(lines: DataFrame, fixed: float = FIXED) -> DataFrame:
+    """``line, template`` for different lines ``(leaf, line, fields)`` that share their leaf with others and fit a template."""
     busy = lines.groupBy("leaf").count().filter("count > 1").select("leaf")
-    tokens = (
-        lines.join(busy, "leaf", "left_semi")
-        .select("leaf", "line", F.size("codes").alias("n_tokens"), F.posexplode("codes").alias("place", "code"))
-        .filter(F.col("place") >= depth)
+    fields = lines.join(busy, "leaf", "left_semi").select(
+        "leaf", "line", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("place", "field")
     )
-    common = tokens.groupBy("leaf", "place", "code").count().filter("count > 1").select("leaf", "place", "code")
+    common = fields.groupBy("leaf", "place", "field").count().filter("count > 1").select("leaf", "place", "field")
     return (
-        tokens.join(common, ["leaf", "place", "code"])
-        .groupBy("leaf", "line", "n_tokens")
-        .agg(F.count("*").alias("n_fixed"), F.bit_xor(F.xxhash64("place", "code")).alias("fixed"))
-        .filter(F.col("n_fixed") + depth >= fixed * F.col("n_tokens"))
+        fields.join(common, ["leaf", "place", "field"])
+        .groupBy("leaf", "line", "n_fields")
+        .agg(F.count("*").alias("n_fixed"), F.bit_xor(F.xxhash64("place", "field")).alias("fixed"))
+        .filter(F.col("n_fixed") >= fixed * F.col("n_fields"))
         .select("line", F.xxhash64("leaf", "fixed").alias("template"))
     )
 
 
 def recurring_lines(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -> DataFrame:
     """``doc_id, lines``: the numbers, from 0, of lines whose template a document with a smaller id has too."""
-    one = pa.struct([("line_no", pa.int32()), ("leaf", pa.int64()), ("line", pa.int64()), ("codes", pa.list_(pa.int16()))])
+    one = pa.struct([("line_no", pa.int32()), ("leaf", pa.int64()), ("line", pa.int64()), ("fields", pa.list_(pa.int32()))])
 
     def prepare():
-        codes = TokenCodes()
-        return lambda text: line_signatures(text, codes, depth)
+        return lambda text: line_signatures(text, depth)
 
-    signatures = column_function(prepare, "array<struct<line_no:int,leaf:long,line:long,codes:array<short>>>", pa.list_(one))
+    signatures = column_function(prepare, "array<struct<line_no:int,leaf:long,line:long,fields:array<int>>>", pa.list_(one))
     found = stored(docs.select("doc_id", F.explode(signatures("text")).alias("s")).select("doc_id", "s.*"), "lines")
-    lines = found.groupBy("leaf", "line").agg(F.min("doc_id").alias("first"), F.any_value("codes").alias("codes"))
+    lines = found.groupBy("leaf", "line").agg(F.min("doc_id").alias("first"), F.any_value("fields").alias("fields"))
     lines = stored(lines, "distinct-lines")
     template = F.coalesce("template", "line")
-    known = lines.select("line", "first").join(line_templates(lines, depth, fixed), "line", "left").select("line", "first", template.alias("template"))
+    known = lines.select("line", "first").join(line_templates(lines, fixed), "line", "left").select("line", "first", template.alias("template"))
     firsts = known.groupBy("template").agg(F.min("first").alias("first"))
     owners = stored(known.select("line", "template").join(firsts, "template").select("line", "first"), "line-owners")
     return (
