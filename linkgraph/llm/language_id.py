@@ -9,8 +9,10 @@ documents.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +98,26 @@ def piece_probabilities(counts: dict[str, int], pieces: dict[str, int], rounds:
     return share
 
 
+class WordScores:
+    """The logarithmic likelihoods, by language, of words seen so far."""
+
+    MOST = 600_000
+
+    def __init__(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.scores: np.ndarray | None = None
+
+    def add(self, words: list[bytes], scores: np.ndarray) -> None:
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.scores = scores if self.scores is None else np.concatenate([self.scores, scores])
+
+
+@lru_cache(maxsize=1)
+def known_words(model: str) -> WordScores:
+    """One table of scored words for all tasks of a worker process that use the same model."""
+    return WordScores()
+
+
 @dataclass
 class LanguageModel:
     """Languages, the vocabulary, and the probability of each piece in each language."""
@@ -103,37 +125,32 @@ class LanguageModel:
     languages: list[str]
     pieces: dict[str, int]
     shares: np.ndarray
-    known: dict[bytes, int] = field(default_factory=dict)
-    scores: list[np.ndarray] = field(default_factory=list)
-
-    MOST = 400_000
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "scores": []}
+    @cached_property
+    def name(self) -> str:
+        return hashlib.sha256(self.shares.tobytes()).hexdigest()
 
-    def learn_words(self, words: list[bytes]) -> None:
-        """Score words that are new to this task."""
+    def word_scores(self, words: list[bytes]) -> np.ndarray:
         cut = [parts(w) for w in words]
         cuts = Cuts.of([p for ps in cut for p in ps], self.pieces)
-        scores = np.log([cuts.likelihoods(share[cuts.piece]) for share in self.shares]).T
+        scores = [np.log(cuts.likelihoods(share[cuts.piece])) for share in self.shares]
         owner = np.repeat(np.arange(len(words)), [len(ps) for ps in cut])
-        summed = np.stack([np.bincount(owner, s, minlength=len(words)) for s in scores.T], axis=1)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.scores = [np.concatenate([*self.scores, summed])]
+        return np.stack([np.bincount(owner, s, minlength=len(words)) for s in scores], axis=1)
 
     def predict(self, texts: list[str | None]) -> list[dict]:
         """For each text the likeliest language and its posterior probability, all languages being as likely beforehand."""
         split = [letter_words(t) if t and self.languages and any(map(str.isalpha, t)) else [] for t in texts]
-        if len(self.known) > self.MOST:
-            self.known, self.scores = {}, []
-        if new := list({w for words in split for w in words}.difference(self.known)):
-            self.learn_words(new)
+        known = known_words(self.name)
+        if len(known.place) > known.MOST:
+            known.__init__()
+        if new := list({w for words in split for w in words}.difference(known.place)):
+            known.add(new, self.word_scores(new))
         out = []
         for words in split:
             if not words:
                 out.append({"lang": UNKNOWN, "score": 0.0})
                 continue
-            total = self.scores[0][np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(0)
+            total = known.scores[np.fromiter(map(known.place.__getitem__, words), np.int64, len(words))].sum(0)
             odds = np.exp(total - total.max())
             out.append({"lang": self.languages[int(total.argmax())], "score": float(1 / odds.sum())})
         return out
