@@ -11,15 +11,19 @@ n-grams that it joins to.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from linkgraph.llm.texts import column_function, letter_words, stored
+from linkgraph.llm.texts import letter_words, stored
 
+GRAM_COLUMNS = ["doc_id", "gram", "first", "last", "n"]
 BACKOFF = 0.4
 #: N-grams of several words that occur less often in the whole corpus are unknown.
 LEAST_COUNT = 2
@@ -38,17 +42,26 @@ class WordHashes(dict):
         return code
 
 
-def document_ngrams(text: str | None, hashes: WordHashes) -> list[dict]:
+def document_ngrams(text: str | None, hashes: WordHashes) -> list[np.ndarray]:
     """The different words and word pairs of a text: hash, those of its first and last word (zero for a word), count."""
     words = letter_words(text)
-    if not words:
-        return []
     one = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    first, last = np.concatenate((0 * one, one[:-1])), np.concatenate((0 * one, one[1:]))
+    none = np.zeros(len(words), np.uint64)
     pair = (one[:-1] * MIX) ^ (one[1:] + MIX)
-    gram, at, n = np.unique(np.concatenate((one, pair ^ (pair >> np.uint64(29)))), return_index=True, return_counts=True)
-    columns = (gram.view(np.int64), first[at].view(np.int64), last[at].view(np.int64), n)
-    return [dict(zip(("gram", "first", "last", "n"), row)) for row in zip(*(c.tolist() for c in columns))]
+    grams = np.concatenate((one, pair ^ (pair >> np.uint64(29))))
+    gram, at, n = np.unique(grams, return_index=True, return_counts=True)
+    first, last = np.concatenate((none, one[:-1])), np.concatenate((none, one[1:]))
+    return [gram.view(np.int64), first[at].view(np.int64), last[at].view(np.int64), n.astype(np.int64)]
+
+
+def ngram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row ``doc_id, gram, first, last, n`` for each different n-gram of each document ``(doc_id, text)``."""
+    hashes = WordHashes()
+    for batch in batches:
+        for ids, text in zip(map(batch["doc_id"].slice, range(len(batch)), repeat(1)), batch["text"]):
+            columns = document_ngrams(text.as_py(), hashes)
+            if len(columns[0]):
+                yield pa.record_batch([ids.take(pa.array(np.zeros(len(columns[0]), np.int64))), *columns], names=GRAM_COLUMNS)
 
 
 def ngram_amounts(grams: DataFrame, least_count: int = LEAST_COUNT, backoff: float = BACKOFF) -> DataFrame:
@@ -73,14 +86,8 @@ def ngram_scores(docs: DataFrame, least_count: int = LEAST_COUNT, backoff: float
     ``log_score`` is the mean natural logarithm over the words; null for a document without
     words. Rows with the same id are scored together as one document.
     """
-    one = pa.struct([("gram", pa.int64()), ("first", pa.int64()), ("last", pa.int64()), ("n", pa.int64())])
-
-    def prepare():
-        hashes = WordHashes()
-        return lambda text: document_ngrams(text, hashes)
-
-    found = column_function(prepare, "array<struct<gram:long,first:long,last:long,n:long>>", pa.list_(one))
-    grams = docs.select("doc_id", F.explode(found("text")).alias("g")).select("doc_id", "g.*")
+    schema = StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in GRAM_COLUMNS[1:])])
+    grams = docs.select("doc_id", "text").mapInArrow(ngram_rows, schema)
     amounts = stored(ngram_amounts(grams, least_count, backoff), "ngram-amounts")
     n_words = F.sum(F.when(F.col("last") == 0, F.col("n")).otherwise(0))
     sums = (
