@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 
-def chosen_features(rows: list[Iterable[int]], positive: np.ndarray, most: int, least_rows: int = 5) -> np.ndarray:
+def chosen_features(rows: list[Sequence[int]], positive: np.ndarray, most: int, least_rows: int = 5) -> np.ndarray:
     """The features, at most ``most``, whose share of rows differs most between positive and other rows, in standard errors.
 
     ``positive`` weighs each row between 0 and 1.
     """
-    rows = [np.unique(np.fromiter(r, np.int64)) for r in rows]
-    flat, owner = np.concatenate([*rows, np.array([], np.int64)]), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    rows = [np.unique(np.asarray(r, np.int32)) for r in rows]
+    flat, owner = np.concatenate([*rows, np.array([], np.int32)]), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     names, column = np.unique(flat, return_inverse=True)
     n, p = len(rows), positive.sum()
     seen, hit = np.bincount(column, minlength=len(names)), np.bincount(column, positive[owner], minlength=len(names))
@@ -36,11 +36,10 @@ class Matrix:
     n_columns: int
 
     @staticmethod
-    def of(rows: list[Iterable[int]], features: np.ndarray) -> Matrix:
-        place = {f: i for i, f in enumerate(features.tolist())}
-        pairs = [(r, place[f]) for r, fs in enumerate(rows) for f in set(fs) if f in place]
-        row, column = np.array(pairs, np.int64).reshape(-1, 2).T
-        return Matrix(row, column, len(rows), len(features))
+    def of(rows: list[Sequence[int]], features: np.ndarray) -> Matrix:
+        found = [np.flatnonzero(np.isin(features, np.asarray(r, np.int32))) for r in rows]
+        row = np.repeat(np.arange(len(rows)), [len(f) for f in found])
+        return Matrix(row, np.concatenate([*found, np.array([], np.int64)]), len(rows), len(features))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return weights[-1] + np.bincount(self.row, weights[self.column], minlength=self.n_rows)

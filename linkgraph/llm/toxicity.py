@@ -96,10 +96,9 @@ def learn_toxicity(
         lambda: lambda t: sorted({f for w in set(letter_words(t)) for f in word_features(w)}), "array<int>", pa.list_(pa.int32())
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "positive", hashed("text").alias("features"))
-    found = sorted(rows.toLocalIterator(), key=lambda r: (r.positive, r.doc_id))
-    is_positive = np.array([r.positive for r in found])
-    names = chosen_features([r.features for r in found], is_positive.astype(float), features)
-    parts = [Matrix.of([r.features for r in found if r.positive == p], names) for p in (True, False)]
+    found = sorted(((r[0], r[1], np.array(r[2], np.int32)) for r in rows.toLocalIterator()), key=lambda r: r[:2])
+    names = chosen_features([r[2] for r in found], np.array([float(r[1]) for r in found]), features)
+    parts = [Matrix.of([r[2] for r in found if r[1] == p], names) for p in (True, False)]
     weights = fit_positive_unlabelled(*parts, float(prior))
     return ToxicityModel(dict(zip(names.tolist(), weights[:-1].tolist())), float(weights[-1]))
 
