@@ -10,6 +10,7 @@ documents.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -29,6 +30,7 @@ ROUNDS = 4
 LONGEST = 32
 UNKNOWN = "und"
 TEXTS_AT_ONCE = 500
+WORDS_AT_ONCE = 10_000
 
 
 def vocabulary(model: bytes) -> dict[str, int]:
@@ -50,14 +52,14 @@ class Cuts:
 
     @staticmethod
     def of(words: list[str], pieces: dict[str, int]) -> Cuts:
-        longest, found = max(map(len, pieces), default=1), []
+        longest, found = max(map(len, pieces), default=1), array("i")
         for w, word in enumerate(words):
             for i in range(len(word)):
                 for j in range(i + 1, min(len(word), i + longest) + 1):
                     piece = pieces.get(word[i:j], len(pieces) if j == i + 1 else None)
                     if piece is not None:
-                        found.append((w, i, j, piece))
-        columns = np.array(found, np.int64).reshape(-1, 4).T
+                        found.extend((w, i, j, piece))
+        columns = np.array(found, np.int32).reshape(-1, 4).T
         return Cuts(*columns, np.array([len(w) for w in words], np.int64))
 
     def forward(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
@@ -101,7 +103,7 @@ def piece_probabilities(counts: dict[str, int], pieces: dict[str, int], rounds:
 class WordScores:
     """The logarithmic likelihoods, by language, of words seen so far."""
 
-    MOST = 600_000
+    MOST = 400_000
 
     def __init__(self) -> None:
         self.place: dict[bytes, int] = {}
@@ -144,7 +146,7 @@ class LanguageModel:
         if len(known.place) > known.MOST:
             known.__init__()
         if new := list({w for words in split for w in words}.difference(known.place)):
-            known.add(new, self.word_scores(new))
+            known.add(new, np.concatenate([self.word_scores(new[i : i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]))
         out = []
         for words in split:
             if not words:
