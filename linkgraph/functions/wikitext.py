@@ -23,22 +23,31 @@ LINK = r"\[\[([^\[\]]*)\]\]"
 CATEGORY_TAG = r"\[\[Category:([^\n]*?)\]\]"
 REDIRECT = r"(?i)^\s*#redirect\s*\[\[([^\[\]]*)\]\]"
 
-DEFAULT_TEMPLATE_DEPTH = 8
 
+def strip_markup(text: Column) -> Column:
+    """Remove comments, ``<nowiki>`` sections and templates, however deeply nested.
 
-def strip_markup(text: Column, template_depth: int = DEFAULT_TEMPLATE_DEPTH) -> Column:
-    """Remove comments, ``<nowiki>`` sections and templates nested up to ``template_depth``.
-
-    Each regex pass runs only on texts that still hold its opening marker, so pages
-    without templates cost one substring search per level.
+    Each regex pass runs only on texts that still hold its opening marker. Innermost
+    templates go first; the passes end when one changes nothing or no marker is left.
     """
     def unless_absent(t: Column, marker: str, pattern: str) -> Column:
         return F.when(t.contains(marker), F.regexp_replace(t, pattern, "")).otherwise(t)
 
     out = unless_absent(unless_absent(text, "<!--", COMMENT), "<nowiki", NOWIKI)
-    # One lambda step per nesting level keeps the expression tree linear in the depth.
-    levels = F.array_repeat(F.lit(0), template_depth)
-    return F.aggregate(levels, out, lambda t, _level: unless_absent(t, "{{", INNER_TEMPLATE))
+
+    def one_level(state: Column) -> Column:
+        # The one-element array computes the shorter text once for its two uses.
+        shorter = F.array(F.regexp_replace(state["t"], INNER_TEMPLATE, ""))
+        states = F.transform(
+            shorter, lambda t: F.struct(t.alias("t"), (t.contains("{{") & (t != state["t"])).alias("more"))
+        )
+        return F.when(state["more"], states[0]).otherwise(state)
+
+    # Templates cannot nest deeper than there are opening markers.
+    most = ((F.length(text) - F.length(F.replace(text, F.lit("{{"), F.lit("")))) / 2).cast("int")
+    start = F.transform(F.array(out), lambda t: F.struct(t.alias("t"), t.contains("{{").alias("more")))[0]
+    passes = F.array_repeat(F.lit(0), F.coalesce(most, F.lit(0)))
+    return F.aggregate(passes, start, lambda state, _: one_level(state), lambda state: state["t"])
 
 
 def link_target(body: Column) -> Column:
@@ -53,13 +62,13 @@ def clean_title(raw: Column) -> Column:
     return F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30))
 
 
-def link_targets(text: Column, template_depth: int = DEFAULT_TEMPLATE_DEPTH) -> Column:
+def link_targets(text: Column) -> Column:
     """Cleaned targets of every internal link occurrence in page order, as an array.
 
     User, category and media links are dropped unless written with a leading colon,
     which is then removed; empty targets (section links) are dropped.
     """
-    bodies = F.regexp_extract_all(strip_markup(text, template_depth), F.lit(LINK), 1)
+    bodies = F.regexp_extract_all(strip_markup(text), F.lit(LINK), 1)
     cleaned = F.transform(bodies, lambda b: clean_title(link_target(b)))
 
     def keep(t: Column) -> Column:
@@ -96,7 +105,7 @@ def redirect_target(text: Column) -> Column:
 
 def primary_tag(tags: Column, position: int = 2) -> Column:
     """The tag at ``position`` (1-based) with every white-space character turned into ``_``."""
-    return F.regexp_replace(F.try_element_at(tags, F.lit(position)), r"\s", "_")
+    return F.regexp_replace(F.try_element_at(tags, F.lit(position)), r"(?U)\s", "_")
 
 
 def namespace_label(namespace: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkgraph.graph import Graph, clean_edges, valid_graph
 from linkgraph.jobs.context import saved_components, saved_graph, saved_pagerank
 from linkgraph.operators import patterns, quality, ranking, reshape, stats
+from linkgraph.operators.pagerank import pagerank as pagerank_of
 from linkgraph.operators.pagerank import transition_weights as weights_of
 from linkgraph.operators.paths import shortest_paths as all_shortest_paths
 from linkgraph.operators.redirects import redirect_chains as follow_redirects
@@ -78,6 +79,12 @@ def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_pagerank(spark, tables_dir)
 
 
+def topic_pagerank(spark: SparkSession, tables_dir: str, topic: str = "history") -> DataFrame:
+    """PageRank on the articles of one topic and the links between them."""
+    g = _g(spark, tables_dir)
+    return pagerank_of(spark, g.vertices.filter(F.col("category") == topic), g.edges)
+
+
 def pagerank_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.pagerank_mean(saved_pagerank(spark, tables_dir))
 
@@ -198,7 +205,12 @@ def category_link_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.link_click_share(_g(spark, tables_dir))
+    distinct_rows = clean_edges(read_table(spark, tables_dir, GRAPH_EDGES).distinct())
+    return quality.link_click_share(Graph(_g(spark, tables_dir).vertices, distinct_rows))
+
+
+def link_click_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.link_click_ratio(_g(spark, tables_dir))
 
 
 def redirect_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,45 +46,6 @@ def parse_pages(records: DataFrame) -> DataFrame:
     return parse_records(records).filter("accepted").select("title", "namespace", "text")
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """Records that are not well-formed or lack a title or text, unchanged."""
-    return parse_records(records).filter(~F.col("accepted")).select(*records.columns)
-
-
-def category_tags(pages: DataFrame) -> DataFrame:
-    """``title, tags``: category tag bodies in page order (see :func:`wikitext.category_tags`)."""
-    return pages.select("title", wikitext.category_tags(F.col("text")).alias("tags"))
-
-
-def redirects(pages: DataFrame) -> DataFrame:
-    """``title, redirect_title`` of every redirect page."""
-    return (
-        pages.select("title", wikitext.redirect_target(F.col("text")).alias("redirect_title"))
-        .filter(F.col("redirect_title").isNotNull())
-    )
-
-
-def wiki_links(pages: DataFrame, template_depth: int = wikitext.DEFAULT_TEMPLATE_DEPTH) -> DataFrame:
-    """``src, dst``: one row per internal link occurrence (repeats and self-links kept)."""
-    return pages.select(
-        F.col("title").alias("src"),
-        F.explode(wikitext.link_targets(F.col("text"), template_depth)).alias("dst"),
-    )
-
-
-def page_facts(pages: DataFrame, template_depth: int = wikitext.DEFAULT_TEMPLATE_DEPTH) -> DataFrame:
-    """Everything the graph needs from a page, in one pass over its text:
-    ``title, namespace, redirect_title, tags, links`` (link targets in page order)."""
-    text = F.col("text")
-    return pages.select(
-        "title",
-        "namespace",
-        wikitext.redirect_target(text).alias("redirect_title"),
-        wikitext.category_tags(text).alias("tags"),
-        wikitext.link_targets(text, template_depth).alias("links"),
-    )
-
-
 def raw_vertices(facts: DataFrame) -> DataFrame:
     """The raw vertex table: ``id, redirect_title, namespace, tags``."""
     return facts.select(F.col("title").alias("id"), "redirect_title", "namespace", "tags")

@@ -46,6 +46,13 @@ class Filter:
 DEFAULT_TWO_HOP_FILTERS = (Filter("a", "category", "=", "history"), Filter("c", "category", "=", "history"))
 
 
+def _check_elements(filters, elements: tuple[str, ...]) -> None:
+    """Raise if a filter names an element that the pattern doesn't have."""
+    unknown = sorted({f.element for f in filters} - set(elements))
+    if unknown:
+        raise ValueError(f"the pattern has no element {', '.join(unknown)}; it has {', '.join(elements)}")
+
+
 def _where(df: DataFrame, filters, element: str) -> DataFrame:
     for f in filters:
         if f.element == element:
@@ -76,6 +83,7 @@ def two_hop_walks(g: Graph, filters=DEFAULT_TWO_HOP_FILTERS) -> DataFrame:
     ``e2`` (b→c) and may test ``src``, ``dst`` or ``internal_clickstream``.
     """
     v = g.vertices
+    _check_elements(filters, ("a", "b", "c", "e1", "e2"))
     a = _where(v, filters, "a").select(F.col("id").alias("a_id"))
     b = _where(v, filters, "b").select(F.col("id").alias("b_id"))
     c = _where(v, filters, "c").select(F.col("id").alias("c_id"))

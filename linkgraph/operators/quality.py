@@ -146,6 +146,23 @@ SELECT id, CAST(COALESCE(i, 0) AS BIGINT) AS internal, CAST(COALESCE(x, 0) AS BI
        THEN COALESCE(i, 0) / (COALESCE(i, 0) + COALESCE(x, 0)) END AS share FROM J"""
 
 
+def link_click_ratio(g: Graph) -> DataFrame:
+    """Per link with click data: its clicks, the source page's external visits, and clicks per visit.
+
+    A ratio can exceed 1, as readers also come to the source page over links.
+    """
+    visits = g.vertices.select(F.col("id").alias("src"), F.col("clickstream").alias("source_visits"))
+    clicked = g.edges.filter(F.col(CLICKS).isNotNull()).select("src", "dst", F.col(CLICKS).alias("clicks"))
+    ratio = F.when(F.col("source_visits") != 0, F.col("clicks").cast("double") / F.col("source_visits"))
+    return clicked.join(visits, "src", "left").select("src", "dst", "clicks", "source_visits", ratio.alias("ratio"))
+
+
+LINK_CLICK_RATIO_SQL = f"""WITH {V_SQL}, {E_SQL}
+SELECT E.src, E.dst, CAST(E.internal_clickstream AS BIGINT) AS clicks, V.clickstream AS source_visits,
+  CASE WHEN V.clickstream <> 0 THEN CAST(E.internal_clickstream AS DOUBLE) / V.clickstream END AS ratio
+FROM E LEFT JOIN V ON E.src = V.id WHERE E.internal_clickstream IS NOT NULL"""
+
+
 def redirect_traffic(g: Graph) -> DataFrame:
     """Visits landing on redirects credited one step to their targets: ``id, own, via_redirects, total``."""
     via = (

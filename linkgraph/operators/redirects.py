@@ -1,62 +1,43 @@
 """Redirect chains: where every redirect finally leads.
 
 Each redirect is followed one hop per join against the redirect table (title →
-target), carrying the titles seen so far (at most ``max_hops`` per row), until the
-chain reaches a title that is not a redirect, returns to a title it has seen, or
-runs out of hops. One small action per hop tells whether any chain is still moving.
+target), carrying the titles seen so far, until the chain reaches a title that is not a
+redirect or returns to a title it has seen. Chains that have ended leave the join.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.graph import Graph
 from linkgraph.session import checkpoint, checkpoint_dir
 
-DEFAULT_MAX_HOPS = 8
-
 
-def redirect_chains(spark: SparkSession, g: Graph, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+def redirect_chains(spark: SparkSession, g: Graph) -> DataFrame:
     """``id, final_title, hops, status`` for every redirect vertex.
 
     ``status`` is ``page`` (the chain ends at an existing non-redirect vertex),
-    ``missing`` (it ends at a title with no vertex), ``loop`` (it comes back to a
-    title already on the chain) or ``too_long`` (still redirecting after
-    ``max_hops`` hops). ``final_title`` is the last title reached.
+    ``missing`` (it ends at a title with no vertex) or ``loop`` (it comes back to a
+    title already on the chain). ``final_title`` is the last title reached.
     """
     checkpoint_dir(spark)
     step = g.vertices.filter(F.col("redirect_title").isNotNull()).select(
         F.col("id").alias("cur"), F.col("redirect_title").alias("nxt")
     )
-    state = step.select(
-        F.col("cur").alias("id"),
-        F.col("nxt").alias("cur"),
-        F.lit(1).alias("hops"),
-        F.array("cur").alias("seen"),
-        (F.col("nxt") == F.col("cur")).alias("looped"),
-    )
-    for hop in range(2, max_hops + 1):
-        moving = ~F.col("looped") & F.col("nxt").isNotNull()
-        advanced = state.join(step, "cur", "left").select(
-            "id",
-            F.when(moving, F.col("nxt")).otherwise(F.col("cur")).alias("cur"),
-            F.when(moving, F.lit(hop)).otherwise(F.col("hops")).alias("hops"),
-            F.when(moving, F.concat("seen", F.array("cur"))).otherwise(F.col("seen")).alias("seen"),
-            (F.col("looped") | (moving & F.array_contains(F.concat("seen", F.array("cur")), F.col("nxt")))).alias("looped"),
-            moving.alias("_moved"),
-        )
-        state = checkpoint(advanced)
-        if state.filter("_moved AND NOT looped").limit(1).count() == 0:
-            state = state.drop("_moved")
+    moving = step.select(F.col("cur").alias("id"), F.col("nxt").alias("cur"), F.array("cur").alias("seen"))
+    ended = []
+    while True:
+        looped = F.array_contains("seen", F.col("cur"))
+        state = checkpoint(moving.withColumn("looped", looped).join(step, "cur", "left"))
+        on = ~F.col("looped") & F.col("nxt").isNotNull()
+        ended.append(state.filter(~on).select("id", "cur", F.size("seen").alias("hops"), "looped"))
+        moving = state.filter(on).select("id", F.col("nxt").alias("cur"), F.concat("seen", F.array("cur")).alias("seen"))
+        if moving.isEmpty():
             break
-        state = state.drop("_moved")
-    ids = g.vertices.select(F.col("id").alias("cur"), F.col("redirect_title").alias("target"), F.lit(True).alias("exists"))
-    end = state.join(ids, "cur", "left")
-    status = (
-        F.when(F.col("looped"), "loop")
-        .when(F.col("exists").isNull(), "missing")
-        .when(F.col("target").isNotNull(), "too_long")
-        .otherwise("page")
-    )
-    return end.select("id", F.col("cur").alias("final_title"), F.col("hops"), status.alias("status"))
+    ids = g.vertices.select(F.col("id").alias("cur"), F.lit(True).alias("exists"))
+    end = reduce(DataFrame.unionByName, ended).join(ids, "cur", "left")
+    status = F.when(F.col("looped"), "loop").when(F.col("exists").isNull(), "missing").otherwise("page")
+    return end.select("id", F.col("cur").alias("final_title"), "hops", status.alias("status"))

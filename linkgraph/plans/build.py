@@ -29,10 +29,14 @@ Stages, in order::
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import posixpath
 import time
+import uuid
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +47,7 @@ from linkgraph.operators import extract
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.enrich import broadcast_if_small, edge_clicks, vertex_categories, vertex_clicks
 from linkgraph.operators.pagerank import DEFAULT_ITERATIONS, DEFAULT_RESET, pagerank, transition_weights
-from linkgraph.session import table_complete
+from linkgraph.session import file_states, mark, path_exists
 from linkgraph.sources import categories as cats
 from linkgraph.sources import clickstream as cs
 from linkgraph.sources import dump
@@ -99,13 +103,27 @@ class GraphBuild:
     _written: set = field(default_factory=set)
     _block_parts: DataFrame | None = None
 
+    @cached_property
+    def origin(self) -> str:
+        """A file name that stands for the inputs and options; a finished stage table holds it.
+
+        Tables of other inputs or options are built anew. Inputs are told apart by their
+        files' names, sizes and times: pass ``resume=False`` for another selection from the
+        same files. Inputs that no file holds are never recognised as those of an earlier build.
+        """
+        frames = (self.inputs.dump_blocks, self.inputs.clickstream_lines, self.inputs.category_lists)
+        files = [file_states(self.spark, df) or uuid.uuid4().hex for df in frames]
+        options = [self.tag_position, self.clean_tags, self.iterations, self.reset]
+        plans = [df.schema.json() for df in frames]
+        return "_built_from_" + hashlib.sha256(json.dumps([files, options, plans]).encode()).hexdigest()[:32]
+
     def path(self, stage: str) -> str:
         return posixpath.join(self.root, stage)
 
     def table(self, stage: str) -> DataFrame:
         """The stage table, computing it (and every stage it needs) first when missing."""
         p = self.path(stage)
-        if stage not in self._written and not (self.resume and table_complete(self.spark, p)):
+        if stage not in self._written and not (self.resume and path_exists(self.spark, posixpath.join(p, self.origin))):
             start = time.monotonic()
             df = getattr(self, f"_stage_{stage}")()
             self._write(stage, df)
@@ -115,6 +133,7 @@ class GraphBuild:
 
     def _write(self, stage: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(stage))
+        mark(self.spark, self.path(stage), self.origin)
         n = self.spark.read.parquet(self.path(stage)).count()
         log.info("stage %s: %d rows", stage, n)
 

@@ -64,6 +64,22 @@ def table_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, posixpath.join(path, "_SUCCESS"))
 
 
+def file_states(spark: SparkSession, df: DataFrame) -> list[list] | None:
+    """Name, size and time of change of every file that ``df`` reads; None if it reads no files."""
+    found = []
+    for name in sorted(df.inputFiles()):
+        fs, p = _fs_path(spark, name)
+        status = fs.getFileStatus(p)
+        found.append([name, status.getLen(), status.getModificationTime()])
+    return found or None
+
+
+def mark(spark: SparkSession, path: str, name: str) -> None:
+    """Put an empty file into a table's folder; readers skip names that start with an underscore."""
+    fs, p = _fs_path(spark, posixpath.join(path, name))
+    fs.create(p, True).close()
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan gives fewer partitions than cores.
 

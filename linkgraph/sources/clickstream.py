@@ -26,7 +26,7 @@ def well_formed() -> Column:
     count = F.try_element_at(f, F.lit(4))
     return (
         (F.size(f) == 4)
-        & F.coalesce(count.rlike("^[0-9]+$"), F.lit(False))
+        & F.coalesce(count.rlike(r"^[0-9]+\z"), F.lit(False))
         & count.try_cast("long").isNotNull()
     )
 

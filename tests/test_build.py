@@ -135,3 +135,36 @@ def test_intermediate_stages(spark, data):
     assert clicks == {i: v["clickstream"] for i, v in want_v.items()}
     edges = {(r.src, r.dst): r.internal_clickstream for r in bj.join_edge_clicks(spark, data).collect()}
     assert edges == {k: e["internal_clickstream"] for k, e in want_e.items()}
+
+
+def test_same_name_with_new_inputs(spark, scratch):
+    # Made-up clickstream: the second month has another count and is written over the first month's files.
+    import os
+
+    from linkgraph.plans.build import BuildInputs, GraphBuild
+
+    def stored(name, rows, schema):
+        path = os.path.join(scratch, name)
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    def clicks(count):
+        lines = [("f", 1, f"other-search\tA\texternal\t{count}")]
+        build = GraphBuild(spark, os.path.join(scratch, "graph"), BuildInputs(
+            stored("blocks", [], "dump_file string, block_no int, text string"),
+            stored("lines", lines, "source_file string, line_no long, line string"),
+            stored("lists", [], "list_file string, title string"),
+        ))
+        return [r.n for r in build.table("clicks_typed").collect()]
+
+    assert clicks(10) == [10]
+    assert clicks(20) == [20]
+
+
+def test_origin_follows_files_and_options(spark, data):
+    from linkgraph.plans.build import BuildInputs, GraphBuild
+    from linkgraph.tables import read_table
+
+    inputs = BuildInputs(*(read_table(spark, data, t) for t in ("dump_blocks", "clickstream_lines", "category_lists")))
+    one, same, other = GraphBuild(spark, "r", inputs), GraphBuild(spark, "r", inputs), GraphBuild(spark, "r", inputs, tag_position=1)
+    assert one.origin == same.origin != other.origin

@@ -198,7 +198,7 @@ def test_graph_stats(spark, data, graph):
     assert rows[("redirects", "redirects", None)] == str(sum(1 for r in v.values() if r[1] is not None))
 
 
-def _chain(v, start, max_hops=8):
+def _chain(v, start):
     seen = [start]
     cur = v[start][1]
     hops = 1
@@ -210,8 +210,6 @@ def _chain(v, start, max_hops=8):
             return cur, hops, "missing"
         if row[1] is None:
             return cur, hops, "page"
-        if hops == max_hops:
-            return cur, hops, "too_long"
         seen.append(cur)
         cur = row[1]
         hops += 1
@@ -227,7 +225,7 @@ def test_redirect_chains(spark, data, graph):
 def test_redirect_chain_cases(spark):
     # Made-up titles: a chain to a page, a self-redirect, a two-cycle, a missing target, a long chain.
     rows = [("A", "B"), ("B", "C"), ("C", None), ("D", "D"), ("E", "F"), ("F", "E"), ("G", "Nowhere")]
-    rows += [(f"L{i}", f"L{i + 1}") for i in range(10)] + [("L10", None)]
+    rows += [(f"L{i}", f"L{i + 1}") for i in range(50)] + [("L50", None)]
     v = {i: (i, r) for i, r in rows}
     from linkgraph.graph import Graph
     from linkgraph.operators.redirects import redirect_chains
@@ -236,4 +234,38 @@ def test_redirect_chain_cases(spark):
     g = Graph(vdf, spark.createDataFrame([], "src string, dst string, internal_clickstream long"))
     got = {r.id: (r.final_title, r.hops, r.status) for r in redirect_chains(spark, g).collect()}
     assert got == {i: _chain(v, i) for i, r in rows if r is not None}
-    assert got["D"] == ("D", 1, "loop") and got["A"] == ("C", 2, "page") and got["L0"][2] == "too_long"
+    assert got["D"] == ("D", 1, "loop") and got["A"] == ("C", 2, "page") and got["L0"] == ("L50", 50, "page")
+
+
+def test_topic_pagerank_sees_only_its_topic(spark):
+    # Made-up pages: two history articles that link to each other, one of them also to a page of another topic.
+    from linkgraph.graph import Graph
+    from linkgraph.operators.pagerank import pagerank
+
+    rows = [("A", None, "0", "history"), ("B", None, "0", "history"), ("C", None, "0", "nature")]
+    v = spark.createDataFrame(rows, "id string, redirect_title string, namespace string, category string")
+    e = spark.createDataFrame([("A", "B"), ("B", "A"), ("A", "C"), ("C", "A")], "src string, dst string")
+    got = {r.id: r.pagerank for r in pagerank(spark, v.filter("category = 'history'"), e).collect()}
+    assert got == {"A": pytest.approx(1.0), "B": pytest.approx(1.0)}
+
+
+def test_filter_on_unknown_element_fails(spark, graph):
+    from linkgraph.graph import Graph
+    from linkgraph.operators.patterns import Filter, two_hop_walks
+
+    v = spark.createDataFrame([("A", "x")], "id string, category string")
+    g = Graph(v, spark.createDataFrame([("A", "A", 1)], "src string, dst string, internal_clickstream long"))
+    with pytest.raises(ValueError, match="no element z"):
+        two_hop_walks(g, [Filter("z", "category", "=", "x")])
+
+
+def test_share_of_repeated_edge_rows(spark, scratch):
+    # Made-up rows: the same edge row twice counts once.
+    import os
+
+    v = spark.createDataFrame([("A", 10), ("B", 10)], "id string, clickstream long")
+    e = spark.createDataFrame([("A", "B", 30), ("A", "B", 30)], "src string, dst string, internal_clickstream long")
+    v.write.parquet(os.path.join(scratch, "graph_vertices.parquet"))
+    e.write.parquet(os.path.join(scratch, "graph_edges.parquet"))
+    got = {r.id: r.internal for r in gj.link_click_share(spark, scratch).collect()}
+    assert got == {"A": 0, "B": 30}

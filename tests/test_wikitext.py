@@ -7,9 +7,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from linkgraph.functions import wikitext
 from linkgraph.functions.entities import html_unescape
 from linkgraph.functions.wikitext import category_tags, link_targets, redirect_target
 from linkgraph.operators import extract
+from linkgraph.sources.clickstream import clickstream_rejects
 
 # Made-up page records: empty, padded, escaped, and missing or unclosed elements.
 RECORDS = [
@@ -72,3 +74,29 @@ def test_clean_category_tags(spark):
         category_tags(F.col("t")).alias("a"), category_tags(F.col("t"), clean=True).alias("b")).collect()])
     assert raw[0] == ["Paris", " Texas", "Modern_art|M", " Padded ", "|x"] and raw[1] == [""]
     assert clean[0] == ["Paris, Texas", "Modern art", "Padded"] and clean[1] == []
+
+
+def _one(spark, text, column):
+    return spark.createDataFrame([(text,)], "t string").select(column(F.col("t")).alias("x")).first().x
+
+
+def test_templates_go_at_any_depth(spark):
+    # Made-up markup: a link inside the outermost of thirty templates, and an opening marker that never closes.
+    text = "{{a [[Outer]] " * 30 + "}}" * 30 + " [[Kept]] {{ [[Open]]"
+    assert _one(spark, text, wikitext.link_targets) == ["Kept", "Open"]
+
+
+def test_references_as_browsers_decode_them(spark):
+    cases = ["&#00000039;", "&#x0000027;", "&#150;", "&amp", "&amp;lt;", "a&ltb", "&notit;", "&nosuch;", "&#0;", "&#99999999999;", "&#65 B"]
+    for case in cases:
+        assert _one(spark, case, html_unescape) == html.unescape(case), case
+
+
+def test_primary_tag_turns_every_white_space_to_underscores(spark):
+    tag = spark.sql("select array('x', 'a\u00a0b c') as t").select(wikitext.primary_tag(F.col("t")).alias("x")).first().x
+    assert tag == "a_b_c"
+
+
+def test_count_before_carriage_return_is_malformed(spark):
+    lines = spark.createDataFrame([("f", 1, "a\tb\tlink\t12\r"), ("f", 2, "a\tb\tlink\t12")], "source_file string, line_no long, line string")
+    assert [r.line_no for r in clickstream_rejects(lines).collect()] == [1]
