@@ -6,95 +6,162 @@ shorter context. Since the shorter n-grams of a known n-gram are known too, a wo
 logarithm is a sum over its known n-grams, of what each adds to the next shorter one. So
 one table holds an amount for each n-gram, and a document's score is the sum over the
 n-grams that it joins to.
+
+Documents are read in blocks of some million words. A block gives one row for each of its
+different n-grams, however many of its documents have it. The n-grams are dealt into parts
+by their hash, and the parts are counted and joined one after another, so that only one
+part's rows are on the move at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import repeat
+from array import array
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from linkgraph.llm.texts import letter_words, stored
 
-GRAM_COLUMNS = ["doc_id", "gram", "first", "last", "n"]
 BACKOFF = 0.4
 #: N-grams of several words that occur less often in the whole corpus are unknown.
 LEAST_COUNT = 2
-MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Words and documents that a block takes; a longer document is a block of its own.
+BLOCK_WORDS, BLOCK_DOCUMENTS = 2_000_000, 50_000
+ROWS_AT_ONCE = 50_000
+#: Parts of the n-grams. Each reads the texts twice; more parts need less disk and more time.
+PARTS = 3
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, found once each."""
+class WordNumbers(dict):
+    """Numbers words in the order they come in, and keeps the 64-bit hash of each."""
 
     MOST = 400_000
 
+    def __init__(self) -> None:
+        self.hashes = array("q")
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.MOST:
-            self.clear()
-        code = self[word] = xxhash.xxh64_intdigest(word)
-        return code
-
-
-def document_ngrams(text: str | None, hashes: WordHashes) -> list[np.ndarray]:
-    """The different words and word pairs of a text: hash, those of its first and last word (zero for a word), count."""
-    words = letter_words(text)
-    one = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    none = np.zeros(len(words), np.uint64)
-    pair = (one[:-1] * MIX) ^ (one[1:] + MIX)
-    grams = np.concatenate((one, pair ^ (pair >> np.uint64(29))))
-    gram, at, n = np.unique(grams, return_index=True, return_counts=True)
-    first, last = np.concatenate((none, one[:-1])), np.concatenate((none, one[1:]))
-    return [gram.view(np.int64), first[at].view(np.int64), last[at].view(np.int64), n.astype(np.int64)]
-
-
-def ngram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row ``doc_id, gram, first, last, n`` for each different n-gram of each document ``(doc_id, text)``."""
-    hashes = WordHashes()
-    for batch in batches:
-        for ids, text in zip(map(batch["doc_id"].slice, range(len(batch)), repeat(1)), batch["text"]):
-            columns = document_ngrams(text.as_py(), hashes)
-            if len(columns[0]):
-                yield pa.record_batch([ids.take(pa.array(np.zeros(len(columns[0]), np.int64))), *columns], names=GRAM_COLUMNS)
-
-
-def ngram_amounts(grams: DataFrame, least_count: int = LEAST_COUNT, backoff: float = BACKOFF) -> DataFrame:
-    """``gram, amount`` for the known n-grams among ``grams (gram, first, last, n)``."""
-    counts = stored(grams.groupBy("gram", "first", "last").agg(F.sum("n").alias("n")).filter(
-        (F.col("last") == 0) | (F.col("n") >= least_count)), "ngram-counts")
-    words = counts.filter("last = 0").select("gram", "n")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    single = words.select("gram", (F.log("n") + math.log(backoff / total)).alias("amount"))
+        self.hashes.append(xxhash.xxh64_intdigest(word) - (1 << 63))
+        number = self[word] = len(self)
+        return number
+
+
+def _distinct_ngrams(documents: list[np.ndarray], hashes: array, part: int, parts: int, apart: bool) -> tuple[np.ndarray, ...]:
+    """The words and word pairs in one part, of numbered documents: hashes of the first and last word, the document, the count.
+
+    ``last`` is zero for a single word. Without ``apart``, all documents count as the first.
+    """
+    words, width = np.concatenate(documents), len(hashes) + 1
+    owner = np.repeat(np.arange(len(documents), dtype=np.int32), [len(d) for d in documents])
+    dealt = (np.array(hashes, np.int64) % parts).astype(np.int8)[words]
+    single = np.flatnonzero(dealt == part)
+    pair = np.flatnonzero(((dealt[:-1] + dealt[1:]) % parts == part) & (owner[1:] == owner[:-1]))
+    ngrams = np.concatenate((words[single] * width + len(hashes), words[pair] * width + words[pair + 1]))
+    if apart:
+        ngrams = ngrams * len(documents) + np.concatenate((owner[single], owner[pair]))
+    ngrams, count = np.unique(ngrams, return_counts=True)
+    ngrams, document = np.divmod(ngrams, len(documents)) if apart else (ngrams, np.zeros(len(ngrams), np.int64))
+    first, last = np.divmod(ngrams, width)
+    known = np.append(np.array(hashes, np.int64), 0)
+    return known[first], known[last], document, count
+
+
+def count_rows(documents: list[np.ndarray], ids: pa.Array, hashes: array, part: int = 0, parts: int = 1) -> pa.RecordBatch:
+    """``first, last, n``: how often a block has each n-gram."""
+    first, last, _, count = _distinct_ngrams(documents, hashes, part, parts, apart=False)
+    return pa.record_batch([first, last, count], names=["first", "last", "n"])
+
+
+def posting_rows(documents: list[np.ndarray], ids: pa.Array, hashes: array, part: int = 0, parts: int = 1) -> pa.RecordBatch:
+    """``first, last, found``: which documents of a block have an n-gram, and how often."""
+    first, last, document, count = _distinct_ngrams(documents, hashes, part, parts, apart=True)
+    starts = np.flatnonzero(np.append(len(first) > 0, (first[1:] != first[:-1]) | (last[1:] != last[:-1])))
+    found = pa.StructArray.from_arrays([ids.take(pa.array(document)), pa.array(count)], ["doc_id", "n"])
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(first)), pa.int32()), found)
+    return pa.record_batch([pa.array(first[starts]), pa.array(last[starts]), lists], names=["first", "last", "found"])
+
+
+def in_blocks(rows_of: Callable[..., pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut documents ``(doc_id, text)`` into blocks and give what ``rows_of`` makes of each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, documents, ids, size = WordNumbers(), [], [], 0
+
+        def block() -> Iterator[pa.RecordBatch]:
+            if documents:
+                rows = rows_of(documents, pa.concat_arrays(ids), numbers.hashes)
+                yield from (rows.slice(at, ROWS_AT_ONCE) for at in range(0, len(rows), ROWS_AT_ONCE))
+
+        for batch in batches:
+            for at, text in enumerate(batch["text"]):
+                words = letter_words(text.as_py())
+                if not words:
+                    continue
+                if size + len(words) > BLOCK_WORDS or len(documents) == BLOCK_DOCUMENTS:
+                    yield from block()
+                    documents, ids, size = [], [], 0
+                    if len(numbers) > numbers.MOST:
+                        numbers = WordNumbers()
+                documents.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+                ids.append(batch["doc_id"].slice(at, 1))
+                size += len(words)
+        yield from block()
+
+    return run
+
+
+def ngram_amounts(counts: DataFrame, words: DataFrame, total: int, backoff: float = BACKOFF) -> DataFrame:
+    """``first, last, amount`` for the known n-grams ``counts (first, last, n)``; ``words (first, n)`` counts all words."""
+    single = counts.filter("last = 0").select("first", "last", (F.log("n") + math.log(backoff / total)).alias("amount"))
     pairs = (
         counts.filter("last != 0")
-        .join(words.select(F.col("gram").alias("first"), F.col("n").alias("n_first")), "first")
-        .join(words.select(F.col("gram").alias("last"), F.col("n").alias("n_last")), "last")
-        .select("gram", (F.log("n") - F.log("n_first") - F.log("n_last") - math.log(backoff / total)).alias("amount"))
+        .join(words.select("first", F.col("n").alias("n_first")), "first")
+        .join(words.select(F.col("first").alias("last"), F.col("n").alias("n_last")), "last")
+        .select("first", "last", (F.log("n") - F.log("n_first") - F.log("n_last") - math.log(backoff / total)).alias("amount"))
     )
     return single.unionByName(pairs)
 
 
-def ngram_scores(docs: DataFrame, least_count: int = LEAST_COUNT, backoff: float = BACKOFF) -> DataFrame:
+def ngram_scores(docs: DataFrame, least_count: int = LEAST_COUNT, backoff: float = BACKOFF, parts: int = PARTS) -> DataFrame:
     """``doc_id, n_words, log_score`` of every document with an id, the corpus itself being the language model's text.
 
     ``log_score`` is the mean natural logarithm over the words; null for a document without
     words. Rows with the same id are scored together as one document.
     """
-    schema = StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in GRAM_COLUMNS[1:])])
-    grams = docs.select("doc_id", "text").mapInArrow(ngram_rows, schema)
-    amounts = stored(ngram_amounts(grams, least_count, backoff), "ngram-amounts")
-    n_words = F.sum(F.when(F.col("last") == 0, F.col("n")).otherwise(0))
-    sums = (
-        grams.join(amounts, "gram").groupBy("doc_id")
-        .agg(n_words.alias("n_words"), F.sum(F.col("n") * F.col("amount")).alias("total"))
-    )
-    ids = docs.select("doc_id").distinct()
+    texts, id_type = docs.select("doc_id", "text"), docs.schema["doc_id"].dataType.simpleString()
+    known = (F.col("last") == 0) | (F.col("n") >= least_count)
+
+    def counted(part: int) -> DataFrame:
+        rows = texts.mapInArrow(in_blocks(partial(count_rows, part=part, parts=parts)), "first long, last long, n long")
+        return stored(rows.groupBy("first", "last").agg(F.sum("n").alias("n")).filter(known), "ngram-counts", free=True)
+
+    counts = [counted(part) for part in range(parts)]
+    words = reduce(DataFrame.unionByName, counts).filter("last = 0").select("first", "n")
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    ngram = F.xxhash64("first", "last").alias("ngram")
+
+    def summed(part: int) -> DataFrame:
+        amounts = ngram_amounts(counts[part], words, total, backoff).select(ngram, (F.col("last") == 0).cast("int").alias("word"), "amount")
+        found = texts.dropna(subset="doc_id").mapInArrow(
+            in_blocks(partial(posting_rows, part=part, parts=parts)),
+            f"first long, last long, found array<struct<doc_id:{id_type},n:long>>",
+        )
+        sums = (
+            found.select(ngram, "found").join(amounts, "ngram").select("word", "amount", F.inline("found"))
+            .groupBy("doc_id")
+            .agg(F.sum(F.col("n") * F.col("word")).alias("n_words"), F.sum(F.col("n") * F.col("amount")).alias("total"))
+        )
+        return stored(sums, "ngram-sums", free=True)
+
+    sums = reduce(DataFrame.unionByName, [summed(part) for part in range(parts)])
+    sums = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+    ids = docs.select("doc_id").dropna().distinct()
     return ids.join(sums, "doc_id", "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("n_words")).alias("log_score")
     )

@@ -39,10 +39,22 @@ def letter_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode(errors="replace").translate(LETTERS).split()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back, so later steps and lost tasks start there."""
-    path = fresh_folder(df.sparkSession, f"{name}-{uuid.uuid4().hex[:4]}")
-    df.write.parquet(path)
+#: Whether Spark deletes a query's shuffle files as soon as the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, free: bool = False) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back, so later steps and lost tasks start there.
+
+    With ``free``, the shuffle files that writing it took are deleted right afterwards.
+    """
+    conf, path = df.sparkSession.conf, fresh_folder(df.sparkSession, f"{name}-{uuid.uuid4().hex[:4]}")
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, str(free or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
