@@ -14,6 +14,7 @@ from linkgraph.graph import Graph
 from linkgraph.jobs.context import built_components, built_pagerank, graph_build
 from linkgraph.operators import enrich, extract
 from linkgraph.operators.stats import numbered
+from linkgraph.plans.build import important_links, open_built_graph
 from linkgraph.plans.report import graph_report
 from linkgraph.sources import categories as cats
 from linkgraph.sources import clickstream as cs
@@ -72,6 +73,13 @@ def top_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("rank").cast("int"), "dst", "in_degree")
 
 
+def search_built_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between pages of more than mean PageRank, in the graph that was built and is opened by its name."""
+    build = graph_build(spark, tables_dir)
+    build.run()
+    return important_links(open_built_graph(spark, build.root))
+
+
 def ingest_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw vertex table ``id, redirect_title, namespace, tags`` (links and rejects written alongside)."""
     build = graph_build(spark, tables_dir)

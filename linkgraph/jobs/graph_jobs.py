@@ -8,6 +8,7 @@ components and PageRank are computed once per input and shared.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ from linkgraph.tables import GRAPH_EDGES, GRAPH_VERTICES, read_table
 # Parameters of the sample searches.
 PATTERN_START = "Lyfa Kygachéba"
 BACKLINK_TITLE = "Lyfa Kygachéba"
+#: Named elements and filters of each two-step search.
+PATTERN_SEARCHES = (
+    (("a", "e1", "b"), (patterns.Filter("e1", "internal_clickstream", ">", 500),)),
+    (("b", "c"), (patterns.Filter("b", "category", "=", "history"), patterns.Filter("c", "category", "!=", "history"))),
+    (("e2", "c"), (patterns.Filter("c", "clickstream", "<", 100),)),
+)
 PATH_START = "Munö Maku Shuby"
 PATH_END = "St. Becheru Beségy"
 PATH_LIMIT = 4
@@ -276,14 +283,28 @@ def anonymous_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.anonymous_next(_g(spark, tables_dir), PATTERN_START)
 
 
+def pattern_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three two-step searches: well-used links that lead on, ways out of history, links to little-read pages."""
+    g = _g(spark, tables_dir)
+    found = [
+        patterns.two_step_search(g, named, filters).select(F.lit(number).alias("search"), "*")
+        for number, (named, filters) in enumerate(PATTERN_SEARCHES, 1)
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def suggest_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.suggest_topics(_g(spark, tables_dir))
+
+
 def match_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _g(spark, tables_dir)
-    return reshape.match_vertices(patterns.walks_as_matches(patterns.two_hop_walks(g), g), g.vertices)
+    ends = patterns.edge_ends(patterns.walk_edges(g))
+    return g.vertices.join(ends, "id", "left_semi").select("id", "redirect_title", "category")
 
 
 def match_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = _g(spark, tables_dir)
-    return reshape.match_edges(patterns.walks_as_matches(patterns.two_hop_walks(g), g))
+    return patterns.walk_edges(_g(spark, tables_dir))
 
 
 def shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,9 +322,10 @@ def _export_subgraph(spark: SparkSession, g: Graph, result: DataFrame, folder: s
 def pattern_search_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-hop walks with the default filters; their subgraph is written as GEXF."""
     g = _g(spark, tables_dir)
-    walks = patterns.two_hop_walks(g).distinct()
-    _export_subgraph(spark, g, patterns.walks_as_matches(walks, g), fresh_folder(spark, "pattern-gexf"))
-    return walks
+    edges = patterns.walk_edges(g)
+    vertices = g.vertices.join(patterns.edge_ends(edges), "id", "left_semi")
+    write_gexf(spark, vertices, g.edges.join(edges, ["src", "dst"], "left_semi"), fresh_folder(spark, "pattern-gexf"))
+    return patterns.two_hop_walks(g)
 
 
 def shortest_path_export(spark: SparkSession, tables_dir: str) -> DataFrame:

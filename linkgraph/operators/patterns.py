@@ -94,6 +94,61 @@ def two_hop_walks(g: Graph, filters=DEFAULT_TWO_HOP_FILTERS) -> DataFrame:
     return first.join(second, "b_id").select("a_id", "b_id", "c_id")
 
 
+def _step(g: Graph, filters, named, start: str, edge: str, end: str) -> DataFrame:
+    """``src, dst`` of the edges that can be one step of a pattern; only named ends have to be vertices."""
+    e = _where(g.edges, filters, edge).select("src", "dst")
+    for side, name in (("src", start), ("dst", end)):
+        if name in named:
+            e = e.join(_where(g.vertices, filters, name).select(F.col("id").alias(side)), side, "left_semi")
+    return e.select("src", "dst")
+
+
+def two_step_search(g: Graph, named: tuple[str, ...], filters: tuple[Filter, ...] = ()) -> DataFrame:
+    """Search (a)-[e1]->(b), (b)-[e2]->(c) for the distinct combinations of its ``named`` elements.
+
+    Returns ``a_id, e1_src, e1_dst, b_id, e2_src, e2_dst, c_id``, null for anonymous elements.
+    Named vertices are vertices of the graph, anonymous ones any title. An anonymous ``b``
+    leaves the two steps unconnected, so that every first step goes with every second one.
+    Raises for a filter on an anonymous element or an unknown property. Each step is
+    reduced to what the result shows before the two are joined.
+    """
+    _check_elements(filters, named)
+    for f in filters:
+        table = g.edges if f.element in ("e1", "e2") else g.vertices
+        if f.prop not in table.columns:
+            raise ValueError(f"{f.element} has no property {f.prop}")
+
+    def shown(step: DataFrame, number: int, start: str, edge: str, end: str) -> DataFrame:
+        sides = [s for s, name in (("src", start), ("dst", end)) if {name, edge} & set(named)]
+        if not sides:
+            return step.limit(1).select(F.lit(True).alias(f"any{number}"))
+        return step.select(*(F.col(s).alias(f"{s}{number}") for s in sides)).distinct()
+
+    first = shown(_step(g, filters, named, "a", "e1", "b"), 1, "a", "e1", "b")
+    second = shown(_step(g, filters, named, "b", "e2", "c"), 2, "b", "e2", "c")
+    both = first.join(second, F.col("dst1") == F.col("src2")) if "b" in named else first.crossJoin(second)
+    columns = [("a", "id", "src1"), ("e1", "src", "src1"), ("e1", "dst", "dst1"), ("b", "id", "dst1"),
+               ("e2", "src", "src2"), ("e2", "dst", "dst2"), ("c", "id", "dst2")]
+    return both.select(
+        *((F.col(c) if e in named else F.lit(None).cast("string")).alias(f"{e}_{p}") for e, p, c in columns)
+    )
+
+
+def walk_edges(g: Graph, filters=DEFAULT_TWO_HOP_FILTERS) -> DataFrame:
+    """Distinct ``src, dst`` of all edges on the walks of :func:`two_hop_walks`, without listing the walks."""
+    every = ("a", "b", "c", "e1", "e2")
+    _check_elements(filters, every)
+    first, second = _step(g, filters, every, "a", "e1", "b"), _step(g, filters, every, "b", "e2", "c")
+    into = first.join(second.select(F.col("src").alias("dst")), "dst", "left_semi").select("src", "dst")
+    onward = second.join(first.select(F.col("dst").alias("src")), "src", "left_semi").select("src", "dst")
+    return into.unionByName(onward).distinct()
+
+
+def edge_ends(edges: DataFrame) -> DataFrame:
+    """``id``: every title at an end of ``edges``, once."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+
+
 def walks_as_matches(walks: DataFrame, g: Graph) -> DataFrame:
     """Two-hop walks as nested records ``a, e1, b, e2, c`` (vertex structs hold ``id``)."""
     return walks.select(
@@ -137,6 +192,15 @@ MATCH_EDGES_SQL = TWO_HOP_WALKS + "\nSELECT a_id AS src, b_id AS dst FROM T UNIO
 ANONYMOUS_SQL = _VE + """
 SELECT src AS a_id, dst AS b_id FROM E
 WHERE src = 'Lyfa Kygachéba' AND src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V) AND dst IN (SELECT src FROM E)"""
+PATTERN_SEARCH_SQL = _VE + """
+SELECT 1 AS search, src AS a_id, src AS e1_src, dst AS e1_dst, dst AS b_id,
+  NULL AS e2_src, NULL AS e2_dst, NULL AS c_id FROM E
+WHERE internal_clickstream > 500 AND src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V) AND dst IN (SELECT src FROM E)
+UNION ALL
+SELECT 2, NULL, NULL, NULL, b.id, NULL, NULL, c.id FROM E JOIN V b ON E.src = b.id JOIN V c ON E.dst = c.id
+WHERE b.category = 'history' AND c.category <> 'history' AND b.id IN (SELECT dst FROM E)
+UNION ALL
+SELECT 3, NULL, NULL, NULL, NULL, E.src, E.dst, c.id FROM E JOIN V c ON E.dst = c.id WHERE c.clickstream < 100"""
 FLATTEN_MATCHES_SQL = _VE + """
 SELECT a.id AS n1_id, a.redirect_title AS n1_redirect_title, a.namespace AS n1_namespace, a.tags AS n1_tags,
   a.tag AS n1_tag, a.category AS n1_category, a.clickstream AS n1_clickstream,

@@ -146,6 +146,30 @@ SELECT id, CAST(COALESCE(i, 0) AS BIGINT) AS internal, CAST(COALESCE(x, 0) AS BI
        THEN COALESCE(i, 0) / (COALESCE(i, 0) + COALESCE(x, 0)) END AS share FROM J"""
 
 
+def suggest_topics(g: Graph) -> DataFrame:
+    """``id, category, links, categorised_links`` for articles without a topic: the one that most pages they link to have.
+
+    Ties go to the first topic in code-point order. Articles that link to no page with a topic are left out.
+    """
+    v = g.vertices
+    open_articles = v.filter("namespace = '0' and redirect_title is null and category is null").select(F.col("id").alias("src"))
+    topics = v.filter(F.col("category").isNotNull()).select(F.col("id").alias("dst"), "category")
+    linked = g.edges.select("src", "dst").join(open_articles, "src", "left_semi").join(topics, "dst")
+    counts = linked.groupBy(F.col("src").alias("id"), "category").agg(F.count("*").alias("links"))
+    best = F.min(F.struct((-F.col("links")).alias("less"), "category")).alias("best")
+    return counts.groupBy("id").agg(best, F.sum("links").alias("categorised_links")).select(
+        "id", "best.category", (-F.col("best.less")).alias("links"), "categorised_links"
+    )
+
+
+SUGGEST_TOPICS_SQL = f"""WITH {V_SQL}, {E_SQL},
+C AS (SELECT a.id, t.category, COUNT(*) AS links FROM V a JOIN E ON E.src = a.id JOIN V t ON t.id = E.dst
+      WHERE a.namespace = '0' AND a.redirect_title IS NULL AND a.category IS NULL AND t.category IS NOT NULL GROUP BY 1, 2)
+SELECT id, category, links, CAST(total AS BIGINT) AS categorised_links
+FROM (SELECT *, SUM(links) OVER (PARTITION BY id) AS total,
+             ROW_NUMBER() OVER (PARTITION BY id ORDER BY links DESC, category) AS place FROM C) WHERE place = 1"""
+
+
 def link_click_ratio(g: Graph) -> DataFrame:
     """Per link with click data: its clicks, the source page's external visits, and clicks per visit.
 

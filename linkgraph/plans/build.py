@@ -47,13 +47,15 @@ from linkgraph.operators import extract
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.enrich import broadcast_if_small, edge_clicks, vertex_categories, vertex_clicks
 from linkgraph.operators.pagerank import DEFAULT_ITERATIONS, DEFAULT_RESET, pagerank, transition_weights
-from linkgraph.session import file_states, mark, path_exists
+from linkgraph.session import file_states, mark, marks, path_exists
 from linkgraph.sources import categories as cats
 from linkgraph.sources import clickstream as cs
 from linkgraph.sources import dump
 
 log = logging.getLogger(__name__)
 
+ORIGIN_MARK = "_built_from_"
+
 STAGES = (
     "categories",
     "block_edges",
@@ -115,7 +117,7 @@ class GraphBuild:
         files = [file_states(self.spark, df) or uuid.uuid4().hex for df in frames]
         options = [self.tag_position, self.clean_tags, self.iterations, self.reset]
         plans = [df.schema.json() for df in frames]
-        return "_built_from_" + hashlib.sha256(json.dumps([files, options, plans]).encode()).hexdigest()[:32]
+        return ORIGIN_MARK + hashlib.sha256(json.dumps([files, options, plans]).encode()).hexdigest()[:32]
 
     def path(self, stage: str) -> str:
         return posixpath.join(self.root, stage)
@@ -239,6 +241,22 @@ class GraphBuild:
         return e.join(w, ["src", "dst"], "left")
 
 
+def open_built_graph(spark: SparkSession, root: str) -> Graph:
+    """The final tables of the graph built under ``root``; raises unless a build there was finished."""
+    sides = [posixpath.join(root, stage) for stage in ("vertices_final", "edges_final")]
+    if not marks(spark, sides[0], ORIGIN_MARK) & marks(spark, sides[1], ORIGIN_MARK):
+        raise FileNotFoundError(f"{root} has no finished graph")
+    return Graph(*(spark.read.parquet(side) for side in sides))
+
+
+def important_links(g: Graph, minimum: float = 1.0) -> DataFrame:
+    """The edges of a built graph between pages whose PageRank, rounded to six decimals, exceeds ``minimum``; 1 is the mean."""
+    ranked = g.vertices.filter(F.round("pagerank", 6) > minimum)
+    ends = [ranked.select(F.col("id").alias(e), F.col("pagerank").alias(f"{e}_pagerank")) for e in ("src", "dst")]
+    found = g.edges.join(ends[0], "src").join(ends[1], "dst")
+    return found.select("src", "dst", "internal_clickstream", "weight", "src_pagerank", "dst_pagerank")
+
+
 def build_graph(
     spark: SparkSession,
     inputs: BuildInputs,

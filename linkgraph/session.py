@@ -80,6 +80,12 @@ def mark(spark: SparkSession, path: str, name: str) -> None:
     fs.create(p, True).close()
 
 
+def marks(spark: SparkSession, path: str, prefix: str) -> set[str]:
+    """The names with ``prefix`` in a table's folder; none if there is no such folder."""
+    fs, p = _fs_path(spark, path)
+    return {f.getPath().getName() for f in fs.listStatus(p) if f.getPath().getName().startswith(prefix)} if fs.exists(p) else set()
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan gives fewer partitions than cores.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.graph import existing_edges
 from linkgraph.operators.quality import rewrite_quotes, rewrite_title, sanitize_edge_labels
 
 NODE_ATTRIBUTES = (("0", "redirect", "redirect_title"), ("1", "namespace", "namespace"), ("2", "category", "category"))
@@ -98,17 +99,21 @@ def write_gexf(
 ) -> str:
     """Write the graph as a GEXF document under folder ``path``; returns ``path``.
 
-    Node ids are titles (escaped); every edge gets an id; null attributes are omitted.
+    Edges to titles that are no vertex are left out, as the format requires a node at each
+    end. Node ids are titles (escaped); every edge gets an id; null attributes are omitted.
     ``sanitize`` rewrites titles for viewers that cannot read escapes (``&`` → ``and``,
     ``"`` → ``'``); it can merge two titles into one node id, so it is off by default.
     """
+    edges = existing_edges(vertices, edges)
     if sanitize:
         vertices = vertices.withColumn("id", rewrite_title(F.col("id")))
         if "redirect_title" in vertices.columns:
             vertices = vertices.withColumn("redirect_title", rewrite_quotes(F.col("redirect_title")))
         edges = sanitize_edge_labels(edges)
-    lines = gexf_lines(spark, vertices, edges).orderBy("section", "key")
+    lines = gexf_lines(spark, vertices, edges)
     if single_file:
-        lines = lines.coalesce(1)
+        lines = lines.repartition(1).sortWithinPartitions("section", "key")
+    else:
+        lines = lines.orderBy("section", "key")
     lines.select("line").write.mode("errorifexists").text(path)
     return path

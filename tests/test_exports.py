@@ -1,6 +1,7 @@
 """Sinks: ranked exports, saved reports and graph save/load round trips."""
 
 import os
+import xml.etree.ElementTree as ET
 
 import pytest
 from linkgraph_testdata import tables
@@ -49,6 +50,14 @@ def test_stats_export_files(spark, scratch):
     assert any(r.value.startswith("size.vertices = ") for r in text)
 
 
+@pytest.mark.parametrize("job", [gj.gexf_export, gj.subgraph_export])
+def test_gexf_documents_have_a_node_at_each_end(spark, job):
+    root = ET.fromstring("\n".join(r.value for r in job(spark, tables("sf0.001")).collect()))
+    nodes = {n.get("id") for n in root.iter("{http://gexf.net/1.2}node")}
+    ends = [e.get(end) for e in root.iter("{http://gexf.net/1.2}edge") for end in ("source", "target")]
+    assert ends and set(ends) <= nodes
+
+
 def test_graph_save_replaces_and_reloads(spark, scratch):
     g = load_graph(spark, tables("sf0.001"))
     save_graph(g, scratch, "g")

@@ -13,7 +13,7 @@ import pytest
 
 from linkgraph.operators.paths import shortest_paths
 from linkgraph.operators.patterns import two_hop_walks
-from linkgraph.plans.build import BuildInputs, GraphBuild
+from linkgraph.plans.build import BuildInputs, GraphBuild, important_links, open_built_graph
 from linkgraph.sinks.gexf import write_gexf
 from linkgraph.sources import dump
 
@@ -179,7 +179,9 @@ def test_golden_gexf(spark, built, scratch):
     nodes = root.findall(".//g:node", ns)
     edges = root.findall(".//g:edge", ns)
     assert {n.get("id") for n in nodes} == set(EXPECTED_VERTICES)
-    assert len(edges) == len(EXPECTED_EDGES) and len({e.get("id") for e in edges}) == len(edges)
+    inside = [e for e in EXPECTED_EDGES if set(e[:2]) <= set(EXPECTED_VERTICES)]
+    assert {(e.get("source"), e.get("target")) for e in edges} == {tuple(e[:2]) for e in inside}
+    assert len(edges) == len(inside) < len(EXPECTED_EDGES) and len({e.get("id") for e in edges}) == len(edges)
     rd = next(n for n in nodes if n.get("id") == "R&D")
     assert rd.get("label") == "R&D"
 
@@ -195,6 +197,17 @@ def test_golden_ranked_only(spark, built):
     assert paths == [["Alpha", "Beta", "Delta"]]
 
 
+def test_golden_search_by_rank(spark, built, scratch):
+    build, _ = built
+    found = important_links(open_built_graph(spark, build.root)).collect()
+    ranks = {r.id: r.pagerank for r in build.table("vertices_final").collect()}
+    high = {i for i, r in ranks.items() if r is not None and round(r, 6) > 1}
+    assert {(r.src, r.dst) for r in found} == {e[:2] for e in map(tuple, EXPECTED_EDGES) if set(e[:2]) <= high}
+    assert found and all(r.weight is not None and r.src_pagerank == ranks[r.src] for r in found)
+    with pytest.raises(FileNotFoundError):
+        open_built_graph(spark, scratch)
+
+
 def test_golden_gexf_sanitized(spark, built, scratch):
     _, g = built
     out = os.path.join(scratch, "sanitized.gexf")

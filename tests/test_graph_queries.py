@@ -259,6 +259,22 @@ def test_filter_on_unknown_element_fails(spark, graph):
         two_hop_walks(g, [Filter("z", "category", "=", "x")])
 
 
+def test_two_step_search_with_anonymous_middle(spark):
+    # Made-up titles: X is no vertex.
+    from linkgraph.graph import Graph
+    from linkgraph.operators.patterns import Filter, two_step_search
+
+    v = spark.createDataFrame([("A", 1), ("B", 2)], "id string, clickstream long")
+    e = spark.createDataFrame([("A", "B", 5), ("B", "X", None), ("X", "A", 7)], "src string, dst string, internal_clickstream long")
+    g = Graph(v, e)
+    got = {(r.a_id, r.c_id) for r in two_step_search(g, ("a", "c")).collect()}
+    assert got == {("A", "A"), ("A", "B"), ("B", "A"), ("B", "B")}
+    assert [tuple(r) for r in two_step_search(g, ("b",), (Filter("b", "clickstream", ">", 1),)).collect()] == [(None,) * 3 + ("B",) + (None,) * 3]
+    for wrong in (Filter("c", "clickstream", ">", 1), Filter("b", "size", ">", 1)):
+        with pytest.raises(ValueError):
+            two_step_search(g, ("b",), (wrong,))
+
+
 def test_share_of_repeated_edge_rows(spark, scratch):
     # Made-up rows: the same edge row twice counts once.
     import os

@@ -27,6 +27,8 @@ CASES = {
     "namespace_counts": (gj.namespace_counts, st.NAMESPACE_COUNTS_SQL),
     "category_counts": (gj.category_counts, st.CATEGORY_COUNTS_SQL),
     "click_coverage": (gj.click_coverage, st.CLICK_COVERAGE_SQL),
+    "suggest_topics": (gj.suggest_topics, q.SUGGEST_TOPICS_SQL),
+    "pattern_search": (gj.pattern_search, pt.PATTERN_SEARCH_SQL),
     "link_click_ratio": (gj.link_click_ratio, q.LINK_CLICK_RATIO_SQL),
     "top_clicked": (gj.top_clicked, st.TOP_CLICKED_SQL),
     "top_clicked_links": (gj.top_clicked_links, st.TOP_CLICKED_LINKS_SQL),
