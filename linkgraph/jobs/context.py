@@ -18,7 +18,7 @@ from linkgraph.graph import Graph, load_graph
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.pagerank import pagerank
 from linkgraph.plans.build import BuildInputs, GraphBuild
-from linkgraph.session import table_complete, work_root
+from linkgraph.session import fresh_folder, table_complete, work_root
 from linkgraph.tables import (
     CATEGORY_LISTS,
     CLICKSTREAM_LINES,
@@ -82,6 +82,13 @@ def _saved_result(spark: SparkSession, tables_dir: str, name: str, compute) -> D
     return spark.read.parquet(path)
 
 
+def kept(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for results that one job reads several times."""
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def saved_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, component`` of the saved graph, computed once per input."""
     g = saved_graph(spark, tables_dir)

@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkgraph.graph import Graph, clean_edges, valid_graph
-from linkgraph.jobs.context import saved_components, saved_graph, saved_pagerank
+from linkgraph.graph import Graph, clean_edges, load_graph, valid_graph
+from linkgraph.jobs.context import kept, saved_components, saved_graph, saved_pagerank
 from linkgraph.operators import patterns, quality, ranking, reshape, stats
+from linkgraph.operators.components import connected_components as components_of
 from linkgraph.operators.pagerank import pagerank as pagerank_of
 from linkgraph.operators.pagerank import transition_weights as weights_of
 from linkgraph.operators.paths import shortest_paths as all_shortest_paths
@@ -168,7 +169,10 @@ def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole statistics report of the saved graph, recomputed on every run."""
-    return graph_report(_g(spark, tables_dir), saved_components(spark, tables_dir), saved_pagerank(spark, tables_dir))
+    raw = load_graph(spark, tables_dir)
+    g = Graph(kept(spark, raw.vertices, "vertices"), kept(spark, raw.edges, "edges"))
+    components = kept(spark, components_of(spark, g.vertices, g.edges), "components")
+    return graph_report(g, components, kept(spark, pagerank_of(spark, g.vertices, g.edges), "pagerank"))
 
 
 def stats_export(spark: SparkSession, tables_dir: str) -> DataFrame:

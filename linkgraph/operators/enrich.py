@@ -8,21 +8,11 @@ from pyspark.sql import functions as F
 from linkgraph.functions.wikitext import primary_tag
 from linkgraph.graph import CLICKS
 
-# A lookup table with at most this many rows (tens of MB) is broadcast to the join; larger ones shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` when its row count (given, or counted once here) is at most ``max_rows``."""
-    n = df.count() if known_rows is None else known_rows
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def vertex_categories(vertices: DataFrame, category_map: DataFrame, position: int = 2) -> DataFrame:
     """Add ``tag`` (the tag at ``position``, white space as ``_``) and its topic ``category``.
 
-    ``category_map`` holds one row per subcategory; pass it through
-    :func:`broadcast_if_small` when its size is known to be bounded.
+    ``category_map`` holds one row per subcategory.
     """
     tagged = vertices.withColumn("tag", primary_tag(F.col("tags"), position))
     cmap = category_map.select(F.col("sub_category").alias("tag"), "category")

@@ -40,8 +40,6 @@ def transition_weights(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 # Iterations between reliable checkpoints of the rank table.
 CHECKPOINT_EVERY = 3
-# Rank tables up to this many rows (about 25 MB) are broadcast to the edge join; larger ones shuffle.
-MAX_BROADCAST_RANKS = 500_000
 
 
 def pagerank(
@@ -50,7 +48,6 @@ def pagerank(
     edges: DataFrame,
     iterations: int = DEFAULT_ITERATIONS,
     reset: float = DEFAULT_RESET,
-    max_broadcast_ranks: int = MAX_BROADCAST_RANKS,
 ) -> DataFrame:
     """``id, pagerank`` of every ranked vertex.
 
@@ -60,21 +57,18 @@ def pagerank(
 
     Each iteration is one join and one aggregation: contributions are stacked with a
     zero row per ranked vertex and summed per id (partial aggregation first, so a hub
-    never gathers its in-links unreduced). The rank table is broadcast to the join
-    when its row count is at most ``max_broadcast_ranks``.
+    never gathers its in-links unreduced). Spark chooses the join by the rank table's size.
     """
     checkpoint_dir(spark)
-    parts = spark.sparkContext.defaultParallelism
     ranked = checkpoint(ranked_vertices(vertices))
     n = ranked.count()
     if n == 0:
         return ranked.select("id", F.lit(None).cast("double").alias("pagerank"))
-    weights = checkpoint(transition_weights(vertices, edges).select("src", "dst", "weight").repartition(parts, "src"))
+    weights = checkpoint(transition_weights(vertices, edges).select("src", "dst", "weight").repartition("src"))
     zeros = ranked.select("id", F.lit(0.0).alias("c"))
     ranks = ranked.select("id", F.lit(1.0).alias("pagerank"))
     for i in range(1, iterations + 1):
         r = ranks.withColumnRenamed("id", "src")
-        r = F.broadcast(r) if n <= max_broadcast_ranks else r
         contrib = weights.join(r, "src").select(F.col("dst").alias("id"), (F.col("weight") * F.col("pagerank")).alias("c"))
         summed = contrib.unionByName(zeros).groupBy("id").agg(F.sum("c").alias("s"))
         ranks = summed.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("pagerank"))

@@ -19,8 +19,6 @@ DEFAULT_LIMIT = 4
 
 
 CHECKPOINT_EVERY = 4
-# Frontiers up to this many vertices (counted at the previous level) are broadcast to the edge scan.
-MAX_BROADCAST_FRONTIER = 1_000_000
 
 
 def _keep(df: DataFrame, level: int, cached: list) -> DataFrame:
@@ -44,13 +42,11 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: str, target: str,
     level both materialises the frontier and tells whether to go on.
     """
     frontier = spark.createDataFrame([(source,)], "id string")
-    size = 1
     visited = frontier
     levels = [frontier]
     found = None
     for d in range(1, limit + 1):
         f = frontier.withColumnRenamed("id", "src")
-        f = F.broadcast(f) if size <= MAX_BROADCAST_FRONTIER else f
         nxt = _keep(
             edges.join(f, "src").select(F.col("dst").alias("id")).distinct().join(visited, "id", "left_anti"),
             d,
@@ -64,7 +60,7 @@ def _bfs_levels(spark: SparkSession, edges: DataFrame, source: str, target: str,
         if seen["n"] == 0:
             break
         visited = _keep(visited.unionByName(nxt), d, cached)
-        frontier, size = nxt, seen["n"]
+        frontier = nxt
     return levels, found
 
 

@@ -45,7 +45,7 @@ from linkgraph.functions import wikitext
 from linkgraph.graph import Graph
 from linkgraph.operators import extract
 from linkgraph.operators.components import connected_components
-from linkgraph.operators.enrich import broadcast_if_small, edge_clicks, vertex_categories, vertex_clicks
+from linkgraph.operators.enrich import edge_clicks, vertex_categories, vertex_clicks
 from linkgraph.operators.pagerank import DEFAULT_ITERATIONS, DEFAULT_RESET, pagerank, transition_weights
 from linkgraph.session import file_states, mark, marks, path_exists
 from linkgraph.sources import categories as cats
@@ -214,9 +214,7 @@ class GraphBuild:
         return cs.clickstream_rejects(self.inputs.clickstream_lines)
 
     def _stage_vertices_categorised(self) -> DataFrame:
-        cmap = self.table("categories")
-        cmap = broadcast_if_small(cmap, known_rows=cmap.count())
-        return vertex_categories(self.table("vertices_raw"), cmap, self.tag_position)
+        return vertex_categories(self.table("vertices_raw"), self.table("categories"), self.tag_position)
 
     def _stage_vertices(self) -> DataFrame:
         totals = cs.click_totals(self.table("clicks_external"))
