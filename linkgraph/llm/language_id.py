@@ -10,11 +10,12 @@ documents.
 from __future__ import annotations
 
 import hashlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -40,6 +41,15 @@ def vocabulary(model: bytes) -> dict[str, int]:
     return {p: i for i, p in enumerate(sorted({p for p in pieces if p == p.lower()}))}
 
 
+def piece_finder(pieces: dict[str, int]) -> ahocorasick.Automaton:
+    """Finds all pieces in a text at once; each gives its length times the number of pieces, plus its own number."""
+    finder = ahocorasick.Automaton()
+    for piece, number in pieces.items():
+        finder.add_word(piece, len(piece) * len(pieces) + number)
+    finder.make_automaton()
+    return finder
+
+
 @dataclass
 class Cuts:
     """Every place in some words where a piece fits; single characters outside the vocabulary count as one extra piece."""
@@ -51,16 +61,21 @@ class Cuts:
     lengths: np.ndarray
 
     @staticmethod
-    def of(words: list[str], pieces: dict[str, int]) -> Cuts:
-        longest, found = max(map(len, pieces), default=1), array("i")
-        for w, word in enumerate(words):
-            for i in range(len(word)):
-                for j in range(i + 1, min(len(word), i + longest) + 1):
-                    piece = pieces.get(word[i:j], len(pieces) if j == i + 1 else None)
-                    if piece is not None:
-                        found.extend((w, i, j, piece))
-        columns = np.array(found, np.int32).reshape(-1, 4).T
-        return Cuts(*columns, np.array([len(w) for w in words], np.int64))
+    def of(words: list[str], finder: ahocorasick.Automaton, unknown: int) -> Cuts:
+        """``finder`` comes from :func:`piece_finder`; ``unknown`` is the number of the extra piece."""
+        text, lengths = "".join(f"{w}\n" for w in words), np.array([len(w) for w in words], np.int64)
+        starts = np.cumsum(lengths + 1) - lengths - 1
+        last, found = np.fromiter(chain.from_iterable(finder.iter(text)), np.int64).reshape(-1, 2).T
+        length, piece = np.divmod(found, unknown)
+        alone = np.ones(len(text), bool)  # characters that aren't pieces by themselves
+        alone[last[length == 1]] = alone[starts + lengths] = False
+        extra = np.flatnonzero(alone)
+        last = np.concatenate((last, extra))
+        word = np.searchsorted(starts, last, side="right") - 1
+        end = last + 1 - starts[word]
+        start = end - np.concatenate((length, np.ones_like(extra)))
+        piece = np.concatenate((piece, np.full_like(extra, unknown)))
+        return Cuts(*(c.astype(np.int32) for c in (word, start, end, piece)), lengths)
 
     def forward(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
         """For each word and position, the summed probability of all ways to reach it from the start, or else from the end."""
@@ -88,7 +103,7 @@ def parts(word: bytes) -> list[str]:
 
 def piece_probabilities(counts: dict[str, int], pieces: dict[str, int], rounds: int = ROUNDS) -> np.ndarray:
     """Expectation-maximisation over the segmentations of counted word parts; every piece keeps a small share."""
-    cuts, repeats = Cuts.of(list(counts), pieces), np.array(list(counts.values()), float)
+    cuts, repeats = Cuts.of(list(counts), piece_finder(pieces), len(pieces)), np.array(list(counts.values()), float)
     share = np.full(len(pieces) + 1, 1 / (len(pieces) + 1))
     for _ in range(rounds):
         weights = share[cuts.piece]
@@ -132,9 +147,13 @@ class LanguageModel:
     def name(self) -> str:
         return hashlib.sha256(self.shares.tobytes()).hexdigest()
 
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        return piece_finder(self.pieces)
+
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         cut = [parts(w) for w in words]
-        cuts = Cuts.of([p for ps in cut for p in ps], self.pieces)
+        cuts = Cuts.of([p for ps in cut for p in ps], self.finder, len(self.pieces))
         scores = [np.log(cuts.likelihoods(share[cuts.piece])) for share in self.shares]
         owner = np.repeat(np.arange(len(words)), [len(ps) for ps in cut])
         return np.stack([np.bincount(owner, s, minlength=len(words)) for s in scores], axis=1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkgraph.llm.decontamination import benchmark_hits, is_contaminated, without_benchmark
-from linkgraph.llm.language_id import Cuts, language_column, learn_languages, vocabulary
+from linkgraph.llm.language_id import Cuts, language_column, learn_languages, piece_finder, vocabulary
 from linkgraph.llm.line_templates import without_recurring_lines
 from linkgraph.llm.near_duplicates import close_links, fingerprint, near_duplicate_groups, without_near_duplicates
 from linkgraph.llm.nearest_neighbours import chi_square_quantile, nearest_neighbours
@@ -106,7 +106,7 @@ def test_packing_is_an_exact_round_trip(spark):
 
 def test_forward_pass_sums_all_segmentations():
     pieces, share = {"a": 0, "b": 1, "ab": 2}, np.array([0.5, 0.25, 0.125, 0.0625])
-    cuts = Cuts.of(["ab", "aab", "c"], pieces)
+    cuts = Cuts.of(["ab", "aab", "c"], piece_finder(pieces), len(pieces))
     assert cuts.likelihoods(share[cuts.piece]).tolist() == [0.25, 0.125, 0.0625]
 
 
