@@ -8,9 +8,9 @@ one table holds an amount for each n-gram, and a document's score is the sum ove
 n-grams that it joins to.
 
 Documents are read in blocks of some million words. A block gives one row for each of its
-different n-grams, however many of its documents have it. The n-grams are dealt into parts
-by their hash, and the parts are counted and joined one after another, so that only one
-part's rows are on the move at a time.
+different n-grams, however many of its documents have it. To be joined, the n-grams are
+dealt into parts by their hash, one part after another, so that only one part's rows are on
+the move at a time.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ LEAST_COUNT = 2
 #: Words and documents that a block takes; a longer document is a block of its own.
 BLOCK_WORDS, BLOCK_DOCUMENTS = 2_000_000, 50_000
 ROWS_AT_ONCE = 50_000
-#: Parts of the n-grams. Each reads the texts twice; more parts need less disk and more time.
+#: Parts of the n-grams. Each reads the texts once; more parts need less disk and more time.
 PARTS = 3
 
 
@@ -72,9 +72,9 @@ def _distinct_ngrams(documents: list[np.ndarray], hashes: array, part: int, part
     return known[first], known[last], document, count
 
 
-def count_rows(documents: list[np.ndarray], ids: pa.Array, hashes: array, part: int = 0, parts: int = 1) -> pa.RecordBatch:
+def count_rows(documents: list[np.ndarray], ids: pa.Array, hashes: array) -> pa.RecordBatch:
     """``first, last, n``: how often a block has each n-gram."""
-    first, last, _, count = _distinct_ngrams(documents, hashes, part, parts, apart=False)
+    first, last, _, count = _distinct_ngrams(documents, hashes, part=0, parts=1, apart=False)
     return pa.record_batch([first, last, count], names=["first", "last", "n"])
 
 
@@ -137,23 +137,21 @@ def ngram_scores(docs: DataFrame, least_count: int = LEAST_COUNT, backoff: float
     texts, id_type = docs.select("doc_id", "text"), docs.schema["doc_id"].dataType.simpleString()
     known = (F.col("last") == 0) | (F.col("n") >= least_count)
 
-    def counted(part: int) -> DataFrame:
-        rows = texts.mapInArrow(in_blocks(partial(count_rows, part=part, parts=parts)), "first long, last long, n long")
-        return stored(rows.groupBy("first", "last").agg(F.sum("n").alias("n")).filter(known), "ngram-counts", free=True)
-
-    counts = [counted(part) for part in range(parts)]
-    words = reduce(DataFrame.unionByName, counts).filter("last = 0").select("first", "n")
+    rows = texts.mapInArrow(in_blocks(count_rows), "first long, last long, n long")
+    counts = stored(rows.groupBy("first", "last").agg(F.sum("n").alias("n")).filter(known), "ngram-counts", free=True)
+    words = counts.filter("last = 0").select("first", "n")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
     ngram = F.xxhash64("first", "last").alias("ngram")
 
     def summed(part: int) -> DataFrame:
-        amounts = ngram_amounts(counts[part], words, total, backoff).select(ngram, (F.col("last") == 0).cast("int").alias("word"), "amount")
+        own = counts.filter((F.pmod("first", F.lit(parts)) + F.pmod("last", F.lit(parts))) % parts == part)
+        amounts = ngram_amounts(own, words, total, backoff).select(ngram, (F.col("last") == 0).cast("int").alias("word"), "amount")
         found = texts.dropna(subset="doc_id").mapInArrow(
             in_blocks(partial(posting_rows, part=part, parts=parts)),
             f"first long, last long, found array<struct<doc_id:{id_type},n:long>>",
         )
         sums = (
-            found.select(ngram, "found").join(amounts, "ngram").select("word", "amount", F.inline("found"))
+            found.select(ngram, "found").join(amounts.hint("shuffle_hash"), "ngram").select("word", "amount", F.inline("found"))
             .groupBy("doc_id")
             .agg(F.sum(F.col("n") * F.col("word")).alias("n_words"), F.sum(F.col("n") * F.col("amount")).alias("total"))
         )
