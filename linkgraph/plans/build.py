@@ -8,7 +8,7 @@ logged after each stage.
 Stages, in order::
 
     categories          subcategory -> topic
-    block_edges         per dump block: length, page-start flag, edge fragments (small)
+    block_edges         per dump block: length, page-end flag, edge fragments (small)
     block_offsets       byte base of every dump block (small)
     page_facts          one row per page record: title, namespace, redirect, tags,
                         link targets; rejected records keep their XML
@@ -76,15 +76,36 @@ STAGES = (
     "edges_final",
 )
 
+#: Stages that only a dump in blocks has.
+BLOCK_STAGES = ("block_edges", "block_offsets")
+
 
 @dataclass(frozen=True)
 class BuildInputs:
-    """The raw inputs: dump blocks, clickstream lines and category list rows."""
+    """The raw inputs: dump blocks, clickstream lines and category list rows.
+
+    ``dump_blocks`` can also hold page records that are cut already, ``dump_file, xml``.
+    """
 
     dump_blocks: DataFrame
     clickstream_lines: DataFrame
     category_lists: DataFrame
 
+    @property
+    def pages_are_cut(self) -> bool:
+        return "xml" in self.dump_blocks.columns
+
+
+def file_inputs(
+    spark: SparkSession, dump_files: str | list[str], clickstream_files: str | list[str], category_folder: str
+) -> BuildInputs:
+    """Inputs of a build from raw files: XML dumps, clickstream TSVs and the folder of the topic lists, plain or compressed."""
+    return BuildInputs(
+        dump.dump_text_records(spark, dump_files),
+        cs.read_clickstream_files(spark, clickstream_files),
+        cats.read_category_files(spark, category_folder),
+    )
+
 
 @dataclass
 class GraphBuild:
@@ -146,7 +167,8 @@ class GraphBuild:
         vertices (non-null rank) and the edges between them (non-null weight).
         """
         for stage in STAGES:
-            self.table(stage)
+            if not (self.inputs.pages_are_cut and stage in BLOCK_STAGES):
+                self.table(stage)
         g = Graph(self.table("vertices_final"), self.table("edges_final"))
         if ranked_only:
             return Graph(g.vertices.filter(F.col("pagerank").isNotNull()), g.edges.filter(F.col("weight").isNotNull()))
@@ -169,7 +191,11 @@ class GraphBuild:
         return dump.block_offsets(self.table("block_edges"))
 
     def _stage_page_facts(self) -> DataFrame:
-        records = dump.page_records(self._parts(), self.table("block_edges"), self.table("block_offsets"))
+        if self.inputs.pages_are_cut:
+            place = (F.lit(None).cast(kind).alias(name) for name, kind in (("anchor_block", "int"), ("local_off", "long")))
+            records = self.inputs.dump_blocks.select("dump_file", *place, "xml")
+        else:
+            records = dump.page_records(self._parts(), self.table("block_edges"), self.table("block_offsets"))
         parsed = extract.parse_records(records)
         ok = F.col("accepted")
         text = F.col("text")
@@ -199,6 +225,8 @@ class GraphBuild:
         rejected = self.table("page_facts").filter(~F.col("accepted")).select(
             "dump_file", "anchor_block", "local_off", "xml"
         )
+        if self.inputs.pages_are_cut:
+            return rejected.select("dump_file", F.col("local_off").alias("page_offset"), "xml")
         return dump.with_page_offsets(rejected, self.table("block_offsets"))
 
     def _stage_clicks_typed(self) -> DataFrame:

@@ -1,148 +1,130 @@
 """Page records of MediaWiki XML dumps.
 
 A dump arrives as consecutive text blocks per file (``dump_file, block_no, text``).
-A page record is each ``<page>...</page>`` substring of a file; tags and pages may be
-cut anywhere between blocks. The cutter works without moving whole block texts:
-
-* every block is split at its own complete ``<page>`` tags; records that begin and end
-  inside one block come out where the block is read (no shuffle);
-* what is left at block edges (the text before a block's first ``<page>`` and after
-  its last finished record) is shipped as small fragments and concatenated per
-  *gap* (the run of text between two blocks holding page starts), which reveals tags
-  and records cut by block boundaries;
+A page record starts at a ``<page>`` and ends at the first ``</page>`` that follows; the
+next record starts after it. Tags and pages may be cut anywhere between blocks. The cutter
+works without moving whole block texts:
+
+* every block is split at its own complete ``</page>`` tags; records between two of them
+  come out where the block is read (no shuffle);
+* what is left at block edges (the text up to a block's first ``</page>`` and the page
+  begun after its last one) is shipped as small fragments and concatenated per *gap* (the
+  run of text between two blocks holding page ends), which reveals tags and records cut
+  by block boundaries;
 * byte offsets come from a chunked prefix scan over block lengths.
 
 Repeated block rows (same file and block number) are removed first, shuffling only
-the repeated keys when their number is small.
+their copies when the repeated keys are small enough to broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.functions.scan import exclusive_scan
-from linkgraph.session import spread
+from linkgraph.session import fresh_folder, spread
 
 OPEN = "<page>"
 CLOSE = "</page>"
 
-# Repeated block keys up to this count are deduplicated through a broadcast key set;
-# beyond it a plain keyed deduplication is used.
-MAX_BROADCAST_REPEATED_BLOCKS = 200_000
 
-
-def distinct_blocks(blocks: DataFrame, max_local_keys: int = MAX_BROADCAST_REPEATED_BLOCKS) -> DataFrame:
+def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """One row per ``(dump_file, block_no)``; copies of a block are identical rows.
 
-    The keys that occur more than once are found on the two key columns only; when
-    they are few they are brought in as a small local table, so only the copies are
-    shuffled and the plan does not recompute the key search.
+    The keys that occur more than once are found on the two key columns only and written
+    once, so Spark knows their size when it chooses how to join them to the blocks.
     """
-    keys = ["dump_file", "block_no"]
-    repeated = blocks.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys)
-    found = repeated.limit(max_local_keys + 1).collect()
-    if not found:
+    spark, keys = blocks.sparkSession, ["dump_file", "block_no"]
+    path = fresh_folder(spark, "repeated-blocks")
+    blocks.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys).write.parquet(path)
+    repeated = spark.read.schema(blocks.select(*keys).schema).parquet(path)
+    if repeated.isEmpty():
         return blocks
-    if len(found) > max_local_keys:
-        return blocks.dropDuplicates(keys)
-    schema = blocks.select(*keys).schema
-    rep = F.broadcast(blocks.sparkSession.createDataFrame([tuple(r) for r in found], schema))
-    once = blocks.join(rep, keys, "left_anti")
-    copies = blocks.join(rep, keys, "left_semi").dropDuplicates(keys)
-    return once.unionByName(copies)
-
+    once = blocks.join(repeated, keys, "left_anti")
+    return once.unionByName(blocks.join(repeated, keys, "left_semi").dropDuplicates(keys))
 
-def _piece_offsets(pieces: str, length_fn: str) -> str:
-    """SQL for the start of every piece, given that pieces were separated by ``<page>``."""
-    return (
-        f"aggregate({pieces}, array(CAST(0 AS BIGINT)), "
-        f"(acc, p) -> concat(acc, array(element_at(acc, -1) + {length_fn}(p) + {len(OPEN)})))"
-    )
 
+def _split_pages(df: DataFrame, text_col: str, first: int) -> DataFrame:
+    """Split a text at ``</page>``. Adds ``pieces``, ``starts`` (their byte offsets) and ``records``.
 
-def _split_pages(df: DataFrame, text_col: str) -> DataFrame:
-    """Add ``_pcs`` (the text split at ``<page>``) and ``_boff`` (byte start of each piece)."""
-    return df.withColumn("_pcs", F.split(F.col(text_col), OPEN, -1)).withColumn(
-        "_boff", F.expr(_piece_offsets("_pcs", "octet_length"))
+    ``records`` is an array of ``struct(off, xml)``, one for each piece from number ``first``
+    that holds a ``<page>`` and is followed by a ``</page>``.
+    """
+    starts = (
+        "aggregate(pieces, array(CAST(0 AS BIGINT)), "
+        f"(acc, p) -> concat(acc, array(element_at(acc, -1) + octet_length(p) + {len(CLOSE)})))"
     )
-
-
-def _records_of_split() -> Column:
-    """Complete records of a split string: array of ``struct(off, xml)`` (byte offsets)."""
-    return F.expr(
-        f"""
+    records = f"""
         transform(
           filter(
-            transform(slice(_pcs, 2, size(_pcs) - 1),
-                      (p, i) -> named_struct('p', p, 'i', i, 'e', instr(p, '{CLOSE}'))),
-            r -> r.e > 0),
+            transform(slice(pieces, {first}, greatest(size(pieces) - {first}, 0)),
+                      (p, i) -> named_struct('p', p, 'i', i, 'at', instr(p, '{OPEN}'))),
+            r -> r.at > 0),
           r -> named_struct(
-                 'off', element_at(_boff, r.i + 2) - {len(OPEN)},
-                 'xml', concat('{OPEN}', substring(r.p, 1, r.e + {len(CLOSE) - 1}))))
+                 'off', element_at(starts, r.i + {first}) + octet_length(substring(r.p, 1, r.at - 1)),
+                 'xml', concat(substring(r.p, r.at), '{CLOSE}')))
         """
-    )
+    split = df.withColumn("pieces", F.split(F.col(text_col), CLOSE, -1))
+    return split.withColumn("starts", F.expr(starts)).withColumn("records", F.expr(records))
 
 
 def _block_parts(blocks: DataFrame) -> DataFrame:
-    """Per block: records inside it, its head and tail fragments and its byte length."""
-    split = _split_pages(blocks, "text").withColumn("_coff", F.expr(_piece_offsets("_pcs", "char_length")))
-    last = "element_at(_pcs, -1)"
-    e_last = f"instr({last}, '{CLOSE}')"
-    cstart = "element_at(_coff, size(_pcs))"
-    bstart = "element_at(_boff, size(_pcs))"
-    tail_char = f"CASE WHEN {e_last} = 0 THEN {cstart} - {len(OPEN)} ELSE {cstart} + {e_last} + {len(CLOSE) - 1} END"
-    tail_byte = (
-        f"CASE WHEN {e_last} = 0 THEN {bstart} - {len(OPEN)} "
-        f"ELSE {bstart} + octet_length(substring({last}, 1, {e_last} + {len(CLOSE) - 1})) END"
-    )
-    return split.select(
+    """Per block: records inside it, its head and tail fragments and its byte length.
+
+    The tail starts at the first ``<page>`` after the last ``</page>``, or else takes the
+    last characters, which can be a part of such a tag.
+    """
+    last, has_end = "element_at(pieces, -1)", F.size("pieces") > 1
+    cut = f"CASE WHEN instr({last}, '{OPEN}') > 0 THEN instr({last}, '{OPEN}') ELSE greatest(char_length({last}) - {len(OPEN) - 2}, 1) END"
+    head = F.when(has_end, F.concat(F.element_at("pieces", 1), F.lit(CLOSE))).otherwise(F.element_at("pieces", 1))
+    return _split_pages(blocks, "text", first=2).select(
         "dump_file",
         "block_no",
         F.octet_length("text").cast("long").alias("bytes"),
-        (F.size("_pcs") > 1).alias("has_start"),
-        _records_of_split().alias("records"),
-        F.element_at("_pcs", 1).alias("head"),
-        F.expr(f"CASE WHEN size(_pcs) > 1 THEN substring(text, {tail_char} + 1) END").alias("tail"),
-        F.expr(f"CASE WHEN size(_pcs) > 1 THEN {tail_byte} END").alias("tail_off"),
+        has_end.alias("has_end"),
+        "records",
+        head.alias("head"),
+        F.when(has_end, F.expr(f"substring({last}, {cut})")).alias("tail"),
+        F.when(has_end, F.expr(f"element_at(starts, size(pieces)) + octet_length(substring({last}, 1, {cut} - 1))")).alias("tail_off"),
     )
 
 
 def block_edges(parts: DataFrame) -> DataFrame:
-    """The small per-block part of :func:`block_table`: lengths, page-start flag and edge fragments."""
-    return parts.select("dump_file", "block_no", "bytes", "has_start", "head", "tail", "tail_off")
+    """The small per-block part of :func:`block_table`: lengths, page-end flag and edge fragments."""
+    return parts.select("dump_file", "block_no", "bytes", "has_end", "head", "tail", "tail_off")
 
 
 def block_offsets(edges: DataFrame) -> DataFrame:
-    """Per block: ``base`` (byte offset of the block in its file) and ``prev_start``
-    (the last earlier block of the file that holds a ``<page>`` tag, -1 if none).
+    """Per block: ``base`` (byte offset of the block in its file) and ``prev_end``
+    (the last earlier block of the file that holds a ``</page>`` tag, -1 if none).
 
     ``edges`` is :func:`block_edges` (or :func:`block_table`)."""
     summary = edges.select(
         "dump_file",
         "block_no",
         "bytes",
-        F.when(F.col("has_start"), F.col("block_no")).alias("start_block"),
+        F.when(F.col("has_end"), F.col("block_no")).alias("end_block"),
     )
-    scanned = exclusive_scan(summary, "dump_file", "block_no", "bytes", "start_block")
+    scanned = exclusive_scan(summary, "dump_file", "block_no", "bytes", "end_block")
     return scanned.select(
         "dump_file",
         "block_no",
         F.col("prefix_sum").cast("long").alias("base"),
-        F.coalesce(F.col("prefix_max"), F.lit(-1)).alias("prev_start"),
+        F.coalesce(F.col("prefix_max"), F.lit(-1)).alias("prev_end"),
     )
 
 
 def gap_records(edges: DataFrame, offsets: DataFrame) -> DataFrame:
     """Records cut by block boundaries, with absolute byte offsets (anchor block -1)."""
     heads = edges.select("dump_file", "block_no", F.col("head").alias("piece"), F.lit(0).cast("long").alias("off"))
-    tails = edges.filter(F.col("has_start")).select(
+    tails = edges.filter(F.col("has_end")).select(
         "dump_file", "block_no", F.col("tail").alias("piece"), F.col("tail_off").alias("off")
     )
     fragments = heads.withColumn("is_tail", F.lit(False)).unionByName(tails.withColumn("is_tail", F.lit(True)))
     placed = fragments.join(offsets, ["dump_file", "block_no"]).select(
         "dump_file",
-        F.when(F.col("is_tail"), F.col("block_no")).otherwise(F.col("prev_start")).alias("gap"),
+        F.when(F.col("is_tail"), F.col("block_no")).otherwise(F.col("prev_end")).alias("gap"),
         F.struct("block_no", (F.col("base") + F.col("off")).alias("abs"), "piece").alias("frag"),
     )
     gaps = placed.groupBy("dump_file", "gap").agg(F.sort_array(F.collect_list("frag")).alias("frags"))
@@ -151,8 +133,8 @@ def gap_records(edges: DataFrame, offsets: DataFrame) -> DataFrame:
         F.col("frags")[0]["abs"].alias("gap_base"),
         F.array_join(F.transform("frags", lambda f: f["piece"]), "").alias("gap_text"),
     )
-    split = _split_pages(gap_text, "gap_text")
-    return split.select("dump_file", "gap_base", F.inline_outer(_records_of_split())).filter(F.col("xml").isNotNull()).select(
+    split = _split_pages(gap_text, "gap_text", first=1)
+    return split.select("dump_file", "gap_base", F.inline_outer("records")).filter(F.col("xml").isNotNull()).select(
         "dump_file",
         F.lit(-1).alias("anchor_block"),
         (F.col("gap_base") + F.col("off")).alias("local_off"),
@@ -219,14 +201,14 @@ def dump_scan(blocks: DataFrame) -> DataFrame:
 
 
 def dump_text_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Page records of plain or compressed dump files read in parallel splits.
+    """Page records ``dump_file, xml`` of plain or compressed dump files read in parallel splits.
 
-    Each line ending in ``</page>`` that holds a ``<page>`` gives one record, cut to
-    start at that tag. Splittable codecs (plain, bzip2) are read by many tasks.
+    Splittable codecs (plain, bzip2) are read by many tasks. A file that breaks off inside
+    a page gives no record for it, unless its very last character is a ``<``.
     """
-    lines = spark.read.option("lineSep", CLOSE).option("wholetext", False).text(paths)
-    idx = F.instr("value", OPEN)
-    return lines.filter(idx > 0).select(
+    # Lines end after the "<" of a page's end tag, which tells a finished page from a cut one.
+    lines = spark.read.option("lineSep", CLOSE[1:]).text(paths)
+    return lines.filter(F.col("value").contains(OPEN) & F.col("value").endswith(CLOSE[0])).select(
         F.input_file_name().alias("dump_file"),
-        F.concat(F.expr(f"substring(value, instr(value, '{OPEN}'))"), F.lit(CLOSE)).alias("xml"),
+        F.concat(F.expr(f"substring(value, instr(value, '{OPEN}'))"), F.lit(CLOSE[1:])).alias("xml"),
     )

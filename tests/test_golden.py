@@ -5,6 +5,7 @@ several sizes (tags and entities split anywhere), one block is repeated and a se
 file ends in the middle of a page.
 """
 
+import bz2
 import os
 import xml.etree.ElementTree as ET
 from xml.sax.saxutils import escape
@@ -13,9 +14,10 @@ import pytest
 
 from linkgraph.operators.paths import shortest_paths
 from linkgraph.operators.patterns import two_hop_walks
-from linkgraph.plans.build import BuildInputs, GraphBuild, important_links, open_built_graph
+from linkgraph.plans.build import BuildInputs, GraphBuild, file_inputs, important_links, open_built_graph
 from linkgraph.sinks.gexf import write_gexf
 from linkgraph.sources import dump
+from linkgraph.sources.categories import TOPICS
 
 PAGES = [
     ("Alpha", "0", "[[Beta]] [[beta|again]] [[Gamma#History]] [[Missing]] [[User:Bob]] [[#Top]]\n"
@@ -123,6 +125,39 @@ def test_records_do_not_depend_on_cutting(spark, size):
     assert got == sorted(want)
 
 
+def test_record_runs_from_first_start_to_next_end(spark, scratch):
+    text = "</page>é<page>A<page>B</page></page> x<page>C</page><page>D</page><page>E"
+    want = [(9, "<page>A<page>B</page>"), (39, "<page>C</page>"), (53, "<page>D</page>")]
+    for size in (1, 2, 5, 8, 13, 40, 100):
+        rows = [("w", i // size, text[i : i + size]) for i in range(0, len(text), size)]
+        blocks = spark.createDataFrame(rows, "dump_file string, block_no int, text string")
+        assert sorted((r.page_offset, r.xml) for r in dump.dump_scan(blocks).collect()) == want, size
+    path = os.path.join(scratch, "w.xml")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+    assert sorted(r.xml for r in dump.dump_text_records(spark, path).collect()) == sorted(x for _, x in want)
+
+
+def test_build_from_files(spark, scratch):
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    files = {"wiki-1.xml.bz2": bz2.compress(dump_text().encode()), "wiki-2.xml": TRUNCATED.encode()}
+    files["clicks.tsv"] = "".join(f"{line}\n" for line in CLICKS).encode()
+    for topic in TOPICS:
+        name = f"{topic}_depth4.csv"
+        rows = "".join(f"{i},{t},1,14,,\n" for i, (f, t) in enumerate(LISTS) if f == name)
+        files[name] = f"number,title,pageid,namespace,length,touched\n{rows}".encode()
+    for name, data in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    dumps = [os.path.join(folder, n) for n in ("wiki-1.xml.bz2", "wiki-2.xml")]
+    raw = file_inputs(spark, dumps, os.path.join(folder, "clicks.tsv"), folder)
+    build = GraphBuild(spark, os.path.join(scratch, "from-files"), raw)
+    check_vertices(build.run())
+    check_edges_and_rejects(build)
+    assert build.table("clickstream_rejects").count() == 1
+
+
 @pytest.fixture(scope="module")
 def built(spark):
     import tempfile
@@ -132,8 +167,7 @@ def built(spark):
     return build, build.run()
 
 
-def test_golden_vertices(built):
-    _, g = built
+def check_vertices(g):
     got = {r.id: r for r in g.vertices.collect()}
     assert set(got) == set(EXPECTED_VERTICES)
     for i, (red, tag, cat, clicks, comp, pr) in EXPECTED_VERTICES.items():
@@ -145,12 +179,18 @@ def test_golden_vertices(built):
     assert got["Help:Links"].namespace == "12"
 
 
-def test_golden_edges_and_rejects(built):
-    build, g = built
+def check_edges_and_rejects(build):
+    g = build.run()
     got = {(r.src, r.dst): (r.internal_clickstream, r.weight) for r in g.edges.collect()}
     assert got == EXPECTED_EDGES
     rejects = build.table("dump_rejects").collect()
     assert [r.xml.split("<title>")[1].split("<")[0] for r in rejects] == ["Broken"]
+
+
+def test_golden_build(built):
+    build, g = built
+    check_vertices(g)
+    check_edges_and_rejects(build)
     bad_lines = build.table("clickstream_rejects").collect()
     assert [r.line_no for r in bad_lines] == [8]
 
