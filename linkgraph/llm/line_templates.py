@@ -1,10 +1,9 @@
 """Dropping lines that documents share, by log-template mining.
 
 A fixed-depth tree parses each line: its number of tokens, then its leading tokens, lead to
-a leaf. The rest of a line is a few fields, single tokens in a short line and equal runs of
-tokens in a long one. Within a leaf, a field that several different lines have at the same
-place is part of a template, any other is variable, as is every token with a digit. Lines
-with enough fixed fields in common so fall under one template. Of the documents that share a
+a leaf. Within a leaf, a token that several different lines have at the same place is part
+of a template, any other is variable, as is every token with a digit. Lines with enough
+fixed tokens in common so fall under one template. Of the documents that share a
 template, the one with the smallest id keeps its lines; the others lose theirs.
 """
 
@@ -21,12 +20,10 @@ from linkgraph.llm.texts import column_function, stored
 
 #: Leading tokens that the tree looks at; shorter lines are left alone.
 DEPTH = 3
-#: The least share of a line's fields that have to be fixed for its template to count.
+#: The least share of a line's tokens that have to be fixed for its template to count.
 FIXED = 0.8
 DIGIT = re.compile(r"\d")
 VARIABLE = "<*>"
-#: After the leading tokens, a line is looked at in at most so many fields of as many tokens each.
-FIELDS = 10
 
 
 def _hash(tokens: list[str]) -> int:
@@ -34,7 +31,7 @@ def _hash(tokens: list[str]) -> int:
 
 
 def line_signatures(text: str | None, depth: int = DEPTH) -> list[dict]:
-    """For each line of at least ``depth`` tokens: its number, and the hashes of its leaf, its tokens and its fields."""
+    """For each line of at least ``depth`` tokens: its number, and the hashes of its leaf, its tokens and each token after the leading ones."""
     found = []
     for number, line in enumerate((text or "").split("\n")):
         tokens = line.split()
@@ -42,15 +39,13 @@ def line_signatures(text: str | None, depth: int = DEPTH) -> list[dict]:
             continue
         if DIGIT.search(line):
             tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
-        rest = tokens[depth:]
-        n = min(FIELDS, len(rest))
-        fields = [_hash(rest[i * len(rest) // n : (i + 1) * len(rest) // n]) >> 32 for i in range(n)]
+        fields = [_hash([token]) >> 32 for token in tokens[depth:]]
         leaf = _hash([str(len(tokens)), *tokens[:depth]])
         found.append({"line_no": number, "leaf": leaf, "line": _hash(tokens), "fields": fields})
     return found
 
 
-def line_templates(lines: DataFrame, fixed: float = FIXED) -> DataFrame:
+def line_templates(lines: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -> DataFrame:
     """``line, template`` for different lines ``(leaf, line, fields)`` that share their leaf with others and fit a template."""
     busy = lines.groupBy("leaf").count().filter("count > 1").select("leaf")
     fields = lines.join(busy, "leaf", "left_semi").select(
@@ -61,7 +56,7 @@ def line_templates(lines: DataFrame, fixed: float = FIXED) -> DataFrame:
         fields.join(common, ["leaf", "place", "field"])
         .groupBy("leaf", "line", "n_fields")
         .agg(F.count("*").alias("n_fixed"), F.bit_xor(F.xxhash64("place", "field")).alias("fixed"))
-        .filter(F.col("n_fixed") >= fixed * F.col("n_fields"))
+        .filter(F.col("n_fixed") + depth >= fixed * (F.col("n_fields") + depth))
         .select("line", F.xxhash64("leaf", "fixed").alias("template"))
     )
 
@@ -78,7 +73,7 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -
     lines = found.groupBy("leaf", "line").agg(F.min("doc_id").alias("first"), F.any_value("fields").alias("fields"))
     lines = stored(lines, "distinct-lines")
     template = F.coalesce("template", "line")
-    known = lines.select("line", "first").join(line_templates(lines, fixed), "line", "left").select("line", "first", template.alias("template"))
+    known = lines.select("line", "first").join(line_templates(lines, depth, fixed), "line", "left").select("line", "first", template.alias("template"))
     firsts = known.groupBy("template").agg(F.min("first").alias("first"))
     owners = stored(known.select("line", "template").join(firsts, "template").select("line", "first"), "line-owners")
     return (

@@ -82,6 +82,13 @@ def test_recurring_lines(spark):
     assert without_recurring_lines(docs(spark, [])).count() == 0
 
 
+def test_long_lines_are_compared_by_single_tokens(spark):
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "stuvwxy"]
+    other = ["other" if i in (10, 25, 50) else w for i, w in enumerate(words)]
+    got = {r.doc_id: r.text for r in without_recurring_lines(docs(spark, [" ".join(words), " ".join(other)])).collect()}
+    assert got == {0: " ".join(words), 1: ""}
+
+
 def test_token_counts_equal_whole_encoding(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     whole = sentencepiece.SentencePieceProcessor(model_proto=model)
