@@ -1,83 +1,160 @@
 """Dropping lines that documents share, by log-template mining.
 
 A fixed-depth tree parses each line: its number of tokens, then its leading tokens, lead to
-a leaf. Within a leaf, a token that several different lines have at the same place is part
-of a template, any other is variable, as is every token with a digit. Lines with enough
-fixed tokens in common so fall under one template. Of the documents that share a
-template, the one with the smallest id keeps its lines; the others lose theirs.
+a leaf. A leaf's lines are taken in the order of their documents' ids. A line that agrees with
+an earlier template of its leaf in enough tokens, place by place, falls under it; any other is
+a template itself. Tokens with a digit are variable. The document that a template comes from
+keeps its lines; documents of larger ids lose the lines under that template.
+
+To find a line's templates without comparing it with all of them, its tokens are cut into one
+more run than places may differ: a template that agrees has at least one whole run in common.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import batched, chain, groupby
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from linkgraph.llm.texts import column_function, stored
 
 #: Leading tokens that the tree looks at; shorter lines are left alone.
 DEPTH = 3
-#: The least share of a line's tokens that have to be fixed for its template to count.
+#: The least share of a line's tokens that have to agree with a template.
 FIXED = 0.8
 DIGIT = re.compile(r"\d")
 VARIABLE = "<*>"
 
 
-def _hash(tokens: list[str]) -> int:
-    return xxhash.xxh64_intdigest(" ".join(tokens).encode(errors="replace")) - (1 << 63)
+class TokenCodes(dict):
+    """A 32-bit code of each token, to compare lines place by place."""
+
+    MOST = 300_000
+
+    def __missing__(self, token: str) -> int:
+        if len(self) >= self.MOST:
+            self.clear()
+        code = self[token] = xxhash.xxh32_intdigest(token.encode(errors="replace"))
+        return code
 
 
-def line_signatures(text: str | None, depth: int = DEPTH) -> list[dict]:
-    """For each line of at least ``depth`` tokens: its number, and the hashes of its leaf, its tokens and each token after the leading ones."""
-    found = []
+def _hash(data: bytes) -> int:
+    return xxhash.xxh64_intdigest(data) - (1 << 63)
+
+
+def token_lines(text: str | None, depth: int = DEPTH) -> Iterator[tuple[int, int, list[str]]]:
+    """The number, the hash and the tokens of each line of at least ``depth`` tokens."""
     for number, line in enumerate((text or "").split("\n")):
         tokens = line.split()
         if len(tokens) < depth:
             continue
         if DIGIT.search(line):
             tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
-        fields = [_hash([token]) >> 32 for token in tokens[depth:]]
-        leaf = _hash([str(len(tokens)), *tokens[:depth]])
-        found.append({"line_no": number, "leaf": leaf, "line": _hash(tokens), "fields": fields})
-    return found
-
-
-def line_templates(lines: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -> DataFrame:
-    """``line, template`` for different lines ``(leaf, line, fields)`` that share their leaf with others and fit a template."""
-    busy = lines.groupBy("leaf").count().filter("count > 1").select("leaf")
-    fields = lines.join(busy, "leaf", "left_semi").select(
-        "leaf", "line", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("place", "field")
-    )
-    common = fields.groupBy("leaf", "place", "field").count().filter("count > 1").select("leaf", "place", "field")
-    return (
-        fields.join(common, ["leaf", "place", "field"])
-        .groupBy("leaf", "line", "n_fields")
-        .agg(F.count("*").alias("n_fixed"), F.bit_xor(F.xxhash64("place", "field")).alias("fixed"))
-        .filter(F.col("n_fixed") + depth >= fixed * (F.col("n_fields") + depth))
-        .select("line", F.xxhash64("leaf", "fixed").alias("template"))
-    )
+        yield number, _hash(" ".join(tokens).encode(errors="replace")), tokens
+
+
+def least_agreeing(n_tokens: int, fixed: float) -> int:
+    """In how many places a line of so many tokens has to agree with a template."""
+    return math.ceil(fixed * n_tokens - 1e-9)
+
+
+class LeafTemplates:
+    """The templates of one leaf, in the order they came in."""
+
+    def __init__(self, n_tokens: int, depth: int, fixed: float) -> None:
+        self.least = least_agreeing(n_tokens, fixed)
+        # All lines of a leaf agree in the leading tokens, so only the others tell them apart.
+        edges = np.linspace(min(depth, n_tokens), n_tokens, n_tokens - self.least + 2).astype(int).tolist()
+        self.runs = list(zip(edges, edges[1:]))
+        self.templates: list[tuple[np.ndarray, int, Any]] = []
+        self.having: dict[tuple[int, bytes], list[int]] = defaultdict(list)
+
+    def place(self, line: int, doc_id: Any, codes: bytes) -> tuple[int, Any]:
+        """The line and the document of the first template that a line agrees with; itself if there is none."""
+        tokens = np.frombuffer(codes, np.uint32)
+        keys = [(a, codes[4 * a : 4 * b]) for a, b in self.runs]
+        for number in sorted({n for k in keys for n in self.having.get(k, ())}):
+            template, *source = self.templates[number]
+            if np.count_nonzero(template == tokens) >= self.least:
+                return tuple(source)
+        for k in keys:
+            self.having[k].append(len(self.templates))
+        self.templates.append((tokens, line, doc_id))
+        return line, doc_id
+
+
+def under_templates(rows: Iterator[tuple], depth: int, fixed: float) -> Iterator[tuple[int, Any]]:
+    """The line and the template's document for those of ``rows (leaf, line, doc_id, tokens)``, sorted, under another line's template."""
+    for _, own in groupby(rows, key=lambda row: row[0]):
+        first, second = next(own), next(own, None)
+        if second is None:
+            continue
+        leaf = LeafTemplates(len(first[3]) // 4, depth, fixed)
+        for _, line, doc_id, tokens in chain((first, second), own):
+            template, owner = leaf.place(line, doc_id, tokens)
+            if template != line:
+                yield line, owner
+
+
+def line_templates(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -> DataFrame:
+    """``line, owner``: for lines under another line's template, the document that the template comes from."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    arrow_id = to_arrow_type(docs.schema["doc_id"].dataType)
+
+    def different_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, seen = TokenCodes(), {}
+        for batch in batches:
+            rows = []
+            for at, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"])):
+                for _, line, tokens in token_lines(text.as_py(), depth):
+                    if least_agreeing(len(tokens), fixed) == len(tokens) or (line in seen and seen[line] <= doc_id):
+                        continue
+                    if len(seen) >= TokenCodes.MOST:
+                        seen.clear()
+                    seen[line] = doc_id
+                    coded = np.fromiter(map(codes.__getitem__, tokens), np.uint32, len(tokens))
+                    leaf = _hash(coded[:depth].tobytes() + len(tokens).to_bytes(8))
+                    rows.append((leaf, line, at, coded.tobytes()))
+            if rows:
+                leaves, lines, places, tokens = zip(*rows)
+                ids = batch["doc_id"].take(pa.array(places))
+                yield pa.record_batch([pa.array(leaves), pa.array(lines), ids, pa.array(tokens)], names=["leaf", "line", "doc_id", "tokens"])
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for some in batched(under_templates(rows, depth, fixed), 10_000):
+            lines, owners = zip(*some)
+            yield pa.record_batch([pa.array(lines), pa.array(owners, arrow_id)], names=["line", "owner"])
+
+    lines = docs.select("doc_id", "text").dropna().mapInArrow(different_lines, f"leaf long, line long, doc_id {id_type}, tokens binary")
+    leaves = lines.repartition("leaf").sortWithinPartitions("leaf", "doc_id", "line")
+    return leaves.mapInArrow(placed, f"line long, owner {id_type}").groupBy("line").agg(F.min("owner").alias("owner"))
 
 
 def recurring_lines(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -> DataFrame:
-    """``doc_id, lines``: the numbers, from 0, of lines whose template a document with a smaller id has too."""
-    one = pa.struct([("line_no", pa.int32()), ("leaf", pa.int64()), ("line", pa.int64()), ("fields", pa.list_(pa.int32()))])
+    """``doc_id, lines``: the numbers, from 0, of lines whose template comes from a document with a smaller id."""
+    one = pa.struct([("line_no", pa.int32()), ("line", pa.int64())])
 
     def prepare():
-        return lambda text: line_signatures(text, depth)
-
-    signatures = column_function(prepare, "array<struct<line_no:int,leaf:long,line:long,fields:array<int>>>", pa.list_(one))
-    found = stored(docs.select("doc_id", F.explode(signatures("text")).alias("s")).select("doc_id", "s.*"), "lines")
-    lines = found.groupBy("leaf", "line").agg(F.min("doc_id").alias("first"), F.any_value("fields").alias("fields"))
-    lines = stored(lines, "distinct-lines")
-    template = F.coalesce("template", "line")
-    known = lines.select("line", "first").join(line_templates(lines, depth, fixed), "line", "left").select("line", "first", template.alias("template"))
-    firsts = known.groupBy("template").agg(F.min("first").alias("first"))
-    owners = stored(known.select("line", "template").join(firsts, "template").select("line", "first"), "line-owners")
+        return lambda text: [{"line_no": number, "line": line} for number, line, _ in token_lines(text, depth)]
+
+    numbered = column_function(prepare, "array<struct<line_no:int,line:long>>", pa.list_(one))
+    found = stored(docs.select("doc_id", F.explode(numbered("text")).alias("s")).select("doc_id", "s.*"), "lines", free=True)
+    templates = stored(line_templates(docs, depth, fixed), "line-templates", free=True)
+    known = found.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).join(templates, "line", "left")
+    owners = known.select("line", F.coalesce("owner", "first").alias("first"), "last").filter("first < last").select("line", "first")
     return (
-        found.select("doc_id", "line_no", "line").join(owners, "line")
+        found.join(stored(owners, "line-owners", free=True), "line")
         .filter(F.col("doc_id") != F.col("first"))
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("lines"))
     )

@@ -89,6 +89,13 @@ def test_long_lines_are_compared_by_single_tokens(spark):
     assert got == {0: " ".join(words), 1: ""}
 
 
+def test_templates_with_two_variable_places(spark):
+    # Each value of a variable place is in two lines, but no two lines have both values in common.
+    lines = [f"dear reader of {'abcdef'[i]} this page was last seen by {'abcdef'[j]} and closed" for i in range(6) for j in (i, (i + 1) % 6)]
+    got = {r.doc_id: r.text for r in without_recurring_lines(docs(spark, lines)).collect()}
+    assert got == {i: "" if i else lines[0] for i in range(12)}
+
+
 def test_token_counts_equal_whole_encoding(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     whole = sentencepiece.SentencePieceProcessor(model_proto=model)
