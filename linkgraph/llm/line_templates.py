@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from linkgraph.llm.texts import column_function, stored
 
-#: Leading tokens that the tree looks at; shorter lines are left alone.
+#: Leading tokens that the tree looks at; a shorter line leads to a leaf by those it has.
 DEPTH = 3
 #: The least share of a line's tokens that have to agree with a template.
 FIXED = 0.8
@@ -52,11 +52,11 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - (1 << 63)
 
 
-def token_lines(text: str | None, depth: int = DEPTH) -> Iterator[tuple[int, int, list[str]]]:
-    """The number, the hash and the tokens of each line of at least ``depth`` tokens."""
+def token_lines(text: str | None) -> Iterator[tuple[int, int, list[str]]]:
+    """The number, the hash and the tokens of each line that is not blank."""
     for number, line in enumerate((text or "").split("\n")):
         tokens = line.split()
-        if len(tokens) < depth:
+        if not tokens:
             continue
         if DIGIT.search(line):
             tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
@@ -116,7 +116,7 @@ def line_templates(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) ->
         for batch in batches:
             rows = []
             for at, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"])):
-                for _, line, tokens in token_lines(text.as_py(), depth):
+                for _, line, tokens in token_lines(text.as_py()):
                     if least_agreeing(len(tokens), fixed) == len(tokens) or (line in seen and seen[line] <= doc_id):
                         continue
                     if len(seen) >= TokenCodes.MOST:
@@ -146,7 +146,7 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -
     one = pa.struct([("line_no", pa.int32()), ("line", pa.int64())])
 
     def prepare():
-        return lambda text: [{"line_no": number, "line": line} for number, line, _ in token_lines(text, depth)]
+        return lambda text: [{"line_no": number, "line": line} for number, line, _ in token_lines(text)]
 
     numbered = column_function(prepare, "array<struct<line_no:int,line:long>>", pa.list_(one))
     found = stored(docs.select("doc_id", F.explode(numbered("text")).alias("s")).select("doc_id", "s.*"), "lines", free=True)

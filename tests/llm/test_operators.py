@@ -96,6 +96,12 @@ def test_templates_with_two_variable_places(spark):
     assert got == {i: "" if i else lines[0] for i in range(12)}
 
 
+def test_short_lines_recur_too(spark):
+    texts = ["Home\nRead more\n\nfirst", "Home\n\nsecond", "Read  more\nthird"]
+    got = {r.doc_id: r.text for r in without_recurring_lines(docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "\nsecond", 2: "third"}
+
+
 def test_token_counts_equal_whole_encoding(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     whole = sentencepiece.SentencePieceProcessor(model_proto=model)
