@@ -3,7 +3,8 @@
 A fixed-depth tree parses each line: its number of tokens, then its leading tokens, lead to
 a leaf. A leaf's lines are taken in the order of their documents' ids. A line that agrees with
 an earlier template of its leaf in enough tokens, place by place, falls under it; any other is
-a template itself. Tokens with a digit are variable. The document that a template comes from
+a template itself. Tokens with a digit are variable and agree with nothing, so rows of
+numbers count as one line only if they are equal. The document that a template comes from
 keeps its lines; documents of larger ids lose the lines under that template.
 
 To find a line's templates without comparing it with all of them, its tokens are cut into one
@@ -33,7 +34,8 @@ DEPTH = 3
 #: The least share of a line's tokens that have to agree with a template.
 FIXED = 0.8
 DIGIT = re.compile(r"\d")
-VARIABLE = "<*>"
+#: The code of a token with a digit.
+VARIABLE = 0
 
 
 class TokenCodes(dict):
@@ -44,7 +46,7 @@ class TokenCodes(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= self.MOST:
             self.clear()
-        code = self[token] = xxhash.xxh32_intdigest(token.encode(errors="replace"))
+        code = self[token] = VARIABLE if DIGIT.search(token) else xxhash.xxh32_intdigest(token.encode(errors="replace")) or 1
         return code
 
 
@@ -56,11 +58,8 @@ def token_lines(text: str | None) -> Iterator[tuple[int, int, list[str]]]:
     """The number, the hash and the tokens of each line that is not blank."""
     for number, line in enumerate((text or "").split("\n")):
         tokens = line.split()
-        if not tokens:
-            continue
-        if DIGIT.search(line):
-            tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
-        yield number, _hash(" ".join(tokens).encode(errors="replace")), tokens
+        if tokens:
+            yield number, _hash(" ".join(tokens).encode(errors="replace")), tokens
 
 
 def least_agreeing(n_tokens: int, fixed: float) -> int:
@@ -82,10 +81,11 @@ class LeafTemplates:
     def place(self, line: int, doc_id: Any, codes: bytes) -> tuple[int, Any]:
         """The line and the document of the first template that a line agrees with; itself if there is none."""
         tokens = np.frombuffer(codes, np.uint32)
-        keys = [(a, codes[4 * a : 4 * b]) for a, b in self.runs]
+        certain = tokens != VARIABLE
+        keys = [(a, codes[4 * a : 4 * b]) for a, b in self.runs if certain[a:b].all()]
         for number in sorted({n for k in keys for n in self.having.get(k, ())}):
             template, *source = self.templates[number]
-            if np.count_nonzero(template == tokens) >= self.least:
+            if np.count_nonzero((template == tokens) & certain) >= self.least:
                 return tuple(source)
         for k in keys:
             self.having[k].append(len(self.templates))
@@ -119,10 +119,12 @@ def line_templates(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) ->
                 for _, line, tokens in token_lines(text.as_py()):
                     if least_agreeing(len(tokens), fixed) == len(tokens) or (line in seen and seen[line] <= doc_id):
                         continue
+                    coded = np.fromiter(map(codes.__getitem__, tokens), np.uint32, len(tokens))
+                    if np.count_nonzero(coded != VARIABLE) < least_agreeing(len(tokens), fixed):
+                        continue
                     if len(seen) >= TokenCodes.MOST:
                         seen.clear()
                     seen[line] = doc_id
-                    coded = np.fromiter(map(codes.__getitem__, tokens), np.uint32, len(tokens))
                     leaf = _hash(coded[:depth].tobytes() + len(tokens).to_bytes(8))
                     rows.append((leaf, line, at, coded.tobytes()))
             if rows:

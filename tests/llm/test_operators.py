@@ -102,6 +102,12 @@ def test_short_lines_recur_too(spark):
     assert got == {0: texts[0], 1: "\nsecond", 2: "third"}
 
 
+def test_rows_of_numbers_are_different_lines(spark):
+    texts = ["12 15 18\n1 2 3 4 5 6", "7 9 11\n6 5 4 3 2 1", "12 15 18\nlast", "seen 5 times since the page was made", "seen 8 times since the page was made"]
+    got = {r.doc_id: r.text for r in without_recurring_lines(docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "last", 3: texts[3], 4: ""}
+
+
 def test_token_counts_equal_whole_encoding(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     whole = sentencepiece.SentencePieceProcessor(model_proto=model)
