@@ -1,11 +1,11 @@
 """Language-model scores of documents: stupid backoff (Brants et al., 2007) as joins.
 
 The probability-like score of a word after its context is the n-gram's count over the
-context's count; where the n-gram is unknown, a fixed factor times the score after the
-shorter context. Since the shorter n-grams of a known n-gram are known too, a word's
-logarithm is a sum over its known n-grams, of what each adds to the next shorter one. So
-one table holds an amount for each n-gram, and a document's score is the sum over the
-n-grams that it joins to.
+context's count; where a context is shorter, as at the start of a text, a fixed factor for
+each missing word comes in. All n-grams of the corpus are counted, so each that a document
+has is known. The product over a document's words is then that of the counts of its longest
+n-grams, divided by the counts of the n-grams one word shorter, but for the first and the
+last of these. So a document's score is a sum of logarithms of counts that it joins to.
 
 Documents are read in blocks of some million words. A block gives one row for each of its
 different n-grams, however many of its documents have it. To be joined, the n-grams are
@@ -26,11 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.llm.texts import letter_words, stored
+from linkgraph.llm.texts import column_function, letter_words, stored
 
 BACKOFF = 0.4
-#: N-grams of several words that occur less often in the whole corpus are unknown.
-LEAST_COUNT = 2
+#: Words in the longest n-grams.
+ORDER = 3
+#: An n-gram's hash is a polynomial of its words' hashes in this number, modulo 2 to the 64th.
+MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 #: Words and documents that a block takes; a longer document is a block of its own.
 BLOCK_WORDS, BLOCK_DOCUMENTS = 2_000_000, 50_000
 ROWS_AT_ONCE = 50_000
@@ -52,39 +54,46 @@ class WordNumbers(dict):
         return number
 
 
-def _distinct_ngrams(documents: list[np.ndarray], hashes: array, part: int, parts: int, apart: bool) -> tuple[np.ndarray, ...]:
-    """The words and word pairs in one part, of numbered documents: hashes of the first and last word, the document, the count.
-
-    ``last`` is zero for a single word. Without ``apart``, all documents count as the first.
-    """
-    words, width = np.concatenate(documents), len(hashes) + 1
-    owner = np.repeat(np.arange(len(documents), dtype=np.int32), [len(d) for d in documents])
-    dealt = (np.array(hashes, np.int64) % parts).astype(np.int8)[words]
-    single = np.flatnonzero(dealt == part)
-    pair = np.flatnonzero(((dealt[:-1] + dealt[1:]) % parts == part) & (owner[1:] == owner[:-1]))
-    ngrams = np.concatenate((words[single] * width + len(hashes), words[pair] * width + words[pair + 1]))
-    if apart:
-        ngrams = ngrams * len(documents) + np.concatenate((owner[single], owner[pair]))
-    ngrams, count = np.unique(ngrams, return_counts=True)
-    ngrams, document = np.divmod(ngrams, len(documents)) if apart else (ngrams, np.zeros(len(ngrams), np.int64))
-    first, last = np.divmod(ngrams, width)
-    known = np.append(np.array(hashes, np.int64), 0)
-    return known[first], known[last], document, count
-
-
-def count_rows(documents: list[np.ndarray], ids: pa.Array, hashes: array) -> pa.RecordBatch:
-    """``first, last, n``: how often a block has each n-gram."""
-    first, last, _, count = _distinct_ngrams(documents, hashes, part=0, parts=1, apart=False)
-    return pa.record_batch([first, last, count], names=["first", "last", "n"])
-
-
-def posting_rows(documents: list[np.ndarray], ids: pa.Array, hashes: array, part: int = 0, parts: int = 1) -> pa.RecordBatch:
-    """``first, last, found``: which documents of a block have an n-gram, and how often."""
-    first, last, document, count = _distinct_ngrams(documents, hashes, part, parts, apart=True)
-    starts = np.flatnonzero(np.append(len(first) > 0, (first[1:] != first[:-1]) | (last[1:] != last[:-1])))
-    found = pa.StructArray.from_arrays([ids.take(pa.array(document)), pa.array(count)], ["doc_id", "n"])
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(first)), pa.int32()), found)
-    return pa.record_batch([pa.array(first[starts]), pa.array(last[starts]), lists], names=["first", "last", "found"])
+def _ngrams(documents: list[np.ndarray], hashes: array, length: int) -> tuple[np.ndarray, ...]:
+    """Of every n-gram of a length: its hash, its document, and whether it starts and whether it ends the document."""
+    words, sizes = np.array(hashes, np.int64)[np.concatenate(documents)], np.array([len(d) for d in documents])
+    owner, ends = np.repeat(np.arange(len(documents), dtype=np.int32), sizes), np.cumsum(sizes)
+    n = max(len(words) - length + 1, 0)
+    ngrams = words[:n].copy()
+    for k in range(1, length):
+        ngrams = ngrams * MULTIPLIER + words[k : n + k]
+    at = np.flatnonzero(owner[:n] == owner[length - 1 :])
+    document = owner[at]
+    return ngrams[at], document, at == (ends - sizes)[document], at + length == ends[document]
+
+
+def count_rows(documents: list[np.ndarray], ids: pa.Array, hashes: array, order: int = ORDER) -> pa.RecordBatch:
+    """``ngram, n``: how often a block has each n-gram of up to ``order`` words."""
+    ngrams = np.concatenate([_ngrams(documents, hashes, length)[0] for length in range(1, order + 1)])
+    return pa.record_batch([*np.unique(ngrams, return_counts=True)], names=["ngram", "n"])
+
+
+def posting_rows(
+    documents: list[np.ndarray], ids: pa.Array, hashes: array, order: int = ORDER, part: int = 0, parts: int = 1
+) -> pa.RecordBatch:
+    """``ngram, found``: in which documents of a block an n-gram's count matters, and how many times it is a factor; below zero, a divisor."""
+    found = []
+    for length in range(1, order + 1):
+        ngrams, document, first, last = _ngrams(documents, hashes, length)
+        times = (first & last).astype(np.int64) if length < order else np.ones(len(ngrams), np.int64)
+        if length == order - 1:
+            times -= ~first & ~last
+        own = np.flatnonzero((times != 0) & (ngrams % parts == part))
+        found.append((ngrams[own], document[own], times[own]))
+    ngrams, document, times = map(np.concatenate, zip(*found))
+    by_ngram = np.argsort(ngrams, kind="stable")
+    ngrams, document, times = ngrams[by_ngram], document[by_ngram], times[by_ngram]
+    new = np.flatnonzero(np.append(True, (ngrams[1:] != ngrams[:-1]) | (document[1:] != document[:-1]))[: len(ngrams)])
+    ngrams, document, times = ngrams[new], document[new], np.add.reduceat(times, new) if len(new) else times
+    starts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)])
+    pairs = pa.StructArray.from_arrays([ids.take(pa.array(document)), pa.array(times)], ["doc_id", "times"])
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ngrams)), pa.int32()), pairs)
+    return pa.record_batch([pa.array(ngrams[starts]), lists], names=["ngram", "found"])
 
 
 def in_blocks(rows_of: Callable[..., pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -116,50 +125,44 @@ def in_blocks(rows_of: Callable[..., pa.RecordBatch]) -> Callable[[Iterator[pa.R
     return run
 
 
-def ngram_amounts(counts: DataFrame, words: DataFrame, total: int, backoff: float = BACKOFF) -> DataFrame:
-    """``first, last, amount`` for the known n-grams ``counts (first, last, n)``; ``words (first, n)`` counts all words."""
-    single = counts.filter("last = 0").select("first", "last", (F.log("n") + math.log(backoff / total)).alias("amount"))
-    pairs = (
-        counts.filter("last != 0")
-        .join(words.select("first", F.col("n").alias("n_first")), "first")
-        .join(words.select(F.col("first").alias("last"), F.col("n").alias("n_last")), "last")
-        .select("first", "last", (F.log("n") - F.log("n_first") - F.log("n_last") - math.log(backoff / total)).alias("amount"))
-    )
-    return single.unionByName(pairs)
-
-
-def ngram_scores(docs: DataFrame, least_count: int = LEAST_COUNT, backoff: float = BACKOFF, parts: int = PARTS) -> DataFrame:
+def ngram_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, parts: int = PARTS) -> DataFrame:
     """``doc_id, n_words, log_score`` of every document with an id, the corpus itself being the language model's text.
 
-    ``log_score`` is the mean natural logarithm over the words; null for a document without
-    words. Rows with the same id are scored together as one document.
+    ``order`` is the number of words in the longest n-grams, at least two. ``log_score`` is
+    the mean natural logarithm over the words; null for a document without words. Rows with
+    the same id are scored together as one document.
     """
     texts, id_type = docs.select("doc_id", "text"), docs.schema["doc_id"].dataType.simpleString()
-    known = (F.col("last") == 0) | (F.col("n") >= least_count)
+    length = column_function(lambda: lambda text: len(letter_words(text)), "long", pa.int64())
+    short = F.least("n_words", F.lit(order - 1))  # words that have fewer than order - 1 words before them
+    sizes = stored(
+        texts.select("doc_id", length("text").alias("n_words"))
+        .select("doc_id", "n_words", (short * order - short * (short + 1) / 2).alias("backoffs"), F.signum("n_words").alias("texts"))
+        .groupBy("doc_id")
+        .agg(*(F.sum(c).alias(c) for c in ("n_words", "backoffs", "texts"))),
+        "document-words",
+        free=True,
+    )
+    total = sizes.agg(F.sum("n_words")).first()[0] or 1
 
-    rows = texts.mapInArrow(in_blocks(count_rows), "first long, last long, n long")
-    counts = stored(rows.groupBy("first", "last").agg(F.sum("n").alias("n")).filter(known), "ngram-counts", free=True)
-    words = counts.filter("last = 0").select("first", "n")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    ngram = F.xxhash64("first", "last").alias("ngram")
+    rows = texts.mapInArrow(in_blocks(partial(count_rows, order=order)), "ngram long, n long")
+    # The logarithm of one is zero: n-grams that occur once add nothing to any sum.
+    counts = stored(rows.groupBy("ngram").agg(F.sum("n").alias("n")).filter("n > 1"), "ngram-counts", free=True)
 
     def summed(part: int) -> DataFrame:
-        own = counts.filter((F.pmod("first", F.lit(parts)) + F.pmod("last", F.lit(parts))) % parts == part)
-        amounts = ngram_amounts(own, words, total, backoff).select(ngram, (F.col("last") == 0).cast("int").alias("word"), "amount")
+        amounts = counts.filter(F.pmod("ngram", F.lit(parts)) == part).select("ngram", F.log("n").alias("amount"))
         found = texts.dropna(subset="doc_id").mapInArrow(
-            in_blocks(partial(posting_rows, part=part, parts=parts)),
-            f"first long, last long, found array<struct<doc_id:{id_type},n:long>>",
+            in_blocks(partial(posting_rows, order=order, part=part, parts=parts)),
+            f"ngram long, found array<struct<doc_id:{id_type},times:long>>",
         )
         sums = (
-            found.select(ngram, "found").join(amounts.hint("shuffle_hash"), "ngram").select("word", "amount", F.inline("found"))
-            .groupBy("doc_id")
-            .agg(F.sum(F.col("n") * F.col("word")).alias("n_words"), F.sum(F.col("n") * F.col("amount")).alias("total"))
+            found.join(amounts.hint("shuffle_hash"), "ngram").select("amount", F.inline("found"))
+            .groupBy("doc_id").agg(F.sum(F.col("times") * F.col("amount")).alias("total"))
         )
         return stored(sums, "ngram-sums", free=True)
 
-    sums = reduce(DataFrame.unionByName, [summed(part) for part in range(parts)])
-    sums = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
-    ids = docs.select("doc_id").dropna().distinct()
-    return ids.join(sums, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("n_words")).alias("log_score")
+    sums = reduce(DataFrame.unionByName, [summed(part) for part in range(parts)]).groupBy("doc_id").agg(F.sum("total").alias("total"))
+    log_score = F.coalesce("total", F.lit(0.0)) + F.col("backoffs") * math.log(backoff) - F.col("texts") * math.log(total)
+    return sizes.dropna(subset="doc_id").join(sums, "doc_id", "left").select(
+        "doc_id", "n_words", F.when(F.col("n_words") > 0, log_score / F.col("n_words")).alias("log_score")
     )

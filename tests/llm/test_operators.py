@@ -1,6 +1,7 @@
 """The text operators on small made-up rows, against plain Python where a result is exact."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -147,16 +148,18 @@ def test_languages(spark):
     assert docs(spark, ["a"]).select(language_column(F.col("text"), none)).first()[0].lang == "und"
 
 
-def test_ngram_scores_equal_direct_count(spark):
-    texts = ["a b a b c", "a b d", None, ""]
-    got = {r.doc_id: (r.n_words, r.log_score) for r in ngram_scores(docs(spark, texts)).collect()}
-    split = [[w.decode() for w in letter_words(t)] for t in texts]
-    words, pairs = [w for s in split for w in s], [p for s in split for p in zip(s, s[1:])]
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_ngram_scores_equal_direct_count(spark, order):
+    texts = ["a b a b c", "a b d", None, "", "a", "b c", "a b c d e a b c a b c"]
+    got = {r.doc_id: (r.n_words, r.log_score) for r in ngram_scores(docs(spark, texts), order=order).collect()}
+    split = [tuple(w.decode() for w in letter_words(t)) for t in texts]
+    counts = Counter(s[i:j] for s in split for i in range(len(s)) for j in range(i + 1, min(i + order, len(s)) + 1))
+    counts[()] = sum(map(len, split))
     for i, s in enumerate(split):
-        logs = [np.log(BACKOFF * words.count(w) / len(words)) for w in s[:1]]
-        for a, b in zip(s, s[1:]):
-            known = pairs.count((a, b)) >= 2
-            logs.append(np.log(pairs.count((a, b)) / words.count(a) if known else BACKOFF * words.count(b) / len(words)))
+        logs = []
+        for end in range(1, len(s) + 1):
+            ngram = s[max(0, end - order) : end]
+            logs.append(np.log(BACKOFF ** (order - len(ngram)) * counts[ngram] / counts[ngram[:-1]]))
         assert got[i] == (len(s), pytest.approx(np.mean(logs)) if s else None)
 
 
