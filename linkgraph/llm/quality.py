@@ -104,12 +104,16 @@ class Shapes(dict):
     """The shape of a word: letters and digits by kind, runs as one character, signs as they are."""
 
     MOST = 300_000
+    #: Longer words, such as paragraphs in scripts without spaces, seldom come again and are not kept.
+    LONGEST = 40
 
     def __missing__(self, word: str) -> str:
-        if len(self) >= self.MOST:
-            self.clear()
-        kinds = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40]]
-        shape = self[word] = "".join(c for i, c in enumerate(kinds) if i == 0 or c != kinds[i - 1])
+        kinds = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word]
+        shape = "".join(c for i, c in enumerate(kinds) if i == 0 or c != kinds[i - 1])
+        if len(word) <= self.LONGEST:
+            if len(self) >= self.MOST:
+                self.clear()
+            self[word] = shape
         return shape
 
 

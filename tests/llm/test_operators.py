@@ -16,7 +16,7 @@ from linkgraph.llm.near_duplicates import close_links, fingerprint, near_duplica
 from linkgraph.llm.nearest_neighbours import chi_square_quantile, nearest_neighbours
 from linkgraph.llm.ngram_scores import BACKOFF, ngram_scores
 from linkgraph.llm.packing import first_fit_decreasing, pack
-from linkgraph.llm.quality import junk_posteriors, learn_quality, quality_column
+from linkgraph.llm.quality import Shapes, junk_posteriors, learn_quality, quality_column
 from linkgraph.llm.texts import letter_words
 from linkgraph.llm.token_counts import count_tokens, token_count_column
 from linkgraph.llm.toxicity import learn_toxicity, toxicity_column
@@ -184,6 +184,10 @@ def test_quality_finds_junk(spark):
     assert posterior["jj"] > 0.9 > 0.1 > posterior["ss"]
 
 
+def test_shapes_cover_whole_words():
+    assert Shapes()["漢字" * 30 + "12。" + "かな" * 30 + "!"] == "a0。a!"
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [*draw.standard_normal((400, 16)).tolist(), *[[1.0] * 16] * 30]
