@@ -54,12 +54,12 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - (1 << 63)
 
 
-def token_lines(text: str | None) -> Iterator[tuple[int, int, list[str]]]:
-    """The number, the hash and the tokens of each line that is not blank."""
+def token_lines(text: str | None) -> Iterator[tuple[int, bytes, list[str]]]:
+    """The number of each line that is not blank, its tokens with a space between them, and its tokens."""
     for number, line in enumerate((text or "").split("\n")):
         tokens = line.split()
         if tokens:
-            yield number, _hash(" ".join(tokens).encode(errors="replace")), tokens
+            yield number, " ".join(tokens).encode(errors="replace"), tokens
 
 
 def least_agreeing(n_tokens: int, fixed: float) -> int:
@@ -78,11 +78,12 @@ class LeafTemplates:
         self.templates: list[tuple[np.ndarray, int, Any]] = []
         self.having: dict[tuple[int, bytes], list[int]] = defaultdict(list)
 
-    def place(self, line: int, doc_id: Any, codes: bytes) -> tuple[int, Any]:
+    def place(self, line: int, doc_id: Any, tokens: np.ndarray) -> tuple[int, Any]:
         """The line and the document of the first template that a line agrees with; itself if there is none."""
-        tokens = np.frombuffer(codes, np.uint32)
         certain = tokens != VARIABLE
-        keys = [(a, codes[4 * a : 4 * b]) for a, b in self.runs if certain[a:b].all()]
+        if np.count_nonzero(certain) < self.least:
+            return line, doc_id
+        keys = [(a, tokens[a:b].tobytes()) for a, b in self.runs if certain[a:b].all()]
         for number in sorted({n for k in keys for n in self.having.get(k, ())}):
             template, *source = self.templates[number]
             if np.count_nonzero((template == tokens) & certain) >= self.least:
@@ -95,13 +96,15 @@ class LeafTemplates:
 
 def under_templates(rows: Iterator[tuple], depth: int, fixed: float) -> Iterator[tuple[int, Any]]:
     """The line and the template's document for those of ``rows (leaf, line, doc_id, tokens)``, sorted, under another line's template."""
+    codes = TokenCodes()
     for _, own in groupby(rows, key=lambda row: row[0]):
         first, second = next(own), next(own, None)
         if second is None:
             continue
-        leaf = LeafTemplates(len(first[3]) // 4, depth, fixed)
+        leaf = LeafTemplates(first[3].count(b" ") + 1, depth, fixed)
         for _, line, doc_id, tokens in chain((first, second), own):
-            template, owner = leaf.place(line, doc_id, tokens)
+            words = tokens.decode().split(" ")
+            template, owner = leaf.place(line, doc_id, np.fromiter(map(codes.__getitem__, words), np.uint32, len(words)))
             if template != line:
                 yield line, owner
 
@@ -112,21 +115,22 @@ def line_templates(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) ->
     arrow_id = to_arrow_type(docs.schema["doc_id"].dataType)
 
     def different_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, seen = TokenCodes(), {}
+        seen = {}
         for batch in batches:
             rows = []
             for at, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"])):
-                for _, line, tokens in token_lines(text.as_py()):
-                    if least_agreeing(len(tokens), fixed) == len(tokens) or (line in seen and seen[line] <= doc_id):
+                for _, joined, tokens in token_lines(text.as_py()):
+                    if least_agreeing(len(tokens), fixed) == len(tokens):
                         continue
-                    coded = np.fromiter(map(codes.__getitem__, tokens), np.uint32, len(tokens))
-                    if np.count_nonzero(coded != VARIABLE) < least_agreeing(len(tokens), fixed):
+                    line = _hash(joined)
+                    if line in seen and seen[line] <= doc_id:
                         continue
                     if len(seen) >= TokenCodes.MOST:
                         seen.clear()
                     seen[line] = doc_id
-                    leaf = _hash(coded[:depth].tobytes() + len(tokens).to_bytes(8))
-                    rows.append((leaf, line, at, coded.tobytes()))
+                    leading = ["0" if DIGIT.search(t) else t for t in tokens[:depth]]
+                    leaf = _hash(" ".join([str(len(tokens)), *leading]).encode(errors="replace"))
+                    rows.append((leaf, line, at, joined))
             if rows:
                 leaves, lines, places, tokens = zip(*rows)
                 ids = batch["doc_id"].take(pa.array(places))
@@ -148,7 +152,7 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -
     one = pa.struct([("line_no", pa.int32()), ("line", pa.int64())])
 
     def prepare():
-        return lambda text: [{"line_no": number, "line": line} for number, line, _ in token_lines(text)]
+        return lambda text: [{"line_no": number, "line": _hash(joined)} for number, joined, _ in token_lines(text)]
 
     numbered = column_function(prepare, "array<struct<line_no:int,line:long>>", pa.list_(one))
     found = stored(docs.select("doc_id", F.explode(numbered("text")).alias("s")).select("doc_id", "s.*"), "lines", free=True)
