@@ -128,7 +128,8 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document, that of the smallest ``doc_id``, left of each group of near duplicates.
 
-    All columns stay. Rows without an id stay too.
+    All columns stay. Rows without an id stay too, and so do all rows that repeat the id
+    of a document that is left.
     """
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_bits=max_bits)
     extra = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
