@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph.llm.centroid_clusters import centroid_clusters
 from linkgraph.llm.decontamination import benchmark_hits, is_contaminated
 from linkgraph.llm.language_id import language_column, learn_languages
 from linkgraph.llm.line_templates import without_recurring_lines
@@ -16,6 +17,8 @@ from linkgraph.llm.nearest_neighbours import nearest_neighbours
 from linkgraph.llm.ngram_scores import ngram_scores
 from linkgraph.llm.packing import pack
 from linkgraph.llm.quality import learn_quality, quality_column
+from linkgraph.llm.source_divergence import source_divergence
+from linkgraph.llm.source_mixing import mix_sources
 from linkgraph.llm.texts import remainder
 from linkgraph.llm.token_counts import token_count_column
 from linkgraph.llm.toxicity import learn_toxicity, toxicity_column
@@ -115,3 +118,27 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all embeddings."""
     vectors = table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's most telling words."""
+    return source_divergence(table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that is half as large again as the corpus and favours some sources."""
+    return mix_sources(table(spark, tables_dir, "documents")).drop("source")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, its squared distance to the centroid, and how tight the clusters are."""
+    members, centroids = centroid_clusters(table(spark, tables_dir, "embeddings"))
+    inertia = F.sum("distance").alias("cluster_inertia")
+    # One row for each centroid.
+    clusters = members.groupBy("cluster").agg(inertia).join(centroids, "cluster").select(
+        "cluster",
+        "cluster_inertia",
+        F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
