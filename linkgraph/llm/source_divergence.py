@@ -12,8 +12,7 @@ occurrence, so all figures are exact.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -29,8 +28,8 @@ from linkgraph.llm.texts import LETTERS, stored
 PREFIX_BYTES = (4, 8)
 #: Bits that stand for the prefixes kept by a pass: eight megabytes.
 BITS = 1 << 26
-#: Different terms that a task holds before it hands on their counts.
-MOST_TERMS = 400_000
+#: Words that a task holds before it hands on their counts; a longer document is held whole.
+BLOCK_WORDS = 3_000_000
 ROWS_AT_ONCE, RUN_BYTES = 50_000, 1 << 20
 SHARE = 1_000_000_000
 #: Terms whose shares are compared at once, and numbers in one matrix of shares.
@@ -65,48 +64,91 @@ class KeptPrefixes:
             bitmap[row] = np.frombuffer(bits, np.uint8)
         self.bitmap = bitmap.tobytes()
 
-    def may_have(self, lang: str) -> Callable[[bytes], bool]:
-        """Whether a term's prefix can be among those of a language."""
-        seed, bitmap, length = xxhash.xxh64_intdigest(lang.encode(), 42), self.bitmap, self.length
-
-        def test(term: bytes) -> bool:
-            place = xxhash.xxh64_intdigest(term[:length], seed) & (BITS - 1)
-            return bool(bitmap[place >> 3] >> (place & 7) & 1)
-
-        return test
+    def may_have(self, lang: str, terms: list[bytes]) -> np.ndarray:
+        """Which terms' prefixes can be among those of a language."""
+        seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+        places = np.fromiter((xxhash.xxh64_intdigest(t[: self.length], seed) for t in terms), np.uint64, len(terms)) & np.uint64(BITS - 1)
+        return np.frombuffer(self.bitmap, np.uint8)[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+class Numbers(dict):
+    """Numbers values in the order they come in."""
+
+    def __missing__(self, value) -> int:
+        number = self[value] = len(self)
+        return number
+
+
+class Block:
+    """Some documents as numbered terms, with the number of each one's language and source."""
+
+    def __init__(self) -> None:
+        self.terms, self.langs, self.sources = Numbers(), Numbers(), Numbers()
+        self.documents: list[np.ndarray] = []
+        self.groups: list[tuple[int, int]] = []
+        self.size = 0
+
+    def add(self, text: bytes | None, lang: str, source: str) -> None:
+        runs = [np.fromiter(map(self.terms.__getitem__, run), np.int32, len(run)) for run in term_runs(text)]
+        if runs:
+            self.documents.append(np.concatenate(runs))
+            self.groups.append((self.langs[lang], self.sources[source]))
+            self.size += len(self.documents[-1])
+
+    def counts(self, length: int | None, kept: KeptPrefixes | None) -> pa.RecordBatch:
+        """``lang, source, term, n, documents``; see :func:`count_terms`."""
+        names, words = list(self.terms), np.concatenate(self.documents).astype(np.int64)
+        if length:
+            prefixes = Numbers()
+            words = np.fromiter((prefixes[name[:length]] for name in names), np.int64, len(names))[words]
+            names = list(prefixes)
+        document = np.repeat(np.arange(len(self.documents)), [len(d) for d in self.documents])
+        lang, source = np.array(self.groups).T
+        # Sorted by language and term, so that these are in the same order as the rows below.
+        pairs = np.unique(document * len(names) + words)
+        used, documents = np.unique(lang[pairs // len(names)] * len(names) + pairs % len(names), return_counts=True)
+        if length:
+            rows, n, first = used, documents, np.arange(len(used))
+            of_source = np.zeros(len(rows), np.int64)
+        else:
+            keys = (lang[document] * len(names) + words) * len(self.sources) + source[document]
+            rows, n = np.unique(keys, return_counts=True)
+            rows, of_source = np.divmod(rows, len(self.sources))
+            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])[: len(rows)])
+        in_documents = np.zeros(len(rows), np.int64)
+        in_documents[first] = documents
+        of_lang, term = np.divmod(rows, max(len(names), 1))
+        columns = [pa.array(self.langs, pa.string()).take(pa.array(of_lang)), pa.array(self.sources, pa.string()).take(pa.array(of_source)),
+                   pa.array(names, pa.binary()).take(pa.array(term)), n, in_documents]
+        found = pa.record_batch(columns, names=["lang", "source", "term", "n", "documents"])
+        if kept:
+            possible = np.zeros(len(self.langs) * len(names), bool)
+            for name, number in self.langs.items():
+                own = used[used // len(names) == number]
+                possible[own] = kept.may_have(name, [names[i] for i in own % len(names)])
+            found = found.filter(pa.array(possible[rows]))
+        return found
 
 
 def count_terms(batches: Iterator[pa.RecordBatch], length: int | None, kept: KeptPrefixes | None) -> Iterator[pa.RecordBatch]:
     """``lang, source, term, n, documents`` for the terms of some documents, or for their prefixes of ``length`` bytes.
 
-    Prefixes are counted by documents only, for all sources of a language together.
+    ``n`` counts the uses in a source. ``documents`` counts those of the whole language; only one
+    of a term's sources has it. Prefixes are counted by documents only, under any source.
     """
-    uses, documents, held = defaultdict(Counter), defaultdict(Counter), 0
+    block = Block()
 
     def rows() -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in documents.items():
-            terms = list(filter(kept.may_have(lang), counts) if kept else counts)
-            for at in range(0, len(terms), ROWS_AT_ONCE):
-                some = terms[at : at + ROWS_AT_ONCE]
-                names = [pa.repeat(pa.scalar(name, pa.string()), len(some)) for name in (lang, source)]
-                numbers = [pa.array((c[t] for t in some), pa.int64()) for c in (uses[lang, source], counts)]
-                yield pa.record_batch([*names, pa.array(some, pa.binary()), *numbers], names=["lang", "source", "term", "n", "documents"])
+        if block.size:
+            found = block.counts(length, kept)
+            yield from (found.slice(at, ROWS_AT_ONCE) for at in range(0, len(found), ROWS_AT_ONCE))
 
     for batch in batches:
         for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-            found, group = set(), (lang, None if length else source)
-            for terms in term_runs(text.as_py()):
-                if length:
-                    found |= {term[:length] for term in set(terms)}
-                else:
-                    uses[group].update(terms)
-                    found.update(terms)
-            before = len(documents[group])
-            documents[group].update(found)
-            held += len(documents[group]) - before
-            if held > MOST_TERMS:
+            block.add(text.as_py(), lang, source)
+            if block.size > BLOCK_WORDS:
                 yield from rows()
-                uses, documents, held = defaultdict(Counter), defaultdict(Counter), 0
+                block = Block()
     yield from rows()
 
 

@@ -88,7 +88,7 @@ def test_long_texts_are_cut_between_terms(monkeypatch):
 
 
 def test_terms_are_handed_on_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(sd, "MOST_TERMS", 2)
+    monkeypatch.setattr(sd, "BLOCK_WORDS", 6)
     rows = [("one two three four", "en", "a"), ("one two three five", "en", "b"), ("one two", "en", "b")]
     table = corpus(spark, rows).coalesce(1).select("lang", "source", F.encode("text", "UTF-8").alias("text")).toArrow()
     out = [r for b in sd.count_terms(iter(table.to_batches()), None, None) for r in b.to_pylist()]
