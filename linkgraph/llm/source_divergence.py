@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm.texts import LETTERS, stored
 
-#: Bytes of the prefixes that each pass but the last counts.
-PREFIX_BYTES = (4, 8)
+#: Bytes of the prefixes that each pass but the last counts; six, with a document's number, make a 64-bit key.
+PREFIX_BYTES = (3, 6)
+BLOCK_DOCUMENTS, BLOCK_BYTES = 1 << 15, 32 << 20
 #: Bits that stand for the prefixes kept by a pass: eight megabytes.
 BITS = 1 << 26
 #: Words that a task holds before it hands on their counts; a longer document is held whole.
@@ -36,16 +38,13 @@ SHARE = 1_000_000_000
 BLOCK_TERMS, MATRIX = 50_000, 4_000_000
 
 
-def term_runs(text: bytes | None) -> Iterator[list[bytes]]:
-    """The terms of a UTF-8 text, about a megabyte of text at a time.
-
-    Terms are runs of ASCII letters and characters outside ASCII; only A-Z are lower-cased.
-    """
-    data, at = (text or b"").translate(LETTERS), 0
+def cut_at_spaces(data: bytes) -> Iterator[bytes]:
+    """Some bytes in runs of about a megabyte that end at spaces."""
+    at = 0
     while at < len(data):
         end = data.find(b" ", at + RUN_BYTES)
         end = len(data) if end < 0 else end
-        yield data[at:end].split()
+        yield data[at:end]
         at = end
 
 
@@ -79,90 +78,120 @@ class Numbers(dict):
         return number
 
 
-class Block:
-    """Some documents as numbered terms, with the number of each one's language and source."""
-
-    def __init__(self) -> None:
-        self.terms, self.langs, self.sources = Numbers(), Numbers(), Numbers()
-        self.documents: list[np.ndarray] = []
-        self.groups: list[tuple[int, int]] = []
-        self.size = 0
-
-    def add(self, text: bytes | None, lang: str, source: str) -> None:
-        runs = [np.fromiter(map(self.terms.__getitem__, run), np.int32, len(run)) for run in term_runs(text)]
-        if runs:
-            self.documents.append(np.concatenate(runs))
-            self.groups.append((self.langs[lang], self.sources[source]))
-            self.size += len(self.documents[-1])
-
-    def counts(self, length: int | None, kept: KeptPrefixes | None) -> pa.RecordBatch:
-        """``lang, source, term, n, documents``; see :func:`count_terms`."""
-        names, words = list(self.terms), np.concatenate(self.documents).astype(np.int64)
-        if length:
-            prefixes = Numbers()
-            words = np.fromiter((prefixes[name[:length]] for name in names), np.int64, len(names))[words]
-            names = list(prefixes)
-        document = np.repeat(np.arange(len(self.documents)), [len(d) for d in self.documents])
-        lang, source = np.array(self.groups).T
-        # Sorted by language and term, so that these are in the same order as the rows below.
-        pairs = np.unique(document * len(names) + words)
-        used, documents = np.unique(lang[pairs // len(names)] * len(names) + pairs % len(names), return_counts=True)
-        if length:
-            rows, n, first = used, documents, np.arange(len(used))
-            of_source = np.zeros(len(rows), np.int64)
-        else:
-            keys = (lang[document] * len(names) + words) * len(self.sources) + source[document]
-            rows, n = np.unique(keys, return_counts=True)
-            rows, of_source = np.divmod(rows, len(self.sources))
-            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])[: len(rows)])
-        in_documents = np.zeros(len(rows), np.int64)
-        in_documents[first] = documents
-        of_lang, term = np.divmod(rows, max(len(names), 1))
-        columns = [pa.array(self.langs, pa.string()).take(pa.array(of_lang)), pa.array(self.sources, pa.string()).take(pa.array(of_source)),
-                   pa.array(names, pa.binary()).take(pa.array(term)), n, in_documents]
-        found = pa.record_batch(columns, names=["lang", "source", "term", "n", "documents"])
-        if kept:
-            possible = np.zeros(len(self.langs) * len(names), bool)
-            for name, number in self.langs.items():
-                own = used[used // len(names) == number]
-                possible[own] = kept.may_have(name, [names[i] for i in own % len(names)])
-            found = found.filter(pa.array(possible[rows]))
-        return found
-
-
-def count_terms(batches: Iterator[pa.RecordBatch], length: int | None, kept: KeptPrefixes | None) -> Iterator[pa.RecordBatch]:
-    """``lang, source, term, n, documents`` for the terms of some documents, or for their prefixes of ``length`` bytes.
+def prefix_keys(data: np.ndarray, ends: np.ndarray, first: int, length: int) -> np.ndarray:
+    """Document and prefix, as one number, of each different pair in some documents' terms; ``ends`` has the documents' ends."""
+    is_term = np.concatenate(([False], data != ord(" "), [False] * length))
+    starts = np.flatnonzero(is_term[1:] & ~is_term[:-1])
+    data, inside, prefix = np.append(data, np.zeros(length, np.uint8)), np.ones(len(starts), bool), np.zeros(len(starts), np.int64)
+    for k in range(length):
+        inside &= is_term[starts + k + 1]
+        prefix = prefix * 256 + data[starts + k] * inside
+    counts = np.diff(np.searchsorted(starts, ends), prepend=0)
+    return np.unique(np.repeat(np.arange(first, first + len(ends)), counts) << 8 * PREFIX_BYTES[-1] | prefix)
+
+
+def count_prefixes(batches: Iterator[pa.RecordBatch], length: int, kept: KeptPrefixes | None) -> Iterator[pa.RecordBatch]:
+    """``lang, term, documents``: how many documents of a block have each prefix of ``length`` bytes."""
+    bits = 8 * PREFIX_BYTES[-1]
+
+    def rows(langs: list[str], keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        names, pairs = Numbers(), np.unique(np.concatenate(keys))
+        number = np.array([names[lang] for lang in langs])
+        found, documents = np.unique(number[pairs >> bits] << bits | pairs & (1 << bits) - 1, return_counts=True)
+        for lang, own in names.items():
+            at = np.flatnonzero(found >> bits == own)
+            # Big-endian from the left end, so that the zeros after a short term are cut off.
+            terms = (found[at] << 64 - 8 * length).astype(">i8").view("S8").tolist()
+            if kept:
+                possible = kept.may_have(lang, terms)
+                terms, at = list(compress(terms, possible)), at[possible]
+            yield pa.record_batch([pa.repeat(lang, len(terms)), pa.array(terms, pa.binary()), documents[at]], names=["lang", "term", "documents"])
+
+    langs, keys, held = [], [], 0
+    for batch in batches:
+        texts, at = batch["text"].to_pylist(), 0
+        while at < len(texts):
+            some, size = [], 0
+            while at < len(texts) and size < RUN_BYTES and len(langs) + len(some) < BLOCK_DOCUMENTS:
+                some.append(texts[at].translate(LETTERS))
+                size, at = size + len(some[-1]) + 1, at + 1
+            first = len(langs)
+            langs += batch["lang"].slice(at - len(some), len(some)).to_pylist()
+            if len(some) == 1:
+                runs = [np.frombuffer(run, np.uint8) for run in cut_at_spaces(some[0])]
+                keys += [prefix_keys(run, np.array([len(run)]), first, length) for run in runs]
+            else:
+                data = np.frombuffer(b" ".join(some), np.uint8)
+                keys.append(prefix_keys(data, np.cumsum([len(text) + 1 for text in some]), first, length))
+            held += size
+            if held > BLOCK_BYTES or len(langs) >= BLOCK_DOCUMENTS:
+                yield from rows(langs, keys)
+                langs, keys, held = [], [], 0
+    if langs:
+        yield from rows(langs, keys)
+
+
+def term_counts(documents: list[np.ndarray], groups: list[tuple[int, int]], terms: Numbers, langs: Numbers, sources: Numbers, kept: KeptPrefixes) -> pa.RecordBatch:
+    """The rows of :func:`count_terms` for documents of numbered terms, each with the numbers of its language and source."""
+    names, words = list(terms), np.concatenate(documents).astype(np.int64)
+    document = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+    lang, source = np.array(groups).T
+    pairs = np.unique(document * len(names) + words)
+    used, n_documents = np.unique(lang[pairs // len(names)] * len(names) + pairs % len(names), return_counts=True)
+    rows, n = np.unique((lang[document] * len(names) + words) * len(sources) + source[document], return_counts=True)
+    rows, of_source = np.divmod(rows, len(sources))
+    # The first row of each language and term; they are in the same order as those of "used".
+    first, in_documents = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])), np.zeros(len(rows), np.int64)
+    in_documents[first] = n_documents
+    possible = np.zeros(len(langs) * len(names), bool)
+    for name, number in langs.items():
+        own = used[used // len(names) == number]
+        possible[own] = kept.may_have(name, [names[i] for i in own % len(names)])
+    of_lang, term = np.divmod(rows, len(names))
+    taken = [pa.array(values, kind).take(pa.array(at)) for values, kind, at in
+             ((langs, pa.string(), of_lang), (sources, pa.string(), of_source), (names, pa.binary(), term))]
+    return pa.record_batch([*taken, n, in_documents], names=["lang", "source", "term", "n", "documents"]).filter(pa.array(possible[rows]))
+
+
+def count_terms(batches: Iterator[pa.RecordBatch], kept: KeptPrefixes) -> Iterator[pa.RecordBatch]:
+    """``lang, source, term, n, documents`` of a block's terms whose prefixes are kept.
 
     ``n`` counts the uses in a source. ``documents`` counts those of the whole language; only one
-    of a term's sources has it. Prefixes are counted by documents only, under any source.
+    of a term's sources has it.
     """
-    block = Block()
 
     def rows() -> Iterator[pa.RecordBatch]:
-        if block.size:
-            found = block.counts(length, kept)
+        if documents:
+            found = term_counts(documents, groups, terms, langs, sources, kept)
             yield from (found.slice(at, ROWS_AT_ONCE) for at in range(0, len(found), ROWS_AT_ONCE))
 
+    documents, groups, size, terms, langs, sources = [], [], 0, Numbers(), Numbers(), Numbers()
     for batch in batches:
         for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-            block.add(text.as_py(), lang, source)
-            if block.size > BLOCK_WORDS:
+            runs = [run.split() for run in cut_at_spaces(text.as_py().translate(LETTERS))]
+            numbers = [np.fromiter(map(terms.__getitem__, run), np.int32, len(run)) for run in runs if run]
+            if numbers:
+                documents.append(np.concatenate(numbers))
+                groups.append((langs[lang], sources[source]))
+                size += len(documents[-1])
+            if size > BLOCK_WORDS:
                 yield from rows()
-                block = Block()
+                documents, groups, size, terms = [], [], 0, Numbers()
     yield from rows()
 
 
 def kept_terms(docs: DataFrame, least: int = 3) -> DataFrame:
-    """``lang, term, n, sources``: the terms that at least ``least`` rows of a language have.
+    """``lang, term, n, sources``: the terms that at least ``least`` rows of a language have; no column may be null.
 
+    Terms are runs of ASCII letters and characters outside ASCII; only A-Z are lower-cased.
     ``sources`` lists the sources that use the term, with their counts ``n``.
     """
-    texts = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
-    schema, kept = "lang string, source string, term binary, n long, documents long", None
+    texts, kept = docs.select("lang", "source", F.col("text").cast("binary").alias("text")), None
     for length in PREFIX_BYTES:
-        counts = texts.mapInArrow(partial(count_terms, length=length, kept=kept), schema).groupBy("lang", "term")
-        kept = KeptPrefixes(length, counts.agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= least))
-    rows = texts.mapInArrow(partial(count_terms, length=None, kept=kept), schema)
+        rows = texts.select("lang", "text").mapInArrow(partial(count_prefixes, length=length, kept=kept), "lang string, term binary, documents long")
+        counts = rows.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
+        kept = KeptPrefixes(length, counts.filter(F.col("documents") >= least))
+    rows = texts.mapInArrow(partial(count_terms, kept=kept), "lang string, source string, term binary, n long, documents long")
     # Tasks have summed up their rows; dealt by term once, they serve both groupings.
     by_source = rows.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     found = by_source.groupBy("lang", "term").agg(

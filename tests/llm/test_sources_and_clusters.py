@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,19 +82,26 @@ def test_shares_are_exact_for_large_counts(spark):
     assert [r[0] for r in table.select(sd.share(F.col("n"), F.col("total"))).collect()] == want
 
 
-def test_long_texts_are_cut_between_terms(monkeypatch):
-    monkeypatch.setattr(sd, "RUN_BYTES", 5)
-    text = "Aé bcdefghijk  l mno".encode()
-    assert [t for run in sd.term_runs(text) for t in run] == ["aé".encode(), b"bcdefghijk", b"l", b"mno"]
+@pytest.mark.parametrize("sizes", [{"RUN_BYTES": 5}, {"BLOCK_WORDS": 3, "BLOCK_BYTES": 20}, {"BLOCK_DOCUMENTS": 2}])
+def test_texts_are_counted_in_parts(monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(sd, name, size)
+    texts = ["Ab é abcdefgh  ab", "", "abcdefxy é", "ab", "abcd1ab", "漢字漢字"] * 2
+    langs = ["x", "x", "y", "x", "y", "x"] * 2
+    batch = pa.record_batch([langs, ["s"] * 12, pa.array([t.encode() for t in texts])], names=["lang", "source", "text"])
+    terms = [re.findall("[^\x00-\x40\x5b-\x60\x7b-\x7f]+", t.lower()) for t in texts]
 
+    class All:
+        may_have = staticmethod(lambda lang, terms: np.ones(len(terms), bool))
 
-def test_terms_are_handed_on_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(sd, "BLOCK_WORDS", 6)
-    rows = [("one two three four", "en", "a"), ("one two three five", "en", "b"), ("one two", "en", "b")]
-    table = corpus(spark, rows).coalesce(1).select("lang", "source", F.encode("text", "UTF-8").alias("text")).toArrow()
-    out = [r for b in sd.count_terms(iter(table.to_batches()), None, None) for r in b.to_pylist()]
-    assert Counter({t: sum(r["documents"] for r in out if r["term"] == t) for t in {r["term"] for r in out}}) == {
-        b"one": 3, b"two": 3, b"three": 2, b"four": 1, b"five": 1}
+    def total(batches, column):
+        return sum((Counter({(r["lang"], r["term"]): r[column]}) for b in batches for r in b.to_pylist()), Counter())
+
+    for length in (3, 6):
+        want = Counter((lang, p) for lang, own in zip(langs, terms) for p in {t.encode()[:length] for t in own})
+        assert total(sd.count_prefixes(iter([batch]), length, All), "documents") == want
+    assert total(sd.count_terms(iter([batch]), All), "documents") == Counter((g, t.encode()) for g, own in zip(langs, terms) for t in set(own))
+    assert total(sd.count_terms(iter([batch]), All), "n") == Counter((g, t.encode()) for g, own in zip(langs, terms) for t in own)
 
 
 def expected_targets(sizes, weights, words, most):
