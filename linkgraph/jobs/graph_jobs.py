@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from linkgraph.graph import Graph, clean_edges, load_graph, valid_graph
 from linkgraph.jobs.context import kept, saved_components, saved_graph, saved_pagerank
 from linkgraph.operators import patterns, quality, ranking, reshape, stats
+from linkgraph.operators.bridges import component_bridges as bridges_of
 from linkgraph.operators.components import connected_components as components_of
 from linkgraph.operators.pagerank import pagerank as pagerank_of
 from linkgraph.operators.pagerank import transition_weights as weights_of
 from linkgraph.operators.paths import shortest_paths as all_shortest_paths
 from linkgraph.operators.redirects import redirect_chains as follow_redirects
+from linkgraph.operators.related import related_articles as related_of
+from linkgraph.operators.strong_components import strong_components as strong_components_of
 from linkgraph.plans.report import graph_report
 from linkgraph.session import fresh_folder
 from linkgraph.sinks import exports
@@ -70,6 +73,23 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_components(spark, tables_dir)
 
 
+def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that readers can reach from each other in both directions: the wiki's navigable core and its islands."""
+    g = _g(spark, tables_dir)
+    return strong_components_of(spark, g.vertices, g.edges)
+
+
+def component_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that alone hold two parts of the link graph together."""
+    g = _g(spark, tables_dir)
+    return bridges_of(spark, g.vertices, g.edges)
+
+
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five reading suggestions for each article: those most often linked together with it."""
+    return related_of(_g(spark, tables_dir))
+
+
 def component_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.component_count(saved_components(spark, tables_dir))
 

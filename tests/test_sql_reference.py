@@ -13,6 +13,8 @@ from linkgraph.operators import pagerank as pr
 from linkgraph.operators import patterns as pt
 from linkgraph.operators import quality as q
 from linkgraph.operators import ranking as rk
+from linkgraph.operators import related as rl
+from linkgraph.operators import strong_components as sc
 from linkgraph.operators import stats as st
 from linkgraph.plans import report as rp
 from linkgraph.sources import categories as cat
@@ -48,6 +50,8 @@ CASES = {
     "sanitize_labels": (gj.sanitize_labels, q.SANITIZE_LABELS_SQL),
     "align_columns": (gj.align_columns, q.ALIGN_COLUMNS_SQL),
     "connected_components": (gj.connected_components, cc.CONNECTED_COMPONENTS_SQL),
+    "strong_components": (gj.strong_components, sc.STRONG_COMPONENTS_SQL),
+    "related_articles": (gj.related_articles, rl.RELATED_ARTICLES_SQL),
     "component_count": (gj.component_count, cc.COMPONENT_COUNT_SQL),
     "component_size_distribution": (gj.component_size_distribution, cc.COMPONENT_SIZE_DISTRIBUTION_SQL),
     "top_components": (gj.top_components, cc.TOP_COMPONENTS_SQL),
