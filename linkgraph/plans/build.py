@@ -2,8 +2,10 @@
 
 Every stage writes one Parquet table under ``<graph_root>/<stage>`` (overwriting)
 and the next stage reads it back, so the lineage is cut at each stage and a rerun
-resumes from the first stage whose table is missing. Vertex and edge counts are
-logged after each stage.
+resumes from the first stage whose table is missing. A table also names the inputs and
+options it depends on: when only some inputs have changed, only the stages that use them
+run again. So late clicks leave the parsed dump, the components and the ranks as they
+are. The number of rows is logged after each stage.
 
 Stages, in order::
 
@@ -22,6 +24,8 @@ Stages, in order::
     vertices_categorised  + tag, category
     vertices            + clickstream
     edges               distinct src, dst + internal_clickstream
+    components          id, component
+    ranks               id, pagerank of the ranked subgraph
     vertices_cc         + component
     vertices_final      + pagerank (null outside the ranked subgraph)
     edges_final         + weight
@@ -33,6 +37,7 @@ import hashlib
 import json
 import logging
 import posixpath
+import re
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -47,7 +52,7 @@ from linkgraph.operators import extract
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.enrich import edge_clicks, vertex_categories, vertex_clicks
 from linkgraph.operators.pagerank import DEFAULT_ITERATIONS, DEFAULT_RESET, pagerank, transition_weights
-from linkgraph.session import file_states, mark, marks, path_exists
+from linkgraph.session import file_states, fresh_folder, mark, marks, path_exists
 from linkgraph.sources import categories as cats
 from linkgraph.sources import clickstream as cs
 from linkgraph.sources import dump
@@ -56,25 +61,34 @@ log = logging.getLogger(__name__)
 
 ORIGIN_MARK = "_built_from_"
 
-STAGES = (
-    "categories",
-    "block_edges",
-    "block_offsets",
-    "page_facts",
-    "vertices_raw",
-    "links_raw",
-    "dump_rejects",
-    "clicks_typed",
-    "clicks_external",
-    "clicks_link",
-    "clickstream_rejects",
-    "vertices_categorised",
-    "vertices",
-    "edges",
-    "vertices_cc",
-    "vertices_final",
-    "edges_final",
-)
+# Inputs and options that stages depend on, directly or through other stages.
+_DUMP = ("dump_blocks", "clean_tags")
+_LISTS, _CLICKS = ("category_lists",), ("clickstream_lines",)
+_TOPICS = (*_DUMP, *_LISTS, "tag_position")
+_RANKS = (*_TOPICS, "iterations", "reset")
+
+#: Every stage in order, with what it depends on.
+STAGES = {
+    "categories": _LISTS,
+    "block_edges": _DUMP,
+    "block_offsets": _DUMP,
+    "page_facts": _DUMP,
+    "vertices_raw": _DUMP,
+    "links_raw": _DUMP,
+    "dump_rejects": _DUMP,
+    "clicks_typed": _CLICKS,
+    "clicks_external": _CLICKS,
+    "clicks_link": _CLICKS,
+    "clickstream_rejects": _CLICKS,
+    "vertices_categorised": _TOPICS,
+    "vertices": (*_TOPICS, *_CLICKS),
+    "edges": (*_DUMP, *_CLICKS),
+    "components": _DUMP,
+    "ranks": _RANKS,
+    "vertices_cc": (*_TOPICS, *_CLICKS),
+    "vertices_final": (*_RANKS, *_CLICKS),
+    "edges_final": (*_RANKS, *_CLICKS),
+}
 
 #: Stages that only a dump in blocks has.
 BLOCK_STAGES = ("block_edges", "block_offsets")
@@ -127,18 +141,25 @@ class GraphBuild:
     _block_parts: DataFrame | None = None
 
     @cached_property
-    def origin(self) -> str:
-        """A file name that stands for the inputs and options; a finished stage table holds it.
+    def _states(self) -> dict[str, object]:
+        """Each input and option in a form that changes with its content."""
+        found = {name: getattr(self, name) for name in ("tag_position", "clean_tags", "iterations", "reset")}
+        for name in ("dump_blocks", "clickstream_lines", "category_lists"):
+            df = getattr(self.inputs, name)
+            # Spark numbers columns anew in each session.
+            plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+            found[name] = [file_states(self.spark, df) or uuid.uuid4().hex, plan, df.schema.json()]
+        return found
+
+    def origin(self, stage: str) -> str:
+        """A file name that stands for all that a stage depends on; its finished table holds it.
 
         Tables of other inputs or options are built anew. Inputs are told apart by their
-        files' names, sizes and times: pass ``resume=False`` for another selection from the
-        same files. Inputs that no file holds are never recognised as those of an earlier build.
+        files' names, sizes and times and by the way they are read, such as a filter. Inputs that
+        no file holds are never recognised as those of an earlier build.
         """
-        frames = (self.inputs.dump_blocks, self.inputs.clickstream_lines, self.inputs.category_lists)
-        files = [file_states(self.spark, df) or uuid.uuid4().hex for df in frames]
-        options = [self.tag_position, self.clean_tags, self.iterations, self.reset]
-        plans = [df.schema.json() for df in frames]
-        return ORIGIN_MARK + hashlib.sha256(json.dumps([files, options, plans]).encode()).hexdigest()[:32]
+        used = json.dumps([self._states[name] for name in STAGES[stage]])
+        return ORIGIN_MARK + hashlib.sha256(used.encode()).hexdigest()[:32]
 
     def path(self, stage: str) -> str:
         return posixpath.join(self.root, stage)
@@ -146,7 +167,7 @@ class GraphBuild:
     def table(self, stage: str) -> DataFrame:
         """The stage table, computing it (and every stage it needs) first when missing."""
         p = self.path(stage)
-        if stage not in self._written and not (self.resume and path_exists(self.spark, posixpath.join(p, self.origin))):
+        if stage not in self._written and not (self.resume and path_exists(self.spark, posixpath.join(p, self.origin(stage)))):
             start = time.monotonic()
             df = getattr(self, f"_stage_{stage}")()
             self._write(stage, df)
@@ -156,7 +177,7 @@ class GraphBuild:
 
     def _write(self, stage: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(stage))
-        mark(self.spark, self.path(stage), self.origin)
+        mark(self.spark, self.path(stage), self.origin(stage))
         n = self.spark.read.parquet(self.path(stage)).count()
         log.info("stage %s: %d rows", stage, n)
 
@@ -251,15 +272,17 @@ class GraphBuild:
     def _stage_edges(self) -> DataFrame:
         return edge_clicks(self.table("links_raw"), self.table("clicks_link"))
 
+    def _stage_components(self) -> DataFrame:
+        return connected_components(self.spark, self.table("vertices_raw"), self.table("links_raw"))
+
+    def _stage_ranks(self) -> DataFrame:
+        return pagerank(self.spark, self.table("vertices_categorised"), self.table("links_raw"), self.iterations, self.reset)
+
     def _stage_vertices_cc(self) -> DataFrame:
-        v = self.table("vertices")
-        cc = connected_components(self.spark, v, self.table("edges"))
-        return v.join(cc, "id", "left")
+        return self.table("vertices").join(self.table("components"), "id", "left")
 
     def _stage_vertices_final(self) -> DataFrame:
-        v = self.table("vertices_cc")
-        ranks = pagerank(self.spark, v, self.table("edges"), self.iterations, self.reset)
-        return v.join(ranks, "id", "left")
+        return self.table("vertices_cc").join(self.table("ranks"), "id", "left")
 
     def _stage_edges_final(self) -> DataFrame:
         e = self.table("edges")
@@ -275,6 +298,20 @@ def open_built_graph(spark: SparkSession, root: str) -> Graph:
     return Graph(*(spark.read.parquet(side) for side in sides))
 
 
+def rebuild(build: GraphBuild) -> DataFrame:
+    """Bring the finished graph under ``build.root`` up to date with ``build.inputs`` and tell which pages' visits changed.
+
+    Returns ``id, before, after`` for every page of either graph whose ``clickstream`` differs,
+    null standing for no data. Only stages whose inputs have changed run again.
+    """
+    spark, earlier = build.spark, fresh_folder(build.spark, "earlier-visits")
+    # The old table is gone once the new one is written.
+    open_built_graph(spark, build.root).vertices.select("id", F.col("clickstream").alias("before")).write.parquet(earlier)
+    after = build.run().vertices.select("id", F.col("clickstream").alias("after"))
+    both = spark.read.parquet(earlier).join(after, "id", "full")
+    return both.filter(~F.col("before").eqNullSafe(F.col("after"))).select("id", "before", "after")
+
+
 def important_links(g: Graph, minimum: float = 1.0) -> DataFrame:
     """The edges of a built graph between pages whose PageRank, rounded to six decimals, exceeds ``minimum``; 1 is the mean."""
     ranked = g.vertices.filter(F.round("pagerank", 6) > minimum)

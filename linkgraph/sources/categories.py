@@ -7,6 +7,7 @@ subcategory listed under several topics takes the first topic in the fixed order
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +49,13 @@ def category_scan(lists: DataFrame) -> DataFrame:
 
 
 def read_category_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve headed CSV lists of a folder as ``list_file, title, ...`` rows."""
+    """The twelve headed CSV lists of a folder as ``list_file, title, ...`` rows.
+
+    A list can also be a folder of part files. Quotes inside values are doubled.
+    """
     paths = [posixpath.join(folder, f"{t}{LIST_SUFFIX}") for t in TOPICS]
-    df = spark.read.csv(paths, header=True, schema=LIST_COLUMNS, enforceSchema=False)
-    return df.withColumn("list_file", F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1))
+    df = spark.read.csv(paths, header=True, schema=LIST_COLUMNS, enforceSchema=False, escape='"', multiLine=True)
+    return df.withColumn("list_file", F.regexp_extract(F.input_file_name(), rf"([^/]*{re.escape(LIST_SUFFIX)})(/[^/]*)?$", 1))
 
 
 def map_categories(scan: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """The dump → graph build against the plain-Python rules in ``brute``."""
 
 import math
+import os
 from collections import Counter
 
 import brute
 import pytest
 from linkgraph_testdata import tables
+from pyspark.sql import functions as F
 
 from linkgraph.jobs import build_jobs as bj
+from linkgraph.plans.build import STAGES, BuildInputs, GraphBuild, open_built_graph, rebuild
+from linkgraph.tables import read_table
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
 
@@ -139,10 +143,6 @@ def test_intermediate_stages(spark, data):
 
 def test_same_name_with_new_inputs(spark, scratch):
     # Made-up clickstream: the second month has another count and is written over the first month's files.
-    import os
-
-    from linkgraph.plans.build import BuildInputs, GraphBuild
-
     def stored(name, rows, schema):
         path = os.path.join(scratch, name)
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(path)
@@ -162,9 +162,26 @@ def test_same_name_with_new_inputs(spark, scratch):
 
 
 def test_origin_follows_files_and_options(spark, data):
-    from linkgraph.plans.build import BuildInputs, GraphBuild
-    from linkgraph.tables import read_table
-
     inputs = BuildInputs(*(read_table(spark, data, t) for t in ("dump_blocks", "clickstream_lines", "category_lists")))
     one, same, other = GraphBuild(spark, "r", inputs), GraphBuild(spark, "r", inputs), GraphBuild(spark, "r", inputs, tag_position=1)
-    assert one.origin == same.origin != other.origin
+    fewer = GraphBuild(spark, "r", BuildInputs(inputs.dump_blocks, inputs.clickstream_lines.filter("line_no > 1"), inputs.category_lists))
+    assert [one.origin(s) for s in STAGES] == [same.origin(s) for s in STAGES]
+    assert one.origin("vertices_raw") == other.origin("vertices_raw") == fewer.origin("vertices_raw")
+    assert len({b.origin("vertices_final") for b in (one, other, fewer)}) == 3
+
+
+def test_rebuild_with_late_clicks(spark, data, scratch):
+    tables = [read_table(spark, data, t) for t in ("dump_blocks", "clickstream_lines", "category_lists")]
+    late = F.col("source_file").endswith("-late.tsv")
+    first = GraphBuild(spark, scratch, BuildInputs(tables[0], tables[1].filter(~late), tables[2]))
+    before = {r.id: r.clickstream for r in first.run().vertices.collect()}
+    times = {stage: os.stat(os.path.join(scratch, stage, "_SUCCESS")).st_mtime_ns for stage in STAGES}
+    changed = {r.id: (r.before, r.after) for r in rebuild(GraphBuild(spark, scratch, BuildInputs(*tables))).collect()}
+    want, want_edges = brute.build(data)
+    assert changed == {i: (before[i], v["clickstream"]) for i, v in want.items() if v["clickstream"] != before[i]} and changed
+    again = {stage for stage in STAGES if os.stat(os.path.join(scratch, stage, "_SUCCESS")).st_mtime_ns != times[stage]}
+    assert again == {stage for stage, used in STAGES.items() if "clickstream_lines" in used}
+    g = open_built_graph(spark, scratch)
+    assert {r.id: (r.clickstream, r.component) for r in g.vertices.collect()} == {i: (v["clickstream"], v["component"]) for i, v in want.items()}
+    assert {(r.src, r.dst): r.internal_clickstream for r in g.edges.collect()} == {k: e["internal_clickstream"] for k, e in want_edges.items()}
+    assert rebuild(GraphBuild(spark, scratch, BuildInputs(*tables))).count() == 0
