@@ -29,6 +29,8 @@ SAMPLE = 400
 ROUNDS = 4
 #: No piece spans more letters; longer words are cut into parts of this length.
 LONGEST = 32
+#: Keeps products of rare pieces' probabilities, over as many characters, within floating-point range.
+SCALE = 1e5
 UNKNOWN = "und"
 TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 10_000
@@ -77,6 +79,10 @@ class Cuts:
         piece = np.concatenate((piece, np.full_like(extra, unknown)))
         return Cuts(*(c.astype(np.int32) for c in (word, start, end, piece)), lengths)
 
+    def weights(self, share: np.ndarray) -> np.ndarray:
+        """The probability of each place's piece, times ``SCALE`` for each of its characters."""
+        return share[self.piece] * SCALE ** (self.end - self.start)
+
     def forward(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
         """For each word and position, the summed probability of all ways to reach it from the start, or else from the end."""
         n, most = len(self.lengths), int(self.lengths.max(initial=0))
@@ -91,8 +97,10 @@ class Cuts:
             sums[:, at] += np.bincount(self.word[cuts], came, minlength=n)
         return sums
 
-    def likelihoods(self, weights: np.ndarray) -> np.ndarray:
-        return self.forward(weights)[np.arange(len(self.lengths)), self.lengths]
+    def log_likelihoods(self, share: np.ndarray) -> np.ndarray:
+        """The logarithm of each word's probability, given those of the pieces."""
+        scaled = self.forward(self.weights(share))[np.arange(len(self.lengths)), self.lengths]
+        return np.log(scaled) - self.lengths * np.log(SCALE)
 
 
 def parts(word: bytes) -> list[str]:
@@ -106,7 +114,7 @@ def piece_probabilities(counts: dict[str, int], pieces: dict[str, int], rounds:
     cuts, repeats = Cuts.of(list(counts), piece_finder(pieces), len(pieces)), np.array(list(counts.values()), float)
     share = np.full(len(pieces) + 1, 1 / (len(pieces) + 1))
     for _ in range(rounds):
-        weights = share[cuts.piece]
+        weights = cuts.weights(share)  # the scale cancels out below
         before, after = cuts.forward(weights), cuts.forward(weights, backward=True)
         whole = before[np.arange(len(repeats)), cuts.lengths]
         used = before[cuts.word, cuts.start] * weights * after[cuts.word, cuts.end] / whole[cuts.word]
@@ -154,7 +162,7 @@ class LanguageModel:
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         cut = [parts(w) for w in words]
         cuts = Cuts.of([p for ps in cut for p in ps], self.finder, len(self.pieces))
-        scores = [np.log(cuts.likelihoods(share[cuts.piece])) for share in self.shares]
+        scores = [cuts.log_likelihoods(share) for share in self.shares]
         owner = np.repeat(np.arange(len(words)), [len(ps) for ps in cut])
         return np.stack([np.bincount(owner, s, minlength=len(words)) for s in scores], axis=1)
 

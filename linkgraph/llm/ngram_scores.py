@@ -1,50 +1,43 @@
 """Language-model scores of documents: stupid backoff (Brants et al., 2007) as joins.
 
-The probability-like score of a word after its context is the n-gram's count over the
-context's count; where a context is shorter, as at the start of a text, a fixed factor for
-each missing word comes in. All n-grams of the corpus are counted, so each that a document
-has is known. The product over a document's words is then that of the counts of its longest
-n-grams, divided by the counts of the n-grams one word shorter, but for the first and the
-last of these. So a document's score is a sum of logarithms of counts that it joins to.
-
-Documents are read in blocks of some million words. A block gives one row for each of its
-different n-grams, however many of its documents have it. To be joined, the n-grams are
-dealt into parts by their hash, one part after another, so that only one part's rows are on
-the move at a time.
+A word's score after its context is the n-gram's count over the context's count. Where
+nobody else has the n-gram, the next shorter one takes its place, with a fixed factor. The corpus
+itself is the model's text, but a document's own n-grams don't count for it: otherwise
+whatever only one document has would look certain there.
+
+Documents lie in blocks of some million characters. Each block gives its different n-grams
+with their counts, dealt into parts by their hash. Each part adds up the counts of all blocks
+and joins them back to the blocks, leaving out n-grams that occur only once. With these
+counts each block scores its documents. On the way, a block's n-grams of a part are one row
+with two packed arrays, so the rows stay few and small.
 """
 
 from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.llm.texts import column_function, letter_words, stored
+from linkgraph.llm.texts import letter_words, stored
 
 BACKOFF = 0.4
 #: Words in the longest n-grams.
 ORDER = 3
 #: An n-gram's hash is a polynomial of its words' hashes in this number, modulo 2 to the 64th.
 MULTIPLIER = np.int64(0x5851F42D4C957F2D)
-#: Words and documents that a block takes; a longer document is a block of its own.
-BLOCK_WORDS, BLOCK_DOCUMENTS = 2_000_000, 50_000
-ROWS_AT_ONCE = 50_000
-#: Parts of the n-grams. Each reads the texts once; more parts need less disk and more time.
-PARTS = 3
+#: Characters of text in a block. There are as many parts of the n-grams as blocks.
+BLOCK_CHARACTERS = 8_000_000
 
 
 class WordNumbers(dict):
     """Numbers words in the order they come in, and keeps the 64-bit hash of each."""
 
-    MOST = 400_000
-
     def __init__(self) -> None:
         self.hashes = array("q")
 
@@ -54,115 +47,105 @@ class WordNumbers(dict):
         return number
 
 
-def _ngrams(documents: list[np.ndarray], hashes: array, length: int) -> tuple[np.ndarray, ...]:
-    """Of every n-gram of a length: its hash, its document, and whether it starts and whether it ends the document."""
-    words, sizes = np.array(hashes, np.int64)[np.concatenate(documents)], np.array([len(d) for d in documents])
-    owner, ends = np.repeat(np.arange(len(documents), dtype=np.int32), sizes), np.cumsum(sizes)
-    n = max(len(words) - length + 1, 0)
-    ngrams = words[:n].copy()
-    for k in range(1, length):
-        ngrams = ngrams * MULTIPLIER + words[k : n + k]
-    at = np.flatnonzero(owner[:n] == owner[length - 1 :])
-    document = owner[at]
-    return ngrams[at], document, at == (ends - sizes)[document], at + length == ends[document]
-
+class Words:
+    """The word hashes of some texts in a row, the text of each word, and its place there."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        numbers = WordNumbers()
+        coded = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in (letter_words(t.as_py()) for t in texts)]
+        self.sizes = np.array([len(c) for c in coded], np.int64)
+        self.hashes = np.array(numbers.hashes, np.int64)[np.concatenate(coded)] if len(numbers) else np.array([], np.int64)
+        self.text = np.repeat(np.arange(len(coded)), self.sizes)
+        self.place = np.arange(len(self.hashes)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+
+    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all n-grams of ``length`` words, and the positions of their last words."""
+        ends = np.flatnonzero(self.place >= length - 1)
+        found = np.zeros(len(ends), np.int64)
+        for back in range(length - 1, -1, -1):
+            found = found * MULTIPLIER + self.hashes[ends - back]
+        return found + length, ends
+
+
+def block_ngrams(table: pa.Table, order: int, parts: int) -> pa.Table:
+    """``part, block, ngrams, counts, words``: a block's different n-grams by part; part 0 has the block's number of words."""
+    words = Words(table["text"])
+    ngrams, counts = np.unique(np.concatenate([words.ngrams(n)[0] for n in range(1, order + 1)]), return_counts=True)
+    part = ngrams % parts
+    by_part = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[by_part], np.arange(parts + 1))
+    own = [by_part[a:b] for a, b in zip(edges, edges[1:])]
+    used = [p for p in range(parts) if p == 0 or len(own[p])]
+    packed = [pa.array([values[own[p]].tobytes() for p in used], pa.binary()) for values in (ngrams, counts.astype(np.int32))]
+    block = pa.repeat(table["block"][0], len(used))
+    return pa.table([used, block, *packed, [len(words.hashes) * (p == 0) for p in used]], names=["part", "block", "ngrams", "counts", "words"])
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """``block, ngrams, counts, words``: each block's n-grams of one part, with their counts in all blocks if above one."""
+    unpack = lambda column, kind: [np.frombuffer(value.as_py(), kind) for value in table[column]]
+    ngrams = unpack("ngrams", np.int64)
+    different, place = np.unique(np.concatenate(ngrams), return_inverse=True)
+    totals = np.bincount(place, np.concatenate(unpack("counts", np.int32)), len(different)).astype(np.int64)
+    known, totals = [], np.split(totals[place], np.cumsum([len(n) for n in ngrams])[:-1])
+    for own, total in zip(ngrams, totals):
+        known.append((own[total > 1].tobytes(), total[total > 1].tobytes()))
+    return pa.table([table["block"], *(pa.array(c, pa.binary()) for c in zip(*known)), table["words"]], names=["block", "ngrams", "counts", "words"])
+
+
+def others_counts(words: Words, document: np.ndarray, length: int, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each word's position, how often other documents have the n-gram of ``length`` words that ends there."""
+    found, (ngrams, ends) = np.zeros(len(words.hashes), np.int64), words.ngrams(length)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
+        hit = known[at] == ngrams
+        at, ends = at[hit], ends[hit]
+        _, place, own = np.unique(document[ends] * len(known) + at, return_inverse=True, return_counts=True)
+        found[ends] = totals[at] - own[place]
+    return found
+
+
+def score_block(texts: pa.Table, counts: pa.Table, order: int, backoff: float, total: int) -> pa.Table:
+    """``doc_id, n_words, log_score`` of a block's documents, given the counts of its n-grams."""
+    texts = texts.filter(pc.is_valid(texts["doc_id"]))
+    words, ids = Words(texts["text"]), texts["doc_id"].combine_chunks().dictionary_encode()
+    document = ids.indices.to_numpy()[words.text].astype(np.int64)
+    known, totals = (np.frombuffer(b"".join(counts[c].to_pylist()), np.int64) for c in ("ngrams", "counts"))
+    by_hash = np.argsort(known)
+    known, totals = known[by_hash], totals[by_hash]
+    sizes = np.bincount(document, minlength=len(ids.dictionary))
+    context = np.maximum(total - sizes[document], 1)
+    # A word that nobody else has counts as one seen once, with one more factor.
+    score = order * math.log(backoff) - np.log(context)
+    for length in range(1, order + 1):
+        found = others_counts(words, document, length, known, totals)
+        seen = found > 0
+        score[seen] = (order - length) * math.log(backoff) + np.log(found[seen] / context[seen])
+        context = np.append(0, found[:-1]) if len(found) else found  # the same words but the last
+    sums = np.bincount(document, score, len(sizes))
+    mean = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
+    return pa.table([ids.dictionary, sizes.astype(np.int64), mean], names=["doc_id", "n_words", "log_score"])
 
-def count_rows(documents: list[np.ndarray], ids: pa.Array, hashes: array, order: int = ORDER) -> pa.RecordBatch:
-    """``ngram, n``: how often a block has each n-gram of up to ``order`` words."""
-    ngrams = np.concatenate([_ngrams(documents, hashes, length)[0] for length in range(1, order + 1)])
-    return pa.record_batch([*np.unique(ngrams, return_counts=True)], names=["ngram", "n"])
 
+def ngram_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+    """``doc_id, n_words, log_score`` of every document with an id, the other documents being the language model's text.
 
-def posting_rows(
-    documents: list[np.ndarray], ids: pa.Array, hashes: array, order: int = ORDER, part: int = 0, parts: int = 1
-) -> pa.RecordBatch:
-    """``ngram, found``: in which documents of a block an n-gram's count matters, and how many times it is a factor; below zero, a divisor."""
-    found = []
-    for length in range(1, order + 1):
-        ngrams, document, first, last = _ngrams(documents, hashes, length)
-        times = (first & last).astype(np.int64) if length < order else np.ones(len(ngrams), np.int64)
-        if length == order - 1:
-            times -= ~first & ~last
-        own = np.flatnonzero((times != 0) & (ngrams % parts == part))
-        found.append((ngrams[own], document[own], times[own]))
-    ngrams, document, times = map(np.concatenate, zip(*found))
-    by_ngram = np.argsort(ngrams, kind="stable")
-    ngrams, document, times = ngrams[by_ngram], document[by_ngram], times[by_ngram]
-    new = np.flatnonzero(np.append(True, (ngrams[1:] != ngrams[:-1]) | (document[1:] != document[:-1]))[: len(ngrams)])
-    ngrams, document, times = ngrams[new], document[new], np.add.reduceat(times, new) if len(new) else times
-    starts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)])
-    pairs = pa.StructArray.from_arrays([ids.take(pa.array(document)), pa.array(times)], ["doc_id", "times"])
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ngrams)), pa.int32()), pairs)
-    return pa.record_batch([pa.array(ngrams[starts]), lists], names=["ngram", "found"])
-
-
-def in_blocks(rows_of: Callable[..., pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Cut documents ``(doc_id, text)`` into blocks and give what ``rows_of`` makes of each."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, documents, ids, size = WordNumbers(), [], [], 0
-
-        def block() -> Iterator[pa.RecordBatch]:
-            if documents:
-                rows = rows_of(documents, pa.concat_arrays(ids), numbers.hashes)
-                yield from (rows.slice(at, ROWS_AT_ONCE) for at in range(0, len(rows), ROWS_AT_ONCE))
-
-        for batch in batches:
-            for at, text in enumerate(batch["text"]):
-                words = letter_words(text.as_py())
-                if not words:
-                    continue
-                if size + len(words) > BLOCK_WORDS or len(documents) == BLOCK_DOCUMENTS:
-                    yield from block()
-                    documents, ids, size = [], [], 0
-                    if len(numbers) > numbers.MOST:
-                        numbers = WordNumbers()
-                documents.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-                ids.append(batch["doc_id"].slice(at, 1))
-                size += len(words)
-        yield from block()
-
-    return run
-
-
-def ngram_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, parts: int = PARTS) -> DataFrame:
-    """``doc_id, n_words, log_score`` of every document with an id, the corpus itself being the language model's text.
-
-    ``order`` is the number of words in the longest n-grams, at least two. ``log_score`` is
-    the mean natural logarithm over the words; null for a document without words. Rows with
-    the same id are scored together as one document.
+    ``order`` is the number of words in the longest n-grams. ``log_score`` is the mean natural
+    logarithm over the words; null for a document without words. Rows with the same id are
+    scored together as one document; those without one only count for others.
     """
-    texts, id_type = docs.select("doc_id", "text"), docs.schema["doc_id"].dataType.simpleString()
-    length = column_function(lambda: lambda text: len(letter_words(text)), "long", pa.int64())
-    short = F.least("n_words", F.lit(order - 1))  # words that have fewer than order - 1 words before them
-    sizes = stored(
-        texts.select("doc_id", length("text").alias("n_words"))
-        .select("doc_id", "n_words", (short * order - short * (short + 1) / 2).alias("backoffs"), F.signum("n_words").alias("texts"))
-        .groupBy("doc_id")
-        .agg(*(F.sum(c).alias(c) for c in ("n_words", "backoffs", "texts"))),
-        "document-words",
-        free=True,
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    blocks = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // block_characters
+    # Documents without an id are spread by their texts.
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    texts = docs.select(F.pmod(key, F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
+
+    rows = texts.select("block", "text").groupBy("block").applyInArrow(
+        lambda table: block_ngrams(table, order, blocks), "part long, block int, ngrams binary, counts binary, words long"
     )
-    total = sizes.agg(F.sum("n_words")).first()[0] or 1
-
-    rows = texts.mapInArrow(in_blocks(partial(count_rows, order=order)), "ngram long, n long")
-    # The logarithm of one is zero: n-grams that occur once add nothing to any sum.
-    counts = stored(rows.groupBy("ngram").agg(F.sum("n").alias("n")).filter("n > 1"), "ngram-counts", free=True)
-
-    def summed(part: int) -> DataFrame:
-        amounts = counts.filter(F.pmod("ngram", F.lit(parts)) == part).select("ngram", F.log("n").alias("amount"))
-        found = texts.dropna(subset="doc_id").mapInArrow(
-            in_blocks(partial(posting_rows, order=order, part=part, parts=parts)),
-            f"ngram long, found array<struct<doc_id:{id_type},times:long>>",
-        )
-        sums = (
-            found.join(amounts.hint("shuffle_hash"), "ngram").select("amount", F.inline("found"))
-            .groupBy("doc_id").agg(F.sum(F.col("times") * F.col("amount")).alias("total"))
-        )
-        return stored(sums, "ngram-sums", free=True)
-
-    sums = reduce(DataFrame.unionByName, [summed(part) for part in range(parts)]).groupBy("doc_id").agg(F.sum("total").alias("total"))
-    log_score = F.coalesce("total", F.lit(0.0)) + F.col("backoffs") * math.log(backoff) - F.col("texts") * math.log(total)
-    return sizes.dropna(subset="doc_id").join(sums, "doc_id", "left").select(
-        "doc_id", "n_words", F.when(F.col("n_words") > 0, log_score / F.col("n_words")).alias("log_score")
+    counts = stored(rows.groupBy("part").applyInArrow(add_up, "block int, ngrams binary, counts binary, words long"), "ngram-counts", free=True)
+    total = counts.agg(F.sum("words")).first()[0] or 0
+    scored = texts.groupBy("block").cogroup(counts.select("block", "ngrams", "counts").groupBy("block"))
+    return scored.applyInArrow(
+        lambda some, known: score_block(some, known, order, backoff, total), f"doc_id {id_type}, n_words long, log_score double"
     )

@@ -27,21 +27,23 @@ SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 class WordIds(dict):
     """Token ids of white-space-free strings, as little-endian 32-bit numbers, found once each.
 
-    The tokenizer has to split words at white space and between letters and signs, and to
-    lower-case them; strings for which that isn't plain go to it as they are.
+    The tokenizer has to split words at white space and between letters and signs, to
+    lower-case them, and to hand a-z to its model as they are; strings for which that isn't
+    plain go to it as a whole.
     """
 
     MOST, LONGEST = 500_000, 100
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(SIGNS)
-        if core != word and core.isalpha():
+        # Lower-casing can add a combining mark, which belongs to the sign after it.
+        if core != word and core.isalpha() and core.lower().isalpha():
             ids = self[core] + self[word[len(core) :]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        elif word.isascii() and word.isalpha():
+            ids = np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes() if word.islower() else self[word.lower()]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= self.LONGEST:

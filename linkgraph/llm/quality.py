@@ -86,6 +86,8 @@ def junk_posteriors(patterns: dict[str, int], rounds: int = 100) -> dict[str, fl
 
     The heuristics' rates of calling junk and sound texts junk are estimated along with the share of junk.
     """
+    if not patterns:
+        return {}
     names, n = list(patterns), np.array(list(patterns.values()), float)
     junk = np.array([[c == "j" for c in p] for p in names], float).reshape(len(names), -1)
     said = np.array([[c != "-" for c in p] for p in names], float).reshape(len(names), -1)
@@ -144,7 +146,10 @@ class QualityModel:
 
 
 def learn_quality(docs: DataFrame, sample: int = SAMPLE, features: int = FEATURES) -> QualityModel:
-    """Fit on ``docs (doc_id, text)``: votes are counted over all of them, the scorer sees at most ``sample``."""
+    """Fit on ``docs (doc_id, text)``: votes are counted over all of them, the scorer sees at most ``sample``.
+
+    Without any documents to learn from, every text with words scores one half.
+    """
     vote = column_function(lambda: votes, "string", pa.string())
     patterns = {r[0]: r[1] for r in docs.select(vote("text").alias("votes")).groupBy("votes").count().collect()}
     junk = junk_posteriors(patterns)

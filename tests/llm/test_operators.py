@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -15,7 +17,7 @@ from linkgraph.llm.line_templates import without_recurring_lines
 from linkgraph.llm.near_duplicates import close_links, fingerprint, near_duplicate_groups, without_near_duplicates
 from linkgraph.llm.nearest_neighbours import chi_square_quantile, nearest_neighbours
 from linkgraph.llm.ngram_scores import BACKOFF, ngram_scores
-from linkgraph.llm.packing import first_fit_decreasing, pack
+from linkgraph.llm.packing import first_fit_decreasing, pack, word_ids
 from linkgraph.llm.quality import Shapes, junk_posteriors, learn_quality, quality_column
 from linkgraph.llm.texts import letter_words
 from linkgraph.llm.token_counts import count_tokens, token_count_column
@@ -131,10 +133,20 @@ def test_packing_is_an_exact_round_trip(spark):
     assert first_fit_decreasing([5, 4, 3, 6], 9) == ([1, 1, 0, 0], [0, 5, 6, 0])
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aZİßŉǰΣς'`<|>.!?=~0\n \u0307\u0338"))))
+@example("İ> İstanbul. aİ!")
+def test_packed_ids_equal_those_of_the_tokenizer(text):
+    known = word_ids(tokenizer_file("word_bpe_49k.json").decode())
+    assert np.frombuffer(known.of_text(text), "<u4").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces, share = {"a": 0, "b": 1, "ab": 2}, np.array([0.5, 0.25, 0.125, 0.0625])
     cuts = Cuts.of(["ab", "aab", "c"], piece_finder(pieces), len(pieces))
-    assert cuts.likelihoods(share[cuts.piece]).tolist() == [0.25, 0.125, 0.0625]
+    assert np.exp(cuts.log_likelihoods(share)) == pytest.approx([0.25, 0.125, 0.0625])
+    rare = Cuts.of(["a" * 32], piece_finder(pieces), len(pieces)).log_likelihoods(np.full(4, 5e-11))
+    assert rare == pytest.approx([32 * np.log(5e-11)])
 
 
 def test_languages(spark):
@@ -148,21 +160,43 @@ def test_languages(spark):
     assert docs(spark, ["a"]).select(language_column(F.col("text"), none)).first()[0].lang == "und"
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_ngram_scores_equal_direct_count(spark, order):
-    texts = ["a b a b c", "a b d", None, "", "a", "b c", "a b c d e a b c a b c"]
-    got = {r.doc_id: (r.n_words, r.log_score) for r in ngram_scores(docs(spark, texts), order=order).collect()}
+@pytest.mark.parametrize("order, block_characters", [(1, 8_000_000), (3, 8_000_000), (3, 20), (4, 60)])
+def test_ngram_scores_equal_direct_count(spark, order, block_characters):
+    texts = ["a b a b c", "a b d", None, "", "a", "b c", "a b c d e a b c a b c", "only here twice, only here", *prose(8, words=9)]
+    got = {r.doc_id: (r.n_words, r.log_score) for r in ngram_scores(docs(spark, texts), order, BACKOFF, block_characters).collect()}
     split = [tuple(w.decode() for w in letter_words(t)) for t in texts]
-    counts = Counter(s[i:j] for s in split for i in range(len(s)) for j in range(i + 1, min(i + order, len(s)) + 1))
-    counts[()] = sum(map(len, split))
+    own = [Counter(s[i:j] for i in range(len(s)) for j in range(i, min(i + order, len(s)) + 1) if j > i) for s in split]
+    for s, counts in zip(split, own):
+        counts[()] = len(s)
+    whole = sum(own, Counter())
     for i, s in enumerate(split):
         logs = []
         for end in range(1, len(s) + 1):
-            ngram = s[max(0, end - order) : end]
-            logs.append(np.log(BACKOFF ** (order - len(ngram)) * counts[ngram] / counts[ngram[:-1]]))
+            others = lambda ngram: whole[ngram] - own[i][ngram]
+            score = BACKOFF**order / others(())
+            for n in range(1, min(order, end) + 1):
+                ngram = s[end - n : end]
+                if others(ngram):
+                    score = BACKOFF ** (order - n) * others(ngram) / others(ngram[:-1])
+            logs.append(np.log(score))
         assert got[i] == (len(s), pytest.approx(np.mean(logs)) if s else None)
 
 
+def test_random_letters_score_below_prose(spark):
+    draw = np.random.default_rng(9)
+    noise = [" ".join("".join(chr(97 + c) for c in draw.integers(0, 26, 7)) for _ in range(60)) for _ in range(5)]
+    scores = {r.doc_id: r.log_score for r in ngram_scores(docs(spark, prose(60) + noise)).collect()}
+    assert max(scores[i] for i in range(60, 65)) < min(scores[i] for i in range(60))
+
+
+def test_ngram_scores_of_odd_tables(spark):
+    assert ngram_scores(docs(spark, [])).count() == 0
+    rows = [(None, "a b", None, 0, 0), (7, "a b", None, 0, 0), (7, "b", None, 0, 0)]
+    [row] = ngram_scores(spark.createDataFrame(rows, DOCS)).collect()
+    # The rows of document 7 count together; the one without an id is its only model text.
+    assert row[:2] == (7, 3) and row.log_score == pytest.approx(np.log([0.16 / 2, 0.4, 0.16 / 2]).mean())
+
+
 def test_toxicity_on_unseen_documents(spark):
     # Made-up insult; a third of the documents that have it are labelled.
     texts = [t + (" zorgwit" if i % 5 == 0 else "") for i, t in enumerate(prose(300))]
@@ -184,6 +218,11 @@ def test_quality_finds_junk(spark):
     assert posterior["jj"] > 0.9 > 0.1 > posterior["ss"]
 
 
+def test_quality_without_documents(spark):
+    model = learn_quality(docs(spark, []))
+    assert [model.score(t) for t in ("some words", "", None)] == [0.5, 0.0, 0.0]
+
+
 def test_shapes_cover_whole_words():
     assert Shapes()["漢字" * 30 + "12。" + "かな" * 30 + "!"] == "a0。a!"
 
