@@ -7,9 +7,10 @@ whatever only one document has would look certain there.
 
 Documents lie in blocks of some million characters. Each block gives its different n-grams
 with their counts, dealt into parts by their hash. Each part adds up the counts of all blocks
-and joins them back to the blocks, leaving out n-grams that occur only once. With these
-counts each block scores its documents. On the way, a block's n-grams of a part are one row
-with two packed arrays, so the rows stay few and small.
+and joins them back to the blocks, leaving out n-grams that occur only once. After words and
+pairs, each round extends only n-grams whose shorter ones other documents have too, since
+no other n-gram can be shared. With all counts, each block scores its documents. On the way, a block's
+n-grams of a part are one row with two packed arrays, so the rows stay few and small.
 """
 
 from __future__ import annotations
@@ -67,18 +68,54 @@ class Words:
         return found + length, ends
 
 
-def block_ngrams(table: pa.Table, order: int, parts: int) -> pa.Table:
-    """``part, block, ngrams, counts, words``: a block's different n-grams by part; part 0 has the block's number of words."""
-    words = Words(table["text"])
-    ngrams, counts = np.unique(np.concatenate([words.ngrams(n)[0] for n in range(1, order + 1)]), return_counts=True)
+class Known:
+    """The n-grams of a block that occur more than once in the corpus, and how often they do."""
+
+    def __init__(self, table: pa.Table):
+        ngrams, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("ngrams", "counts"))
+        by_hash = np.argsort(ngrams)
+        self.ngrams, self.counts = ngrams[by_hash], counts[by_hash]
+
+    def in_others(self, words: Words, document: np.ndarray, length: int) -> np.ndarray:
+        """For each word's position, how often other documents have the n-gram of ``length`` words that ends there."""
+        found, (ngrams, ends) = np.zeros(len(words.hashes), np.int64), words.ngrams(length)
+        if len(self.ngrams):
+            at = np.minimum(np.searchsorted(self.ngrams, ngrams), len(self.ngrams) - 1)
+            hit = self.ngrams[at] == ngrams
+            at, ends = at[hit], ends[hit]
+            _, place, own = np.unique(document[ends] * len(self.ngrams) + at, return_inverse=True, return_counts=True)
+            found[ends] = self.counts[at] - own[place]
+        return found
+
+
+def document_numbers(ids: pa.ChunkedArray) -> np.ndarray:
+    """A number for each row's document; every row without an id is a document of its own."""
+    coded = ids.combine_chunks().dictionary_encode()
+    return pc.coalesce(coded.indices.cast(pa.int64()), pa.array(np.arange(len(ids)) + len(coded.dictionary))).to_numpy()
+
+
+def block_ngrams(texts: pa.Table, known: Known | None, length: int, parts: int) -> pa.Table:
+    """``part, block, ngrams, counts, words``: a block's different n-grams of ``length`` words by part.
+
+    Without ``known``, shorter ones are included, and part 0 has the block's number of words. With it, only
+    n-grams are given whose shorter ones other documents have.
+    """
+    words = Words(texts["text"])
+    if known:
+        shared = known.in_others(words, document_numbers(texts["doc_id"])[words.text], length - 1) > 0
+        ngrams, ends = words.ngrams(length)
+        found = ngrams[shared[ends] & shared[ends - 1]]
+    else:
+        found = np.concatenate([words.ngrams(n)[0] for n in range(1, length + 1)])
+    ngrams, counts = np.unique(found, return_counts=True)
     part = ngrams % parts
     by_part = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[by_part], np.arange(parts + 1))
     own = [by_part[a:b] for a, b in zip(edges, edges[1:])]
     used = [p for p in range(parts) if p == 0 or len(own[p])]
     packed = [pa.array([values[own[p]].tobytes() for p in used], pa.binary()) for values in (ngrams, counts.astype(np.int32))]
-    block = pa.repeat(table["block"][0], len(used))
-    return pa.table([used, block, *packed, [len(words.hashes) * (p == 0) for p in used]], names=["part", "block", "ngrams", "counts", "words"])
+    n_words = [0 if known or p else len(words.hashes) for p in used]
+    return pa.table([used, pa.repeat(texts["block"][0], len(used)), *packed, n_words], names=["part", "block", "ngrams", "counts", "words"])
 
 
 def add_up(table: pa.Table) -> pa.Table:
@@ -93,32 +130,18 @@ def add_up(table: pa.Table) -> pa.Table:
     return pa.table([table["block"], *(pa.array(c, pa.binary()) for c in zip(*known)), table["words"]], names=["block", "ngrams", "counts", "words"])
 
 
-def others_counts(words: Words, document: np.ndarray, length: int, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """For each word's position, how often other documents have the n-gram of ``length`` words that ends there."""
-    found, (ngrams, ends) = np.zeros(len(words.hashes), np.int64), words.ngrams(length)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
-        hit = known[at] == ngrams
-        at, ends = at[hit], ends[hit]
-        _, place, own = np.unique(document[ends] * len(known) + at, return_inverse=True, return_counts=True)
-        found[ends] = totals[at] - own[place]
-    return found
-
-
 def score_block(texts: pa.Table, counts: pa.Table, order: int, backoff: float, total: int) -> pa.Table:
     """``doc_id, n_words, log_score`` of a block's documents, given the counts of its n-grams."""
     texts = texts.filter(pc.is_valid(texts["doc_id"]))
     words, ids = Words(texts["text"]), texts["doc_id"].combine_chunks().dictionary_encode()
     document = ids.indices.to_numpy()[words.text].astype(np.int64)
-    known, totals = (np.frombuffer(b"".join(counts[c].to_pylist()), np.int64) for c in ("ngrams", "counts"))
-    by_hash = np.argsort(known)
-    known, totals = known[by_hash], totals[by_hash]
+    known = Known(counts)
     sizes = np.bincount(document, minlength=len(ids.dictionary))
     context = np.maximum(total - sizes[document], 1)
     # A word that nobody else has counts as one seen once, with one more factor.
     score = order * math.log(backoff) - np.log(context)
     for length in range(1, order + 1):
-        found = others_counts(words, document, length, known, totals)
+        found = known.in_others(words, document, length)
         seen = found > 0
         score[seen] = (order - length) * math.log(backoff) + np.log(found[seen] / context[seen])
         context = np.append(0, found[:-1]) if len(found) else found  # the same words but the last
@@ -140,10 +163,18 @@ def ngram_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF,
     key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     texts = docs.select(F.pmod(key, F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
 
-    rows = texts.select("block", "text").groupBy("block").applyInArrow(
-        lambda table: block_ngrams(table, order, blocks), "part long, block int, ngrams binary, counts binary, words long"
-    )
-    counts = stored(rows.groupBy("part").applyInArrow(add_up, "block int, ngrams binary, counts binary, words long"), "ngram-counts", free=True)
+    def count(length: int, counts: DataFrame | None) -> DataFrame:
+        if counts is None:
+            rows = texts.groupBy("block").applyInArrow(lambda some: block_ngrams(some, None, length, blocks), schema)
+        else:
+            by_block = texts.groupBy("block").cogroup(counts.select("block", "ngrams", "counts").groupBy("block"))
+            rows = by_block.applyInArrow(lambda some, known: block_ngrams(some, Known(known), length, blocks), schema)
+        return stored(rows.groupBy("part").applyInArrow(add_up, schema.removeprefix("part long, ")), "ngram-counts", free=True)
+
+    schema = "part long, block int, ngrams binary, counts binary, words long"
+    counts = count(min(2, order), None)
+    for length in range(3, order + 1):
+        counts = counts.unionByName(count(length, counts))
     total = counts.agg(F.sum("words")).first()[0] or 0
     scored = texts.groupBy("block").cogroup(counts.select("block", "ngrams", "counts").groupBy("block"))
     return scored.applyInArrow(
