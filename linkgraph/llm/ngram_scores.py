@@ -68,11 +68,31 @@ class Words:
         return found + length, ends
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as bytes: all first bytes, then all second ones and so on, so that small numbers compress well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def pack_hashes(ngrams: np.ndarray) -> bytes:
+    """Sorted hashes, by their differences; these may wrap around."""
+    return pack(np.diff(ngrams, prepend=np.int64(0)))
+
+
+def unpack_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data))
+
+
 class Known:
     """The n-grams of a block that occur more than once in the corpus, and how often they do."""
 
     def __init__(self, table: pa.Table):
-        ngrams, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("ngrams", "counts"))
+        none = np.array([], np.int64)
+        ngrams = np.concatenate([none, *map(unpack_hashes, table["ngrams"].to_pylist())])
+        counts = np.concatenate([none, *map(unpack, table["counts"].to_pylist())])
         by_hash = np.argsort(ngrams)
         self.ngrams, self.counts = ngrams[by_hash], counts[by_hash]
 
@@ -108,25 +128,22 @@ def block_ngrams(texts: pa.Table, known: Known | None, length: int, parts: int)
     else:
         found = np.concatenate([words.ngrams(n)[0] for n in range(1, length + 1)])
     ngrams, counts = np.unique(found, return_counts=True)
-    part = ngrams % parts
-    by_part = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[by_part], np.arange(parts + 1))
-    own = [by_part[a:b] for a, b in zip(edges, edges[1:])]
-    used = [p for p in range(parts) if p == 0 or len(own[p])]
-    packed = [pa.array([values[own[p]].tobytes() for p in used], pa.binary()) for values in (ngrams, counts.astype(np.int32))]
+    # Parts are even ranges of the hash, so each has neighbours in the sorted list.
+    edges = np.searchsorted(((ngrams >> 32) + (1 << 31)) * parts >> 32, np.arange(parts + 1))
+    used = [p for p in range(parts) if p == 0 or edges[p] < edges[p + 1]]
+    packed = [pa.array([make(values[edges[p] : edges[p + 1]]) for p in used], pa.binary()) for make, values in ((pack_hashes, ngrams), (pack, counts))]
     n_words = [0 if known or p else len(words.hashes) for p in used]
     return pa.table([used, pa.repeat(texts["block"][0], len(used)), *packed, n_words], names=["part", "block", "ngrams", "counts", "words"])
 
 
 def add_up(table: pa.Table) -> pa.Table:
     """``block, ngrams, counts, words``: each block's n-grams of one part, with their counts in all blocks if above one."""
-    unpack = lambda column, kind: [np.frombuffer(value.as_py(), kind) for value in table[column]]
-    ngrams = unpack("ngrams", np.int64)
+    ngrams, counts = ([make(v) for v in table[c].to_pylist()] for c, make in (("ngrams", unpack_hashes), ("counts", unpack)))
     different, place = np.unique(np.concatenate(ngrams), return_inverse=True)
-    totals = np.bincount(place, np.concatenate(unpack("counts", np.int32)), len(different)).astype(np.int64)
-    known, totals = [], np.split(totals[place], np.cumsum([len(n) for n in ngrams])[:-1])
-    for own, total in zip(ngrams, totals):
-        known.append((own[total > 1].tobytes(), total[total > 1].tobytes()))
+    totals = np.bincount(place, np.concatenate(counts), len(different)).astype(np.int64)[place]
+    known = []
+    for own, total in zip(ngrams, np.split(totals, np.cumsum([len(n) for n in ngrams])[:-1])):
+        known.append((pack_hashes(own[total > 1]), pack(total[total > 1])))
     return pa.table([table["block"], *(pa.array(c, pa.binary()) for c in zip(*known)), table["words"]], names=["block", "ngrams", "counts", "words"])
 
 
