@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from array import array
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ ORDER = 3
 MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 #: Characters of text in a block. There are as many parts of the n-grams as blocks.
 BLOCK_CHARACTERS = 8_000_000
+#: Passes over the texts in which longer n-grams are counted; more take less disk and more time.
+PASSES = 2
 
 
 class WordNumbers(dict):
@@ -114,17 +117,17 @@ def document_numbers(ids: pa.ChunkedArray) -> np.ndarray:
     return pc.coalesce(coded.indices.cast(pa.int64()), pa.array(np.arange(len(ids)) + len(coded.dictionary))).to_numpy()
 
 
-def block_ngrams(texts: pa.Table, known: Known | None, length: int, parts: int) -> pa.Table:
+def block_ngrams(texts: pa.Table, known: Known | None, length: int, parts: int, turn: int = 0) -> pa.Table:
     """``part, block, ngrams, counts, words``: a block's different n-grams of ``length`` words by part.
 
     Without ``known``, shorter ones are included, and part 0 has the block's number of words. With it, only
-    n-grams are given whose shorter ones other documents have.
+    n-grams are given whose shorter ones other documents have, and of these the share whose ``turn`` it is.
     """
     words = Words(texts["text"])
     if known:
         shared = known.in_others(words, document_numbers(texts["doc_id"])[words.text], length - 1) > 0
         ngrams, ends = words.ngrams(length)
-        found = ngrams[shared[ends] & shared[ends - 1]]
+        found = ngrams[shared[ends] & shared[ends - 1] & (ngrams % PASSES == turn)]
     else:
         found = np.concatenate([words.ngrams(n)[0] for n in range(1, length + 1)])
     ngrams, counts = np.unique(found, return_counts=True)
@@ -180,18 +183,18 @@ def ngram_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF,
     key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     texts = docs.select(F.pmod(key, F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
 
-    def count(length: int, counts: DataFrame | None) -> DataFrame:
+    def count(length: int, counts: DataFrame | None, turn: int = 0) -> DataFrame:
         if counts is None:
             rows = texts.groupBy("block").applyInArrow(lambda some: block_ngrams(some, None, length, blocks), schema)
         else:
             by_block = texts.groupBy("block").cogroup(counts.select("block", "ngrams", "counts").groupBy("block"))
-            rows = by_block.applyInArrow(lambda some, known: block_ngrams(some, Known(known), length, blocks), schema)
+            rows = by_block.applyInArrow(lambda some, known: block_ngrams(some, Known(known), length, blocks, turn), schema)
         return stored(rows.groupBy("part").applyInArrow(add_up, schema.removeprefix("part long, ")), "ngram-counts", free=True)
 
     schema = "part long, block int, ngrams binary, counts binary, words long"
     counts = count(min(2, order), None)
     for length in range(3, order + 1):
-        counts = counts.unionByName(count(length, counts))
+        counts = reduce(DataFrame.unionByName, [counts, *(count(length, counts, turn) for turn in range(PASSES))])
     total = counts.agg(F.sum("words")).first()[0] or 0
     scored = texts.groupBy("block").cogroup(counts.select("block", "ngrams", "counts").groupBy("block"))
     return scored.applyInArrow(
