@@ -18,6 +18,7 @@ from linkgraph.jobs.context import kept, saved_components, saved_graph, saved_pa
 from linkgraph.operators import patterns, quality, ranking, reshape, stats
 from linkgraph.operators.bridges import component_bridges as bridges_of
 from linkgraph.operators.components import connected_components as components_of
+from linkgraph.operators.motifs import motif_search as search_motif
 from linkgraph.operators.pagerank import pagerank as pagerank_of
 from linkgraph.operators.pagerank import transition_weights as weights_of
 from linkgraph.operators.paths import shortest_paths as all_shortest_paths
@@ -40,6 +41,18 @@ PATTERN_SEARCHES = (
     (("b", "c"), (patterns.Filter("b", "category", "=", "history"), patterns.Filter("c", "category", "!=", "history"))),
     (("e2", "c"), (patterns.Filter("c", "clickstream", "<", 100),)),
 )
+#: Motifs and their filters: loops of three, chains of four steps, and well-used mutual links with a common target.
+MOTIF_SEARCHES = (
+    ("(a)-[]->(b);(b)-[]->(c);(c)-[]->(a)", ()),
+    (
+        "(a)-[]->(b);(b)-[]->(c);(c)-[]->(d);(d)-[]->(e)",
+        (patterns.Filter("a", "id", "=", "Lyfa Kygachéba"), patterns.Filter("e", "category", "=", "history")),
+    ),
+    (
+        "(a)-[e]->(b);(b)-[]->(a);(a)-[]->(c);(b)-[]->(c);(c)-[]->()",
+        (patterns.Filter("e", "internal_clickstream", ">", 20),),
+    ),
+)
 PATH_START = "Munö Maku Shuby"
 PATH_END = "St. Becheru Beségy"
 PATH_LIMIT = 4
@@ -317,6 +330,16 @@ def pattern_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def motif_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches for patterns of several steps, written as text: loops, long chains, mutual links."""
+    g = _g(spark, tables_dir)
+    found = [
+        search_motif(g, motif, filters).select(F.lit(number).alias("search"), "vertices")
+        for number, (motif, filters) in enumerate(MOTIF_SEARCHES, 1)
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def suggest_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.suggest_topics(_g(spark, tables_dir))
 

@@ -46,7 +46,7 @@ class Filter:
 DEFAULT_TWO_HOP_FILTERS = (Filter("a", "category", "=", "history"), Filter("c", "category", "=", "history"))
 
 
-def _check_elements(filters, elements: tuple[str, ...]) -> None:
+def check_elements(filters, elements: tuple[str, ...]) -> None:
     """Raise if a filter names an element that the pattern doesn't have."""
     unknown = sorted({f.element for f in filters} - set(elements))
     if unknown:
@@ -83,7 +83,7 @@ def two_hop_walks(g: Graph, filters=DEFAULT_TWO_HOP_FILTERS) -> DataFrame:
     ``e2`` (b→c) and may test ``src``, ``dst`` or ``internal_clickstream``.
     """
     v = g.vertices
-    _check_elements(filters, ("a", "b", "c", "e1", "e2"))
+    check_elements(filters, ("a", "b", "c", "e1", "e2"))
     a = _where(v, filters, "a").select(F.col("id").alias("a_id"))
     b = _where(v, filters, "b").select(F.col("id").alias("b_id"))
     c = _where(v, filters, "c").select(F.col("id").alias("c_id"))
@@ -94,7 +94,7 @@ def two_hop_walks(g: Graph, filters=DEFAULT_TWO_HOP_FILTERS) -> DataFrame:
     return first.join(second, "b_id").select("a_id", "b_id", "c_id")
 
 
-def _step(g: Graph, filters, named, start: str, edge: str, end: str) -> DataFrame:
+def step_edges(g: Graph, filters, named, start: str, edge: str, end: str) -> DataFrame:
     """``src, dst`` of the edges that can be one step of a pattern; only named ends have to be vertices."""
     e = _where(g.edges, filters, edge).select("src", "dst")
     for side, name in (("src", start), ("dst", end)):
@@ -112,7 +112,7 @@ def two_step_search(g: Graph, named: tuple[str, ...], filters: tuple[Filter, ...
     Raises for a filter on an anonymous element or an unknown property. Each step is
     reduced to what the result shows before the two are joined.
     """
-    _check_elements(filters, named)
+    check_elements(filters, named)
     for f in filters:
         table = g.edges if f.element in ("e1", "e2") else g.vertices
         if f.prop not in table.columns:
@@ -124,8 +124,8 @@ def two_step_search(g: Graph, named: tuple[str, ...], filters: tuple[Filter, ...
             return step.limit(1).select(F.lit(True).alias(f"any{number}"))
         return step.select(*(F.col(s).alias(f"{s}{number}") for s in sides)).distinct()
 
-    first = shown(_step(g, filters, named, "a", "e1", "b"), 1, "a", "e1", "b")
-    second = shown(_step(g, filters, named, "b", "e2", "c"), 2, "b", "e2", "c")
+    first = shown(step_edges(g, filters, named, "a", "e1", "b"), 1, "a", "e1", "b")
+    second = shown(step_edges(g, filters, named, "b", "e2", "c"), 2, "b", "e2", "c")
     both = first.join(second, F.col("dst1") == F.col("src2")) if "b" in named else first.crossJoin(second)
     columns = [("a", "id", "src1"), ("e1", "src", "src1"), ("e1", "dst", "dst1"), ("b", "id", "dst1"),
                ("e2", "src", "src2"), ("e2", "dst", "dst2"), ("c", "id", "dst2")]
@@ -137,8 +137,8 @@ def two_step_search(g: Graph, named: tuple[str, ...], filters: tuple[Filter, ...
 def walk_edges(g: Graph, filters=DEFAULT_TWO_HOP_FILTERS) -> DataFrame:
     """Distinct ``src, dst`` of all edges on the walks of :func:`two_hop_walks`, without listing the walks."""
     every = ("a", "b", "c", "e1", "e2")
-    _check_elements(filters, every)
-    first, second = _step(g, filters, every, "a", "e1", "b"), _step(g, filters, every, "b", "e2", "c")
+    check_elements(filters, every)
+    first, second = step_edges(g, filters, every, "a", "e1", "b"), step_edges(g, filters, every, "b", "e2", "c")
     into = first.join(second.select(F.col("src").alias("dst")), "dst", "left_semi").select("src", "dst")
     onward = second.join(first.select(F.col("dst").alias("src")), "src", "left_semi").select("src", "dst")
     return into.unionByName(onward).distinct()
@@ -174,13 +174,13 @@ def anonymous_next(g: Graph, start: str) -> DataFrame:
 
 
 # Reference SQL for the sample searches over the cleaned tables.
-_VE = """WITH V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL),
+CLEANED_TABLES = """WITH V AS (SELECT DISTINCT * FROM graph_vertices WHERE id IS NOT NULL),
 E AS (SELECT src, dst, CAST(SUM(internal_clickstream) AS BIGINT) AS internal_clickstream
       FROM graph_edges WHERE src IS NOT NULL GROUP BY src, dst)"""
-ONE_HOP_SQL = _VE + """
+ONE_HOP_SQL = CLEANED_TABLES + """
 SELECT src AS n1_id, dst AS n2_id, internal_clickstream FROM E
 WHERE src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V)"""
-TWO_HOP_WALKS = _VE + """,
+TWO_HOP_WALKS = CLEANED_TABLES + """,
 T AS (SELECT DISTINCT e1.src AS a_id, e1.dst AS b_id, e2.dst AS c_id FROM E e1 JOIN E e2 ON e1.dst = e2.src
       JOIN V a ON a.id = e1.src JOIN V b ON b.id = e1.dst JOIN V c ON c.id = e2.dst
       WHERE a.category = 'history' AND c.category = 'history')"""
@@ -189,10 +189,10 @@ MATCH_VERTICES_SQL = TWO_HOP_WALKS + """
 SELECT V.id, V.redirect_title, V.category FROM V
 WHERE V.id IN (SELECT a_id FROM T UNION SELECT b_id FROM T UNION SELECT c_id FROM T)"""
 MATCH_EDGES_SQL = TWO_HOP_WALKS + "\nSELECT a_id AS src, b_id AS dst FROM T UNION SELECT b_id, c_id FROM T"
-ANONYMOUS_SQL = _VE + """
+ANONYMOUS_SQL = CLEANED_TABLES + """
 SELECT src AS a_id, dst AS b_id FROM E
 WHERE src = 'Lyfa Kygachéba' AND src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V) AND dst IN (SELECT src FROM E)"""
-PATTERN_SEARCH_SQL = _VE + """
+PATTERN_SEARCH_SQL = CLEANED_TABLES + """
 SELECT 1 AS search, src AS a_id, src AS e1_src, dst AS e1_dst, dst AS b_id,
   NULL AS e2_src, NULL AS e2_dst, NULL AS c_id FROM E
 WHERE internal_clickstream > 500 AND src IN (SELECT id FROM V) AND dst IN (SELECT id FROM V) AND dst IN (SELECT src FROM E)
@@ -201,7 +201,7 @@ SELECT 2, NULL, NULL, NULL, b.id, NULL, NULL, c.id FROM E JOIN V b ON E.src = b.
 WHERE b.category = 'history' AND c.category <> 'history' AND b.id IN (SELECT dst FROM E)
 UNION ALL
 SELECT 3, NULL, NULL, NULL, NULL, E.src, E.dst, c.id FROM E JOIN V c ON E.dst = c.id WHERE c.clickstream < 100"""
-FLATTEN_MATCHES_SQL = _VE + """
+FLATTEN_MATCHES_SQL = CLEANED_TABLES + """
 SELECT a.id AS n1_id, a.redirect_title AS n1_redirect_title, a.namespace AS n1_namespace, a.tags AS n1_tags,
   a.tag AS n1_tag, a.category AS n1_category, a.clickstream AS n1_clickstream,
   b.id AS n2_id, b.redirect_title AS n2_redirect_title, b.namespace AS n2_namespace, b.tags AS n2_tags,

@@ -9,6 +9,7 @@ from linkgraph_testdata import tables
 from linkgraph.jobs import build_jobs as bj
 from linkgraph.jobs import graph_jobs as gj
 from linkgraph.operators import components as cc
+from linkgraph.operators import motifs as mo
 from linkgraph.operators import pagerank as pr
 from linkgraph.operators import patterns as pt
 from linkgraph.operators import quality as q
@@ -31,6 +32,7 @@ CASES = {
     "click_coverage": (gj.click_coverage, st.CLICK_COVERAGE_SQL),
     "suggest_topics": (gj.suggest_topics, q.SUGGEST_TOPICS_SQL),
     "pattern_search": (gj.pattern_search, pt.PATTERN_SEARCH_SQL),
+    "motif_search": (gj.motif_search, mo.MOTIF_SEARCH_SQL),
     "link_click_ratio": (gj.link_click_ratio, q.LINK_CLICK_RATIO_SQL),
     "top_clicked": (gj.top_clicked, st.TOP_CLICKED_SQL),
     "top_clicked_links": (gj.top_clicked_links, st.TOP_CLICKED_LINKS_SQL),
