@@ -68,29 +68,66 @@ def least_agreeing(n_tokens: int, fixed: float) -> int:
 
 
 class LeafTemplates:
-    """The templates of one leaf, in the order they came in."""
+    """The templates of one leaf, in the order they came in.
+
+    Places are spread over the runs again whenever the templates have doubled, so that each run
+    gets its share of the places that tell templates apart. This changes how many templates a
+    line is compared with, never the one that it falls under.
+    """
+
+    FIRST_SPREAD = 256
 
     def __init__(self, n_tokens: int, depth: int, fixed: float) -> None:
         self.least = least_agreeing(n_tokens, fixed)
         # All lines of a leaf agree in the leading tokens, so only the others tell them apart.
         edges = np.linspace(min(depth, n_tokens), n_tokens, n_tokens - self.least + 2).astype(int).tolist()
         self.runs = list(zip(edges, edges[1:]))
-        self.templates: list[tuple[np.ndarray, int, Any]] = []
+        self.order: np.ndarray | None = None
+        self.templates = np.empty((4, n_tokens), np.uint32)
+        self.sources: list[tuple[int, Any]] = []
         self.having: dict[tuple[int, bytes], list[int]] = defaultdict(list)
 
+    def keys(self, tokens: np.ndarray) -> list[tuple[int, bytes]]:
+        """The runs of a line that have no variable token."""
+        tokens = tokens if self.order is None else tokens[self.order]
+        certain = tokens != VARIABLE
+        return [(a, tokens[a:b].tobytes()) for a, b in self.runs if certain[a:b].all()]
+
+    def spread(self) -> None:
+        """Deal the places out to the runs, those with the most different tokens first."""
+        known = self.templates[: len(self.sources)]
+        start = self.runs[0][0]
+        ranked = start + np.argsort([-len(np.unique(column)) for column in known[:, start:].T], kind="stable")
+        dealt = [ranked[i :: len(self.runs)] for i in range(len(self.runs))]
+        edges = (start + np.cumsum([0, *map(len, dealt)])).tolist()
+        self.runs = list(zip(edges, edges[1:]))
+        self.order = np.concatenate((np.arange(start), *dealt))
+        self.having.clear()
+        for number, template in enumerate(known):
+            for k in self.keys(template):
+                self.having[k].append(number)
+
     def place(self, line: int, doc_id: Any, tokens: np.ndarray) -> tuple[int, Any]:
         """The line and the document of the first template that a line agrees with; itself if there is none."""
         certain = tokens != VARIABLE
         if np.count_nonzero(certain) < self.least:
             return line, doc_id
-        keys = [(a, tokens[a:b].tobytes()) for a, b in self.runs if certain[a:b].all()]
-        for number in sorted({n for k in keys for n in self.having.get(k, ())}):
-            template, *source = self.templates[number]
-            if np.count_nonzero((template == tokens) & certain) >= self.least:
-                return tuple(source)
+        keys = self.keys(tokens)
+        alike = [n for k in keys for n in self.having.get(k, ())]
+        if alike:
+            numbers = np.array(alike)
+            agreeing = numbers[((self.templates[numbers] == tokens) & certain).sum(1) >= self.least]
+            if len(agreeing):
+                return self.sources[agreeing.min()]
+        number = len(self.sources)
+        if number == len(self.templates):
+            self.templates = np.concatenate((self.templates, np.empty_like(self.templates)))
+        self.templates[number] = tokens
+        self.sources.append((line, doc_id))
         for k in keys:
-            self.having[k].append(len(self.templates))
-        self.templates.append((tokens, line, doc_id))
+            self.having[k].append(number)
+        if number + 1 >= self.FIRST_SPREAD and (number + 1).bit_count() == 1:
+            self.spread()
         return line, doc_id
 
 
@@ -166,6 +203,14 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED) -
     )
 
 
+def _without_lines(doc: dict | None) -> str | None:
+    """A text without the lines of some numbers."""
+    if doc is None or doc["text"] is None:
+        return None
+    gone = set(doc["lines"])
+    return "\n".join(line for number, line in enumerate(doc["text"].split("\n")) if number not in gone)
+
+
 def without_recurring_lines(docs: DataFrame, depth: int = DEPTH, fixed: float = FIXED, dropped: str | None = None) -> DataFrame:
     """``docs`` with the lines gone from ``text`` that documents of smaller ids have too.
 
@@ -177,8 +222,9 @@ def without_recurring_lines(docs: DataFrame, depth: int = DEPTH, fixed: float =
     gone = recurring_lines(docs, depth, fixed).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_doc"))
     joined = rows.join(gone, F.col("_doc.doc_id") == F.col("_id"), "left")
-    left = F.filter(F.split("_doc.text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("_doc.text")).otherwise(F.array_join(left, "\n"))
+    # Only texts that lose lines pass through the function.
+    losing = F.when(F.col("_lines").isNotNull(), F.struct(F.col("_doc.text").alias("text"), F.col("_lines").alias("lines")))
+    text = F.when(F.col("_lines").isNull(), F.col("_doc.text")).otherwise(column_function(lambda: _without_lines, "string", pa.string())(losing))
     columns = [text.alias(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns]
     extra = [F.coalesce(F.size("_lines"), F.lit(0)).alias(dropped)] if dropped else []
     return joined.select(*columns, *extra)
