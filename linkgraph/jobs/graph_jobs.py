@@ -29,7 +29,7 @@ from linkgraph.plans.report import graph_report
 from linkgraph.session import fresh_folder
 from linkgraph.sinks import exports
 from linkgraph.sinks.gexf import write_gexf
-from linkgraph.sources.graph_store import save_graph
+from linkgraph.sources.graph_store import graph_path, save_graph
 from linkgraph.tables import GRAPH_EDGES, GRAPH_VERTICES, read_table
 
 # Parameters of the sample searches.
@@ -74,12 +74,11 @@ def graph_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_save(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the graph under a name (twice: the second save replaces the first); read the vertices back."""
+    """Save the graph under a name; read the vertices back."""
     g = Graph(read_table(spark, tables_dir, GRAPH_VERTICES), read_table(spark, tables_dir, GRAPH_EDGES))
     root = fresh_folder(spark, "saved-graphs")
     save_graph(g, root, "graph")
-    save_graph(g, root, "graph")
-    return spark.read.parquet(posixpath.join(root, "graph", "vertices"))
+    return spark.read.parquet(graph_path(spark, root, "graph", "vertices"))
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ import xml.etree.ElementTree as ET
 
 import pytest
 from linkgraph_testdata import tables
+from pyspark.sql import functions as F
 
-from linkgraph.graph import load_graph
+from linkgraph.graph import Graph, fail_unless, load_graph
 from linkgraph.jobs import graph_jobs as gj
 from linkgraph.sinks import exports
 from linkgraph.sources.graph_store import load_graph as load_named
@@ -58,13 +59,35 @@ def test_gexf_documents_have_a_node_at_each_end(spark, job):
     assert ends and set(ends) <= nodes
 
 
+def small_graph(spark, *ids):
+    return Graph(spark.createDataFrame([(i,) for i in ids], "id string"), spark.createDataFrame([(i, i) for i in ids], "src string, dst string"))
+
+
+def saved_ids(spark, root):
+    back = load_named(spark, root, "g")
+    return sorted(r.id for r in back.vertices.collect()), sorted(r.src for r in back.edges.collect())
+
+
 def test_graph_save_replaces_and_reloads(spark, scratch):
-    g = load_graph(spark, tables("sf0.001"))
-    save_graph(g, scratch, "g")
-    save_graph(g, scratch, "g")
+    with pytest.raises(FileNotFoundError):
+        load_named(spark, scratch, "g")
+    for ids in (["A", "B"], ["C"], ["D", "E", "F"]):
+        save_graph(small_graph(spark, *ids), scratch, "g")
+        assert saved_ids(spark, scratch) == (ids, ids)
     back = load_named(spark, scratch, "g")
-    assert back.vertices.count() == g.vertices.count()
-    assert back.edges.count() == g.edges.count()
+    save_graph(Graph(back.vertices.filter("id > 'D'"), back.edges.filter("src > 'D'")), scratch, "g")
+    assert saved_ids(spark, scratch) == (["E", "F"], ["E", "F"])
+
+
+def test_failed_save_leaves_the_old_graph(spark, scratch):
+    save_graph(small_graph(spark, "A"), scratch, "g")
+    save_graph(small_graph(spark, "B"), scratch, "g")
+    new = small_graph(spark, "C", "D")
+    with pytest.raises(Exception, match="lost halfway"):
+        save_graph(Graph(new.vertices, new.edges.filter(fail_unless(F.col("src") == "C", "lost halfway"))), scratch, "g")
+    assert saved_ids(spark, scratch) == (["B"], ["B"])
+    save_graph(new, scratch, "g")
+    assert saved_ids(spark, scratch) == (["C", "D"], ["C", "D"])
 
 
 def test_graph_load_keeps_repeats_and_checks_columns(spark):
