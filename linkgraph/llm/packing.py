@@ -22,36 +22,52 @@ CAPACITY = 4096
 #: Characters of text per group: some thousand sequences, and a task's memory in the tens of megabytes.
 GROUP_CHARACTERS = 12_000_000
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Letters before this one are a single character each, also in lower case and in normal form C.
+LATIN_END = "\u0130"
+#: How byte-level BPE writes the bytes of non-ASCII letters: those without a printable Latin-1 character from U+0100 on.
+BYTE_LETTERS = {b: 0x100 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordIds(dict):
-    """Token ids of white-space-free strings, as little-endian 32-bit numbers, found once each.
+    """Token ids of white-space-free strings, as little-endian 32-bit numbers.
 
     The tokenizer has to split words at white space and between letters and signs, to
-    lower-case them, and to hand a-z to its model as they are; strings for which that isn't
-    plain go to it as a whole.
+    lower-case them, and to hand letters to its model as byte-level BPE writes them;
+    strings for which that isn't plain go to it as a whole.
+
+    A full table becomes the earlier one, and words move back from there when they are met
+    again. So common words stay known however many rare ones a corpus has.
     """
 
-    MOST, LONGEST = 500_000, 100
+    MOST, LONGEST = 400_000, 100
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.earlier = tokenizer, tokenizer.model, {}
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(SIGNS)
-        # Lower-casing can add a combining mark, which belongs to the sign after it.
-        if core != word and core.isalpha() and core.lower().isalpha():
-            ids = self[core] + self[word[len(core) :]]
-        elif word.isascii() and word.isalpha():
-            ids = np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes() if word.islower() else self[word.lower()]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self.found(word)
         if len(word) <= self.LONGEST:
             if len(self) >= self.MOST:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
+    def found(self, word: str) -> bytes:
+        core = word.rstrip(SIGNS)
+        # Lower-casing can add a combining mark, which belongs to the sign after it.
+        if core != word and core.isalpha() and core.lower().isalpha():
+            return self[core] + self[word[len(core) :]]
+        if word.isalpha() and max(word) < LATIN_END:
+            lower = word.lower()
+            if lower != word:
+                return self[lower]
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return np.array([t.id for t in self.model.tokenize(written)], "<u4").tobytes()
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
     def of_text(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 

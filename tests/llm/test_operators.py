@@ -2,6 +2,8 @@
 
 import os
 from collections import Counter
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -17,7 +19,7 @@ from linkgraph.llm.line_templates import without_recurring_lines
 from linkgraph.llm.near_duplicates import close_links, fingerprint, near_duplicate_groups, without_near_duplicates
 from linkgraph.llm.nearest_neighbours import chi_square_quantile, nearest_neighbours
 from linkgraph.llm.ngram_scores import BACKOFF, ngram_scores
-from linkgraph.llm.packing import first_fit_decreasing, pack, word_ids
+from linkgraph.llm.packing import WordIds, first_fit_decreasing, pack, word_ids
 from linkgraph.llm.quality import Shapes, junk_posteriors, learn_quality, quality_column
 from linkgraph.llm.texts import letter_words
 from linkgraph.llm.token_counts import count_tokens, token_count_column
@@ -141,6 +143,15 @@ def test_packed_ids_equal_those_of_the_tokenizer(text):
     assert np.frombuffer(known.of_text(text), "<u4").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_common_words_stay_known_among_many_rare_ones():
+    known, asked = WordIds(Tokenizer.from_str(tokenizer_file("word_bpe_49k.json").decode())), Counter()
+    model, known.MOST = known.model, 50
+    known.model = SimpleNamespace(tokenize=lambda word: asked.update([word]) or model.tokenize(word))
+    text = " ".join("common " + "".join(rare) for rare in product("abcdefg", repeat=3))
+    assert np.frombuffer(known.of_text(text), "<u4").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked["common"] == 1 and len(known) + len(known.earlier) <= 100
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces, share = {"a": 0, "b": 1, "ab": 2}, np.array([0.5, 0.25, 0.125, 0.0625])
     cuts = Cuts.of(["ab", "aab", "c"], piece_finder(pieces), len(pieces))
