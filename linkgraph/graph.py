@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.session import growing
 from linkgraph.tables import GRAPH_EDGES, GRAPH_VERTICES, read_table
 
 CLICKS = "internal_clickstream"
@@ -118,7 +119,7 @@ def load_graph(spark: SparkSession, tables_dir: str, check: bool = True) -> Grap
 
 def existing_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges whose two ends are vertex ids (two semi joins)."""
-    ids = vertices.select("id")
+    ids = growing(vertices.select("id"))
     return edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
         ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
     ).select(*edges.columns)

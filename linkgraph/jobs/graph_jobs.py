@@ -26,7 +26,7 @@ from linkgraph.operators.redirects import redirect_chains as follow_redirects
 from linkgraph.operators.related import related_articles as related_of
 from linkgraph.operators.strong_components import strong_components as strong_components_of
 from linkgraph.plans.report import graph_report
-from linkgraph.session import fresh_folder
+from linkgraph.session import fresh_folder, growing
 from linkgraph.sinks import exports
 from linkgraph.sinks.gexf import write_gexf
 from linkgraph.sources.graph_store import graph_path, save_graph
@@ -137,7 +137,7 @@ def top_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_pagerank_by_category(spark: SparkSession, tables_dir: str, per_topic: int = 3) -> DataFrame:
     """``category, rank, id, pagerank, clickstream``: the best-ranked pages of every topic."""
     g = _g(spark, tables_dir)
-    ranked = saved_pagerank(spark, tables_dir).join(g.vertices.select("id", "category", "clickstream"), "id")
+    ranked = growing(saved_pagerank(spark, tables_dir)).join(g.vertices.select("id", "category", "clickstream"), "id")
     w = Window.partitionBy("category").orderBy(F.desc(F.round("pagerank", 6)), F.asc("id"))
     # A row_number filter is planned as a per-partition top-k before the shuffle.
     top = ranked.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= per_topic)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.wikitext import primary_tag
 from linkgraph.graph import CLICKS
+from linkgraph.session import growing
 
 
 def vertex_categories(vertices: DataFrame, category_map: DataFrame, position: int = 2) -> DataFrame:
@@ -21,7 +22,7 @@ def vertex_categories(vertices: DataFrame, category_map: DataFrame, position: in
 
 def vertex_clicks(vertices: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``clickstream``: the page's external visits, null (not 0) without data."""
-    return vertices.join(totals.select("id", "clickstream"), "id", "left").select(*vertices.columns, "clickstream")
+    return vertices.join(growing(totals.select("id", "clickstream")), "id", "left").select(*vertices.columns, "clickstream")
 
 
 def edge_clicks(links: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def edge_clicks(links: DataFrame, clicks: DataFrame) -> DataFrame:
     per_pair = clicks.groupBy(F.col("prev_title").alias("src"), F.col("curr_title").alias("dst")).agg(
         F.sum(CLICKS).alias(CLICKS)
     )
-    return pairs.join(per_pair, ["src", "dst"], "left")
+    return pairs.join(growing(per_pair), ["src", "dst"], "left")
 
 
 def unmatched_link_clicks(links: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.graph import existing_edges
-from linkgraph.session import checkpoint, checkpoint_dir
+from linkgraph.session import checkpoint, checkpoint_dir, growing
 
 DEFAULT_ITERATIONS = 10
 DEFAULT_RESET = 0.15
@@ -35,7 +35,7 @@ def transition_weights(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ranked = ranked_vertices(vertices)
     er = existing_edges(ranked, edges.select("src", "dst")).distinct()
     outdeg = er.groupBy("src").agg(F.count("*").alias("outdeg"))
-    return er.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("weight"))
+    return er.join(growing(outdeg), "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("weight"))
 
 
 # Iterations between reliable checkpoints of the rank table.
@@ -57,7 +57,7 @@ def pagerank(
 
     Each iteration is one join and one aggregation: contributions are stacked with a
     zero row per ranked vertex and summed per id (partial aggregation first, so a hub
-    never gathers its in-links unreduced). Spark chooses the join by the rank table's size.
+    never gathers its in-links unreduced).
     """
     checkpoint_dir(spark)
     ranked = checkpoint(ranked_vertices(vertices))
@@ -69,7 +69,7 @@ def pagerank(
     ranks = ranked.select("id", F.lit(1.0).alias("pagerank"))
     for i in range(1, iterations + 1):
         r = ranks.withColumnRenamed("id", "src")
-        contrib = weights.join(r, "src").select(F.col("dst").alias("id"), (F.col("weight") * F.col("pagerank")).alias("c"))
+        contrib = weights.join(growing(r), "src").select(F.col("dst").alias("id"), (F.col("weight") * F.col("pagerank")).alias("c"))
         summed = contrib.unionByName(zeros).groupBy("id").agg(F.sum("c").alias("s"))
         ranks = summed.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("pagerank"))
         if i % CHECKPOINT_EVERY == 0 or i == iterations:

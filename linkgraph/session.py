@@ -101,6 +101,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the graph, so that its rows are shuffled.
+
+    Spark judges a saved table by its compressed files and would collect one many times
+    that size at the driver to broadcast it.
+    """
+    return df.hint("merge")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Eager reliable checkpoint that evaluates the plan once.
 

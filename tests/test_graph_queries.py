@@ -8,6 +8,8 @@ import pytest
 from linkgraph_testdata import tables
 
 from linkgraph.jobs import graph_jobs as gj
+from linkgraph.operators.enrich import vertex_clicks
+from linkgraph.operators.pagerank import transition_weights
 
 SCALES = ["sf0.001", "sf0.01"]
 
@@ -285,3 +287,14 @@ def test_share_of_repeated_edge_rows(spark, scratch):
     e.write.parquet(os.path.join(scratch, "graph_edges.parquet"))
     got = {r.id: r.internal for r in gj.link_click_share(spark, scratch).collect()}
     assert got == {"A": 0, "B": 30}
+
+
+def test_tables_that_grow_with_the_graph_are_not_broadcast(spark):
+    v = spark.createDataFrame([("a", "0", None, "x"), ("b", "0", None, "x")], "id string, namespace string, redirect_title string, category string")
+    e = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "gone")], "src string, dst string")
+    visits = spark.createDataFrame([("a", 3)], "id string, clickstream long")
+    weights, clicked = transition_weights(v, e), vertex_clicks(v, visits)
+    assert {tuple(r) for r in weights.collect()} == {("a", "b", 1.0), ("b", "a", 1.0)}
+    assert {(r.id, r.clickstream) for r in clicked.collect()} == {("a", 3), ("b", None)}
+    for found in (weights, clicked):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
