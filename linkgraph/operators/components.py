@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.graph import existing_edges
-from linkgraph.session import checkpoint, checkpoint_dir
+from linkgraph.session import checkpoint, checkpoint_dir, growing
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -38,13 +38,13 @@ def _large_star(e: DataFrame) -> DataFrame:
     )
     m = both.groupBy("x").agg(F.min("y").alias("my")).select("x", F.least("x", "my").alias("m"))
     larger = both.filter(F.col("y") > F.col("x"))
-    return larger.join(m, "x").select(F.col("m").alias("u"), F.col("y").alias("v")).distinct()
+    return larger.join(growing(m), "x").select(F.col("m").alias("u"), F.col("y").alias("v")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     m = e.groupBy("v").agg(F.min("u").alias("m"))
-    moved = e.join(m, "v").filter(F.col("u") != F.col("m")).select(F.col("m").alias("u"), F.col("u").alias("v"))
+    moved = e.join(growing(m), "v").filter(F.col("u") != F.col("m")).select(F.col("m").alias("u"), F.col("u").alias("v"))
     centre = m.select(F.col("m").alias("u"), F.col("v"))
     return moved.unionByName(centre).distinct()
 
@@ -52,7 +52,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every node has at most one smaller neighbour and no centre is a leaf."""
     two_parents = e.groupBy("v").count().filter(F.col("count") > 1).select(F.lit(1).alias("bad"))
-    chained = e.join(e.select(F.col("v").alias("u")).distinct(), "u", "left_semi").select(F.lit(1).alias("bad"))
+    chained = e.join(growing(e.select(F.col("v").alias("u")).distinct()), "u", "left_semi").select(F.lit(1).alias("bad"))
     return two_parents.unionByName(chained).limit(1).count() == 0
 
 
@@ -77,7 +77,7 @@ def connected_components(
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     ids = vertices.select("id").distinct()
     parent = e.select(F.col("v").alias("id"), F.col("u").alias("component"))
-    return ids.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return ids.join(growing(parent), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 # Reference SQL: every vertex reaches its component through the undirected closure.

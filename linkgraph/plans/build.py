@@ -52,7 +52,7 @@ from linkgraph.operators import extract
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.enrich import edge_clicks, vertex_categories, vertex_clicks
 from linkgraph.operators.pagerank import DEFAULT_ITERATIONS, DEFAULT_RESET, pagerank, transition_weights
-from linkgraph.session import file_states, fresh_folder, mark, marks, path_exists
+from linkgraph.session import file_states, fresh_folder, growing, mark, marks, path_exists
 from linkgraph.sources import categories as cats
 from linkgraph.sources import clickstream as cs
 from linkgraph.sources import dump
@@ -279,15 +279,15 @@ class GraphBuild:
         return pagerank(self.spark, self.table("vertices_categorised"), self.table("links_raw"), self.iterations, self.reset)
 
     def _stage_vertices_cc(self) -> DataFrame:
-        return self.table("vertices").join(self.table("components"), "id", "left")
+        return self.table("vertices").join(growing(self.table("components")), "id", "left")
 
     def _stage_vertices_final(self) -> DataFrame:
-        return self.table("vertices_cc").join(self.table("ranks"), "id", "left")
+        return self.table("vertices_cc").join(growing(self.table("ranks")), "id", "left")
 
     def _stage_edges_final(self) -> DataFrame:
         e = self.table("edges")
         w = transition_weights(self.table("vertices"), e)
-        return e.join(w, ["src", "dst"], "left")
+        return e.join(growing(w), ["src", "dst"], "left")
 
 
 def open_built_graph(spark: SparkSession, root: str) -> Graph:

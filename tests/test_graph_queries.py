@@ -8,6 +8,7 @@ import pytest
 from linkgraph_testdata import tables
 
 from linkgraph.jobs import graph_jobs as gj
+from linkgraph.operators.components import connected_components
 from linkgraph.operators.enrich import vertex_clicks
 from linkgraph.operators.pagerank import transition_weights
 
@@ -298,3 +299,10 @@ def test_tables_that_grow_with_the_graph_are_not_broadcast(spark):
     assert {(r.id, r.clickstream) for r in clicked.collect()} == {("a", 3), ("b", None)}
     for found in (weights, clicked):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_component_names_are_not_broadcast(spark):
+    v, e = spark.createDataFrame([("a",), ("b",), ("c",)], "id string"), spark.createDataFrame([("b", "a")], "src string, dst string")
+    found = connected_components(spark, v, e)
+    assert {tuple(r) for r in found.collect()} == {("a", "a"), ("b", "a"), ("c", "c")}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
