@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain
 
 import ahocorasick
@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.llm.texts import column_function, letter_words
+from linkgraph.llm.texts import column_function, letter_words, word_table
 
 #: Labelled documents that a language is learnt from, at most; chosen by a hash of their id.
 SAMPLE = 400
@@ -128,7 +128,8 @@ class WordScores:
 
     MOST = 400_000
 
-    def __init__(self) -> None:
+    def __init__(self, model: str) -> None:
+        self.model = model
         self.place: dict[bytes, int] = {}
         self.scores: np.ndarray | None = None
 
@@ -137,12 +138,6 @@ class WordScores:
         self.scores = scores if self.scores is None else np.concatenate([self.scores, scores])
 
 
-@lru_cache(maxsize=1)
-def known_words(model: str) -> WordScores:
-    """One table of scored words for all tasks of a worker process that use the same model."""
-    return WordScores()
-
-
 @dataclass
 class LanguageModel:
     """Languages, the vocabulary, and the probability of each piece in each language."""
@@ -169,9 +164,9 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[dict]:
         """For each text the likeliest language and its posterior probability, all languages being as likely beforehand."""
         split = [letter_words(t) if t and self.languages and any(map(str.isalpha, t)) else [] for t in texts]
-        known = known_words(self.name)
+        known = word_table(WordScores, self.name)
         if len(known.place) > known.MOST:
-            known.__init__()
+            known.__init__(self.name)
         if new := list({w for words in split for w in words}.difference(known.place)):
             known.add(new, np.concatenate([self.word_scores(new[i : i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]))
         out = []

@@ -8,15 +8,13 @@ tree over the sequences' free space finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkgraph.llm.texts import column_function
+from linkgraph.llm.texts import column_function, word_table
 
 CAPACITY = 4096
 #: Characters of text per group: some thousand sequences, and a task's memory in the tens of megabytes.
@@ -72,9 +70,8 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=1)
 def word_ids(tokenizer: str) -> WordIds:
-    """One table of known words for all tasks of a worker process."""
+    """An empty table for the tokenizer with this JSON."""
     return WordIds(Tokenizer.from_str(tokenizer))
 
 
@@ -118,7 +115,7 @@ def pack(
     """
 
     def prepare():
-        known, end = word_ids(tokenizer), end_id.to_bytes(4, "little")
+        known, end = word_table(word_ids, tokenizer), end_id.to_bytes(4, "little")
         return lambda text: cut_pieces(known.of_text(text) + end, capacity)
 
     arrow = pa.list_(pa.struct([("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]))

@@ -1,6 +1,7 @@
 """The text operators on small made-up rows, against plain Python where a result is exact."""
 
 import os
+import weakref
 from collections import Counter
 from itertools import product
 from types import SimpleNamespace
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkgraph.llm.decontamination import benchmark_hits, is_contaminated, without_benchmark
-from linkgraph.llm.language_id import Cuts, language_column, learn_languages, piece_finder, vocabulary
+from linkgraph.llm.language_id import Cuts, WordScores, language_column, learn_languages, piece_finder, vocabulary
 from linkgraph.llm.line_templates import without_recurring_lines
 from linkgraph.llm.near_duplicates import close_links, fingerprint, near_duplicate_groups, without_near_duplicates
 from linkgraph.llm.nearest_neighbours import chi_square_quantile, nearest_neighbours
 from linkgraph.llm.ngram_scores import BACKOFF, ngram_scores
 from linkgraph.llm.packing import WordIds, first_fit_decreasing, pack, word_ids
 from linkgraph.llm.quality import Shapes, junk_posteriors, learn_quality, quality_column
-from linkgraph.llm.texts import letter_words
+from linkgraph.llm.texts import letter_words, word_table
 from linkgraph.llm.token_counts import count_tokens, token_count_column
 from linkgraph.llm.toxicity import learn_toxicity, toxicity_column
 
@@ -139,7 +140,7 @@ def test_packing_is_an_exact_round_trip(spark):
 @given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aZİßŉǰΣς'`<|>.!?=~0\n \u0307\u0338"))))
 @example("İ> İstanbul. aİ!")
 def test_packed_ids_equal_those_of_the_tokenizer(text):
-    known = word_ids(tokenizer_file("word_bpe_49k.json").decode())
+    known = word_table(word_ids, tokenizer_file("word_bpe_49k.json").decode())
     assert np.frombuffer(known.of_text(text), "<u4").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -152,6 +153,14 @@ def test_common_words_stay_known_among_many_rare_ones():
     assert asked["common"] == 1 and len(known) + len(known.earlier) <= 100
 
 
+def test_a_worker_drops_the_last_steps_words():
+    tokenizer = tokenizer_file("word_bpe_49k.json").decode()
+    scored = weakref.ref(word_table(WordScores, "some model"))
+    assert word_table(WordScores, "some model") is scored()
+    assert word_table(word_ids, tokenizer) is word_table(word_ids, tokenizer)
+    assert scored() is None
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces, share = {"a": 0, "b": 1, "ab": 2}, np.array([0.5, 0.25, 0.125, 0.0625])
     cuts = Cuts.of(["ab", "aab", "c"], piece_finder(pieces), len(pieces))
