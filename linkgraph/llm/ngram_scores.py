@@ -5,9 +5,10 @@ nobody else has the n-gram, the next shorter one takes its place, with a fixed f
 itself is the model's text, but a document's own n-grams don't count for it: otherwise
 whatever only one document has would look certain there.
 
-Documents lie in blocks of some million characters. Each block gives its different n-grams
-with their counts, dealt into parts by their hash. Each part adds up the counts of all blocks
-and joins them back to the blocks, leaving out n-grams that occur only once. After words and
+Documents lie in blocks of some million characters. Their words are numbered once, and all later
+steps read these numbers instead of the texts. Each block gives its different n-grams
+in the order of their hashes with their counts, dealt into parts by ranges of the hash. Each part adds
+up the counts of all blocks and answers each with the sums alone, in the order that it asked. After words and
 pairs, each round extends only n-grams whose shorter ones other documents have too, since
 no other n-gram can be shared. With all counts, each block scores its documents. On the way, a block's
 n-grams of a part are one row with two packed arrays, so the rows stay few and small.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import math
 from array import array
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,6 @@ ORDER = 3
 MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 #: Characters of text in a block. There are as many parts of the n-grams as blocks.
 BLOCK_CHARACTERS = 8_000_000
-#: Passes over the texts in which longer n-grams are counted; more take less disk and more time.
-PASSES = 2
 
 
 class WordNumbers(dict):
@@ -51,123 +50,122 @@ class WordNumbers(dict):
         return number
 
 
-class Words:
-    """The word hashes of some texts in a row, the text of each word, and its place there."""
-
-    def __init__(self, texts: pa.ChunkedArray):
-        numbers = WordNumbers()
-        coded = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in (letter_words(t.as_py()) for t in texts)]
-        self.sizes = np.array([len(c) for c in coded], np.int64)
-        self.hashes = np.array(numbers.hashes, np.int64)[np.concatenate(coded)] if len(numbers) else np.array([], np.int64)
-        self.text = np.repeat(np.arange(len(coded)), self.sizes)
-        self.place = np.arange(len(self.hashes)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-
-    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all n-grams of ``length`` words, and the positions of their last words."""
-        ends = np.flatnonzero(self.place >= length - 1)
-        found = np.zeros(len(ends), np.int64)
-        for back in range(length - 1, -1, -1):
-            found = found * MULTIPLIER + self.hashes[ends - back]
-        return found + length, ends
-
-
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as bytes: all first bytes, then all second ones and so on, so that small numbers compress well."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    """Numbers as compressed bytes: all first bytes, then all second ones and so on, so that small numbers take little."""
+    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def pack_hashes(ngrams: np.ndarray) -> bytes:
-    """Sorted hashes, by their differences; these may wrap around."""
-    return pack(np.diff(ngrams, prepend=np.int64(0)))
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    data = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def unpack_hashes(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data))
+NUMBERED = ["block", "doc_ids", "n_words", "document", "sizes", "words", "hashes"]
 
 
-class Known:
-    """The n-grams of a block that occur more than once in the corpus, and how often they do."""
+def number_words(texts: pa.Table) -> pa.Table:
+    """One row with a block's different ids, its size, each text's document and number of words, each word's number, and the hashes of these.
 
-    def __init__(self, table: pa.Table):
-        none = np.array([], np.int64)
-        ngrams = np.concatenate([none, *map(unpack_hashes, table["ngrams"].to_pylist())])
-        counts = np.concatenate([none, *map(unpack, table["counts"].to_pylist())])
-        by_hash = np.argsort(ngrams)
-        self.ngrams, self.counts = ngrams[by_hash], counts[by_hash]
+    Every text without an id is a document of its own; their numbers follow those of the ids.
+    """
+    numbers, coded = WordNumbers(), []
+    for text in texts["text"]:
+        words = letter_words(text.as_py())
+        coded.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+    ids = texts["doc_id"].combine_chunks().dictionary_encode()
+    document = pc.coalesce(ids.indices.cast(pa.int64()), pa.array(np.arange(len(ids)) + len(ids.dictionary))).to_numpy()
+    arrays = (document, np.array([len(c) for c in coded], np.int64), np.concatenate(coded), np.array(numbers.hashes, np.int64))
+    columns = [texts["block"][:1].combine_chunks(), pa.ListArray.from_arrays([0, len(ids.dictionary)], ids.dictionary)]
+    return pa.table([*columns, [arrays[1].sum()], *([pack(a)] for a in arrays)], names=NUMBERED)
 
-    def in_others(self, words: Words, document: np.ndarray, length: int) -> np.ndarray:
-        """For each word's position, how often other documents have the n-gram of ``length`` words that ends there."""
-        found, (ngrams, ends) = np.zeros(len(words.hashes), np.int64), words.ngrams(length)
-        if len(self.ngrams):
-            at = np.minimum(np.searchsorted(self.ngrams, ngrams), len(self.ngrams) - 1)
-            hit = self.ngrams[at] == ngrams
-            at, ends = at[hit], ends[hit]
-            _, place, own = np.unique(document[ends] * len(self.ngrams) + at, return_inverse=True, return_counts=True)
-            found[ends] = self.counts[at] - own[place]
-        return found
 
+class Words:
+    """The word hashes of a block's texts in a row, with the document of each word and its place in its text."""
 
-def document_numbers(ids: pa.ChunkedArray) -> np.ndarray:
-    """A number for each row's document; every row without an id is a document of its own."""
-    coded = ids.combine_chunks().dictionary_encode()
-    return pc.coalesce(coded.indices.cast(pa.int64()), pa.array(np.arange(len(ids)) + len(coded.dictionary))).to_numpy()
+    def __init__(self, block: pa.Table):
+        document, sizes, hashes = (unpack(block[c][0].as_py()) for c in ("document", "sizes", "hashes"))
+        self.hashes = hashes[unpack(block["words"][0].as_py(), np.int32)]
+        self.document = np.repeat(document, sizes)
+        self.place = np.arange(len(self.hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
+    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all n-grams of ``length`` words, and the positions of their last words."""
+        ends = np.flatnonzero(self.place >= length - 1)
+        found = np.zeros(len(ends), np.int64)
+        for back in range(length - 1, -1, -1):
+            found = found * MULTIPLIER + self.hashes[ends - back]
+        return found + length, ends
 
-def block_ngrams(texts: pa.Table, known: Known | None, length: int, parts: int, turn: int = 0) -> pa.Table:
-    """``part, block, ngrams, counts, words``: a block's different n-grams of ``length`` words by part.
 
-    Without ``known``, shorter ones are included, and part 0 has the block's number of words. With it, only
-    n-grams are given whose shorter ones other documents have, and of these the share whose ``turn`` it is.
-    """
-    words = Words(texts["text"])
-    if known:
-        shared = known.in_others(words, document_numbers(texts["doc_id"])[words.text], length - 1) > 0
-        ngrams, ends = words.ngrams(length)
-        found = ngrams[shared[ends] & shared[ends - 1] & (ngrams % PASSES == turn)]
-    else:
-        found = np.concatenate([words.ngrams(n)[0] for n in range(1, length + 1)])
-    ngrams, counts = np.unique(found, return_counts=True)
-    # Parts are even ranges of the hash, so each has neighbours in the sorted list.
-    edges = np.searchsorted(((ngrams >> 32) + (1 << 31)) * parts >> 32, np.arange(parts + 1))
-    used = [p for p in range(parts) if p == 0 or edges[p] < edges[p + 1]]
-    packed = [pa.array([make(values[edges[p] : edges[p + 1]]) for p in used], pa.binary()) for make, values in ((pack_hashes, ngrams), (pack, counts))]
-    n_words = [0 if known or p else len(words.hashes) for p in used]
-    return pa.table([used, pa.repeat(texts["block"][0], len(used)), *packed, n_words], names=["part", "block", "ngrams", "counts", "words"])
+def asked(words: Words, length: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of ``length`` words to count and their ends; from three words on, those whose ``shorter`` ones other documents have."""
+    ngrams, ends = words.ngrams(length)
+    if length > 2:
+        shared = (shorter[ends] > 0) & (shorter[ends - 1] > 0)
+        ngrams, ends = ngrams[shared], ends[shared]
+    return ngrams, ends
+
+
+def in_others(words: Words, sums: pa.Table, lengths: range) -> Iterator[np.ndarray]:
+    """For each length: how often other documents have the n-gram that ends at each word, given its ``sums`` over all blocks."""
+    found = None
+    for length in lengths:
+        ngrams, ends = asked(words, length, found)
+        found = np.zeros(len(words.hashes), np.int64)
+        if len(ngrams):
+            own_sums = sums.filter(pc.equal(sums["length"], length)).sort_by("part")["counts"].to_pylist()
+            place = np.unique(ngrams, return_inverse=True)[1]
+            total = np.concatenate([unpack(part) for part in own_sums])[place]
+            again = total > 1
+            place, total, ends = place[again], total[again], ends[again]
+            _, pair, own = np.unique(words.document[ends] * len(ngrams) + place, return_inverse=True, return_counts=True)
+            found[ends] = total - own[pair]
+        yield found
+
+
+def block_ngrams(block: pa.Table, sums: pa.Table | None, lengths: range, parts: int) -> pa.Table:
+    """``part, block, length, ngrams, counts``: a block's different n-grams of some lengths by part, given the ``sums`` of shorter ones."""
+    words, shorter, rows = Words(block), None, []
+    if sums is not None:
+        *_, shorter = in_others(words, sums, range(2, lengths[0]))
+    for length in lengths:
+        ngrams, counts = np.unique(asked(words, length, shorter)[0], return_counts=True)
+        # Parts are even ranges of the hash, so each has neighbours in the sorted list.
+        edges = np.searchsorted(((ngrams >> 32) + (1 << 31)) * parts >> 32, np.arange(parts + 1))
+        for part in np.flatnonzero(edges[1:] > edges[:-1]):
+            own = slice(edges[part], edges[part + 1])
+            # Sorted hashes go by their differences; these may wrap around.
+            rows.append((part, length, pack(np.diff(ngrams[own], prepend=np.int64(0))), pack(counts[own])))
+    part, length, *packed = zip(*rows) if rows else [()] * 4
+    columns = [pa.array(part, pa.int64()), pa.repeat(block["block"][0], len(rows)), pa.array(length, pa.int32()), *(pa.array(c, pa.binary()) for c in packed)]
+    return pa.table(columns, names=["part", "block", "length", "ngrams", "counts"])
 
 
 def add_up(table: pa.Table) -> pa.Table:
-    """``block, ngrams, counts, words``: each block's n-grams of one part, with their counts in all blocks if above one."""
-    ngrams, counts = ([make(v) for v in table[c].to_pylist()] for c, make in (("ngrams", unpack_hashes), ("counts", unpack)))
+    """``part, block, length, counts``: for each row of n-grams, their counts in all blocks."""
+    ngrams = [np.cumsum(unpack(v)) for v in table["ngrams"].to_pylist()]
     different, place = np.unique(np.concatenate(ngrams), return_inverse=True)
-    totals = np.bincount(place, np.concatenate(counts), len(different)).astype(np.int64)[place]
-    known = []
-    for own, total in zip(ngrams, np.split(totals, np.cumsum([len(n) for n in ngrams])[:-1])):
-        known.append((pack_hashes(own[total > 1]), pack(total[total > 1])))
-    return pa.table([table["block"], *(pa.array(c, pa.binary()) for c in zip(*known)), table["words"]], names=["block", "ngrams", "counts", "words"])
-
-
-def score_block(texts: pa.Table, counts: pa.Table, order: int, backoff: float, total: int) -> pa.Table:
-    """``doc_id, n_words, log_score`` of a block's documents, given the counts of its n-grams."""
-    texts = texts.filter(pc.is_valid(texts["doc_id"]))
-    words, ids = Words(texts["text"]), texts["doc_id"].combine_chunks().dictionary_encode()
-    document = ids.indices.to_numpy()[words.text].astype(np.int64)
-    known = Known(counts)
-    sizes = np.bincount(document, minlength=len(ids.dictionary))
-    context = np.maximum(total - sizes[document], 1)
+    totals = np.bincount(place, np.concatenate([unpack(v) for v in table["counts"].to_pylist()]), len(different)).astype(np.int64)[place]
+    sums = [pack(own) for own in np.split(totals, np.cumsum([len(n) for n in ngrams])[:-1])]
+    return table.select(["part", "block", "length"]).append_column("counts", pa.array(sums, pa.binary()))
+
+
+def score_block(block: pa.Table, sums: pa.Table, order: int, backoff: float, total: int) -> pa.Table:
+    """``doc_id, n_words, log_score`` of a block's documents, given the ``sums`` of its n-grams."""
+    words, ids = Words(block), block["doc_ids"].combine_chunks().flatten()
+    sizes = np.bincount(words.document, minlength=len(ids))
+    context = np.maximum(total - sizes[words.document], 1)
     # A word that nobody else has counts as one seen once, with one more factor.
     score = order * math.log(backoff) - np.log(context)
-    for length in range(1, order + 1):
-        found = known.in_others(words, document, length)
+    for length, found in enumerate(in_others(words, sums, range(1, order + 1)), 1):
         seen = found > 0
         score[seen] = (order - length) * math.log(backoff) + np.log(found[seen] / context[seen])
         context = np.append(0, found[:-1]) if len(found) else found  # the same words but the last
-    sums = np.bincount(document, score, len(sizes))
+    # Texts without an id come last and get no score.
+    sums, sizes = np.bincount(words.document, score, len(ids))[: len(ids)], sizes[: len(ids)]
     mean = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
-    return pa.table([ids.dictionary, sizes.astype(np.int64), mean], names=["doc_id", "n_words", "log_score"])
+    return pa.table([ids, sizes.astype(np.int64), mean], names=["doc_id", "n_words", "log_score"])
 
 
 def ngram_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
@@ -182,21 +180,22 @@ def ngram_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF,
     # Documents without an id are spread by their texts.
     key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     texts = docs.select(F.pmod(key, F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
+    numbered = texts.groupBy("block").applyInArrow(
+        number_words, f"block int, doc_ids array<{id_type}>, n_words long, document binary, sizes binary, words binary, hashes binary"
+    )
+    numbered = stored(numbered, "numbered-words", free=True)
+    total, words = numbered.agg(F.sum("n_words")).first()[0] or 0, numbered.groupBy("block")
 
-    def count(length: int, counts: DataFrame | None, turn: int = 0) -> DataFrame:
-        if counts is None:
-            rows = texts.groupBy("block").applyInArrow(lambda some: block_ngrams(some, None, length, blocks), schema)
-        else:
-            by_block = texts.groupBy("block").cogroup(counts.select("block", "ngrams", "counts").groupBy("block"))
-            rows = by_block.applyInArrow(lambda some, known: block_ngrams(some, Known(known), length, blocks, turn), schema)
-        return stored(rows.groupBy("part").applyInArrow(add_up, schema.removeprefix("part long, ")), "ngram-counts", free=True)
+    def add_all(ngrams: DataFrame) -> DataFrame:
+        return stored(ngrams.groupBy("part").applyInArrow(add_up, "part long, block int, length int, counts binary"), "ngram-counts", free=True)
 
-    schema = "part long, block int, ngrams binary, counts binary, words long"
-    counts = count(min(2, order), None)
+    schema, first = "part long, block int, length int, ngrams binary, counts binary", range(1, min(2, order) + 1)
+    sums = add_all(words.applyInArrow(lambda block: block_ngrams(block, None, first, blocks), schema))
     for length in range(3, order + 1):
-        counts = reduce(DataFrame.unionByName, [counts, *(count(length, counts, turn) for turn in range(PASSES))])
-    total = counts.agg(F.sum("words")).first()[0] or 0
-    scored = texts.groupBy("block").cogroup(counts.select("block", "ngrams", "counts").groupBy("block"))
-    return scored.applyInArrow(
-        lambda some, known: score_block(some, known, order, backoff, total), f"doc_id {id_type}, n_words long, log_score double"
+        extended = words.cogroup(sums.groupBy("block")).applyInArrow(
+            lambda block, known: block_ngrams(block, known, range(length, length + 1), blocks), schema
+        )
+        sums = sums.unionByName(add_all(extended))
+    return words.cogroup(sums.groupBy("block")).applyInArrow(
+        lambda block, known: score_block(block, known, order, backoff, total), f"doc_id {id_type}, n_words long, log_score double"
     )

@@ -7,6 +7,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import example, given, settings
@@ -19,7 +20,7 @@ from linkgraph.llm.language_id import Cuts, WordScores, language_column, learn_l
 from linkgraph.llm.line_templates import without_recurring_lines
 from linkgraph.llm.near_duplicates import close_links, fingerprint, near_duplicate_groups, without_near_duplicates
 from linkgraph.llm.nearest_neighbours import chi_square_quantile, nearest_neighbours
-from linkgraph.llm.ngram_scores import BACKOFF, ngram_scores
+from linkgraph.llm.ngram_scores import BACKOFF, add_up, block_ngrams, ngram_scores, number_words
 from linkgraph.llm.packing import WordIds, first_fit_decreasing, pack, word_ids
 from linkgraph.llm.quality import Shapes, junk_posteriors, learn_quality, quality_column
 from linkgraph.llm.texts import letter_words, word_table
@@ -202,6 +203,15 @@ def test_ngram_scores_equal_direct_count(spark, order, block_characters):
         assert got[i] == (len(s), pytest.approx(np.mean(logs)) if s else None)
 
 
+def test_ngram_sums_return_to_blocks_without_texts_and_hashes():
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [text.translate(letters) for text in prose(200)]
+    block = number_words(pa.table({"block": [0] * 200, "doc_id": range(200), "text": texts}))
+    asked = block_ngrams(block, None, range(1, 3), 4)
+    sums = add_up(asked)
+    assert block.nbytes < sum(map(len, texts)) and sums.nbytes < asked.nbytes / 4
+
+
 def test_random_letters_score_below_prose(spark):
     draw = np.random.default_rng(9)
     noise = [" ".join("".join(chr(97 + c) for c in draw.integers(0, 26, 7)) for _ in range(60)) for _ in range(5)]
