@@ -38,6 +38,11 @@ SHARE = 1_000_000_000
 BLOCK_TERMS, MATRIX = 50_000, 4_000_000
 
 
+def different(numbers: np.ndarray) -> np.ndarray:
+    """Different numbers in order. With counts asked for, numpy sorts; without, it hashes, which takes far longer for millions."""
+    return np.unique(numbers, return_counts=True)[0]
+
+
 def cut_at_spaces(data: bytes) -> Iterator[bytes]:
     """Some bytes in runs of about a megabyte that end at spaces."""
     at = 0
@@ -87,7 +92,7 @@ def prefix_keys(data: np.ndarray, ends: np.ndarray, first: int, length: int) ->
         inside &= is_term[starts + k + 1]
         prefix = prefix * 256 + data[starts + k] * inside
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
-    return np.unique(np.repeat(np.arange(first, first + len(ends)), counts) << 8 * PREFIX_BYTES[-1] | prefix)
+    return different(np.repeat(np.arange(first, first + len(ends)), counts) << 8 * PREFIX_BYTES[-1] | prefix)
 
 
 def count_prefixes(batches: Iterator[pa.RecordBatch], length: int, kept: KeptPrefixes | None) -> Iterator[pa.RecordBatch]:
@@ -95,7 +100,7 @@ def count_prefixes(batches: Iterator[pa.RecordBatch], length: int, kept: KeptPre
     bits = 8 * PREFIX_BYTES[-1]
 
     def rows(langs: list[str], keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        names, pairs = Numbers(), np.unique(np.concatenate(keys))
+        names, pairs = Numbers(), different(np.concatenate(keys))
         number = np.array([names[lang] for lang in langs])
         found, documents = np.unique(number[pairs >> bits] << bits | pairs & (1 << bits) - 1, return_counts=True)
         for lang, own in names.items():
@@ -136,7 +141,7 @@ def term_counts(documents: list[np.ndarray], groups: list[tuple[int, int]], term
     names, words = list(terms), np.concatenate(documents).astype(np.int64)
     document = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
     lang, source = np.array(groups).T
-    pairs = np.unique(document * len(names) + words)
+    pairs = different(document * len(names) + words)
     used, n_documents = np.unique(lang[pairs // len(names)] * len(names) + pairs % len(names), return_counts=True)
     rows, n = np.unique((lang[document] * len(names) + words) * len(sources) + source[document], return_counts=True)
     rows, of_source = np.divmod(rows, len(sources))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,18 @@ def test_source_divergence_of_no_documents(spark):
     assert sd.source_divergence(corpus(spark, [])).count() == 0
 
 
+def test_prefixes_and_terms_are_told_apart_by_sorting(monkeypatch):
+    calls, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda *args, **options: calls.append(options) or unique(*args, **options))
+    batch = pa.record_batch([["x", "x"], ["s", "t"], [b"ab abc ab", b"abc"]], names=["lang", "source", "text"])
+    [found] = sd.count_prefixes(iter([batch]), 3, None)
+    assert found.to_pydict() == {"lang": ["x", "x"], "term": [b"ab", b"abc"], "documents": [1, 2]}
+    [found] = sd.count_terms(iter([batch]), SimpleNamespace(may_have=lambda lang, terms: np.ones(len(terms), bool)))
+    assert sum(found["n"].to_pylist()) == 4
+    # Without counts, numpy would tell numbers apart by a slow hash table.
+    assert calls and all(calls)
+
+
 def test_shares_are_exact_for_large_counts(spark):
     n, total = [0, 7, 10**12, 5 * 10**15], [1, 3, 10**13 + 1, 5 * 10**15 + 9]
     want = [1 + 10**9 * (a + 1) // b for a, b in zip(n, total)]
