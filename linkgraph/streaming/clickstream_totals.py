@@ -27,9 +27,10 @@ from linkgraph.session import mark, marks
 from linkgraph.sources import clickstream as cs
 
 LINE_SCHEMA = "source_file STRING, line_no BIGINT, line STRING"
-
-
 DONE = "_batch-"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+#: At most so many partitions of the state for each core. Every task reports on all of them to the driver.
+STATE_PARTITIONS_PER_CORE = 4
 
 
 def _totals_after(spark: SparkSession, out_dir: str, before: float = math.inf) -> DataFrame | None:
@@ -73,7 +74,8 @@ def start_clickstream_totals(
     """Start the stream over Parquet line files anywhere below ``input_dir``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it polls every ``processing_time``.
+    otherwise it polls every ``processing_time``. The first start settles the number of the
+    state's partitions: Spark's for shuffles, but no more than a few for each core.
     """
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
@@ -85,7 +87,12 @@ def start_clickstream_totals(
     )
     writer = lines.writeStream.foreachBatch(_batch_writer(out_dir)).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(before), STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()  # the stream keeps the settings of its start
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
