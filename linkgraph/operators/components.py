@@ -68,9 +68,9 @@ def connected_components(
     vertex without edges is its own component. Raises if ``max_rounds`` is reached.
     """
     checkpoint_dir(spark)
-    e = checkpoint(_undirected(vertices, edges))
+    e = checkpoint(_undirected(vertices, edges), merge=True)
     for _ in range(max_rounds):
-        e = checkpoint(_small_star(_large_star(e)))
+        e = checkpoint(_small_star(_large_star(e)), merge=True)
         if _is_star_forest(e):
             break
     else:

@@ -12,18 +12,20 @@ link to them also get links from the page two, four, eight and so on steps back.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators.components import connected_components
 from linkgraph.operators.numbers import numbered
-from linkgraph.session import checkpoint
+from linkgraph.session import checkpoint as checkpointed
 
 #: Times that dead ends are cut off before each colouring.
 TRIMS = 3
 
+checkpoint = partial(checkpointed, merge=True)
+
 
 def _trimmed(links: DataFrame) -> DataFrame:
     """Links whose start has a link to it and whose end has a link from it, after some rounds of this."""
@@ -70,8 +72,8 @@ def _leading_to(roots: DataFrame, links: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         before = links.join(frontier.select(F.col("n").alias("dst")), "dst", "left_semi").select(F.col("src").alias("n")).distinct()
         frontier = checkpoint(before.join(found, "n", "left_anti"))
-        found = found.unionByName(frontier)
-    return checkpoint(found)
+        found = checkpoint(found.unionByName(frontier))
+    return found
 
 
 def strong_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame) -> DataFrame:

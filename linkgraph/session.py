@@ -110,13 +110,21 @@ def growing(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
+#: Partitions for each core in the tables that a repeated step leaves behind.
+STEP_PARTITIONS_PER_CORE = 4
+
+
+def checkpoint(df: DataFrame, merge: bool = False) -> DataFrame:
     """Eager reliable checkpoint that evaluates the plan once.
 
     A checkpoint of an uncached plan runs it twice (once to count, once to write the
-    files); caching it while the files are written avoids that.
+    files); caching it while the files are written avoids that. With ``merge``, partitions are put
+    together until there are only a few for each core: steps that repeat often otherwise spend
+    their time on starting tasks. How rows were dealt by a key is then no longer known.
     """
     checkpoint_dir(df.sparkSession)
+    if merge:
+        df = df.coalesce(STEP_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
     cached = df.persist()
     try:
         return cached.checkpoint(eager=True)

@@ -92,3 +92,11 @@ def test_related_articles_with_hubs(spark, pairs, hub_links):
         want |= {(a, rank, b, len(linkers[a] & linkers[b]), -s) for rank, (s, b) in enumerate(ranked[:5], 1) if s}
     graph = Graph(vertices, spark.createDataFrame(list(links), "src string, dst string"))
     assert {tuple(r) for r in related_articles(graph, hub_links=hub_links).collect()} == want
+
+
+def test_repeated_steps_leave_few_partitions(spark):
+    from linkgraph.session import STEP_PARTITIONS_PER_CORE, checkpoint
+
+    most = STEP_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    merged = checkpoint(spark.range(0, 1000, 1, most + 9), merge=True)
+    assert merged.rdd.getNumPartitions() == most and merged.count() == 1000
