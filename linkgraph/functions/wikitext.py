@@ -33,10 +33,10 @@ def strip_markup(text: Column) -> Column:
     def unless_absent(t: Column, marker: str, pattern: str) -> Column:
         return F.when(t.contains(marker), F.regexp_replace(t, pattern, "")).otherwise(t)
 
-    out = unless_absent(unless_absent(text, "<!--", COMMENT), "<nowiki", NOWIKI)
+    # One-element arrays compute a text once for all its uses.
+    out = F.transform(F.array(unless_absent(text, "<!--", COMMENT)), lambda t: unless_absent(t, "<nowiki", NOWIKI))
 
     def one_level(state: Column) -> Column:
-        # The one-element array computes the shorter text once for its two uses.
         shorter = F.array(F.regexp_replace(state["t"], INNER_TEMPLATE, ""))
         states = F.transform(
             shorter, lambda t: F.struct(t.alias("t"), (t.contains("{{") & (t != state["t"])).alias("more"))
@@ -45,21 +45,29 @@ def strip_markup(text: Column) -> Column:
 
     # Templates cannot nest deeper than there are opening markers.
     most = ((F.length(text) - F.length(F.replace(text, F.lit("{{"), F.lit("")))) / 2).cast("int")
-    start = F.transform(F.array(out), lambda t: F.struct(t.alias("t"), t.contains("{{").alias("more")))[0]
+    start = F.transform(out, lambda t: F.struct(t.alias("t"), t.contains("{{").alias("more")))[0]
     passes = F.array_repeat(F.lit(0), F.coalesce(most, F.lit(0)))
     return F.aggregate(passes, start, lambda state, _: one_level(state), lambda state: state["t"])
 
 
 def link_target(body: Column) -> Column:
     """The part of a link body before the first ``|`` or ``#``."""
-    return F.regexp_extract(body, r"^([^|#]*)", 1)
+    return F.substring_index(F.substring_index(body, "|", 1), "#", 1)
+
+
+def clean_titles(raw: Column) -> Column:
+    """Titles of an array: decode entities, ``_`` to space, collapse white space, trim, upper-case the first character.
+
+    Each step is a pass of its own, so that a title is computed once for all its uses in the next.
+    """
+    spaced = F.transform(F.transform(raw, html_unescape), lambda t: F.replace(t, F.lit("_"), F.lit(" ")))
+    trimmed = F.transform(spaced, lambda t: F.trim(F.regexp_replace(t, r"(?U)\s+", " ")))
+    return F.transform(trimmed, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30)))
 
 
 def clean_title(raw: Column) -> Column:
-    """Decode entities, ``_`` to space, collapse white space, trim, upper-case the first character."""
-    t = html_unescape(raw)
-    t = F.trim(F.regexp_replace(F.translate(t, "_", " "), r"(?U)\s+", " "))
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30))
+    """One title, cleaned as by :func:`clean_titles`."""
+    return clean_titles(F.array(raw))[0]
 
 
 def link_targets(text: Column) -> Column:
@@ -69,7 +77,7 @@ def link_targets(text: Column) -> Column:
     which is then removed; empty targets (section links) are dropped.
     """
     bodies = F.regexp_extract_all(strip_markup(text), F.lit(LINK), 1)
-    cleaned = F.transform(bodies, lambda b: clean_title(link_target(b)))
+    cleaned = clean_titles(F.transform(bodies, link_target))
 
     def keep(t: Column) -> Column:
         dropped = t == ""

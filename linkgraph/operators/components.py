@@ -7,15 +7,18 @@ edges are checkpointed to the session's reliable checkpoint folder (evaluated on
 cached while written), so plans stay short and a lost executor recomputes at most
 one round.
 
-Components are labelled by their smallest vertex id in code-point order.
+Titles are numbered first, so that the rounds shuffle and compare numbers. Components are
+labelled by their smallest vertex id, of texts in code-point order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from linkgraph.graph import existing_edges
+from linkgraph.operators.numbers import numbered
 from linkgraph.session import checkpoint, checkpoint_dir, growing
 
 DEFAULT_MAX_ROUNDS = 64
@@ -56,6 +59,15 @@ def _is_star_forest(e: DataFrame) -> bool:
     return two_parents.unionByName(chained).limit(1).count() == 0
 
 
+def _star_forest(e: DataFrame, max_rounds: int) -> DataFrame:
+    """``id, component`` of every node of the pairs ``u < v`` that isn't the smallest of its component."""
+    for _ in range(max_rounds):
+        e = checkpoint(_small_star(_large_star(e)), merge=True)
+        if _is_star_forest(e):
+            return e.select(F.col("v").alias("id"), F.col("u").alias("component"))
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
 def connected_components(
     spark: SparkSession,
     vertices: DataFrame,
@@ -68,16 +80,16 @@ def connected_components(
     vertex without edges is its own component. Raises if ``max_rounds`` is reached.
     """
     checkpoint_dir(spark)
-    e = checkpoint(_undirected(vertices, edges), merge=True)
-    for _ in range(max_rounds):
-        e = checkpoint(_small_star(_large_star(e)), merge=True)
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    ids = vertices.select("id").distinct()
-    parent = e.select(F.col("v").alias("id"), F.col("u").alias("component"))
-    return ids.join(growing(parent), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    if not isinstance(vertices.schema["id"].dataType, StringType):
+        parent = _star_forest(checkpoint(_undirected(vertices, edges), merge=True), max_rounds)
+        ids = vertices.select("id").distinct()
+        return ids.join(growing(parent), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    ids, links = numbered(vertices, edges)
+    parent = _star_forest(links.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")), max_rounds)
+    grouped = ids.join(growing(parent.withColumnRenamed("id", "n")), "n", "left")
+    grouped = checkpoint(grouped.select("id", F.coalesce("component", "n").alias("group")), merge=True)
+    names = grouped.groupBy("group").agg(F.min("id").alias("component"))
+    return grouped.join(growing(names), "group").select("id", "component")
 
 
 # Reference SQL: every vertex reaches its component through the undirected closure.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.graph import existing_edges
-from linkgraph.session import checkpoint, checkpoint_dir, growing
+from linkgraph.session import checkpoint, checkpoint_dir, growing, step_partitions
 
 DEFAULT_ITERATIONS = 10
 DEFAULT_RESET = 0.15
@@ -60,11 +60,11 @@ def pagerank(
     never gathers its in-links unreduced).
     """
     checkpoint_dir(spark)
-    ranked = checkpoint(ranked_vertices(vertices))
+    ranked = checkpoint(ranked_vertices(vertices), merge=True)
     n = ranked.count()
     if n == 0:
         return ranked.select("id", F.lit(None).cast("double").alias("pagerank"))
-    weights = checkpoint(transition_weights(vertices, edges).select("src", "dst", "weight").repartition("src"))
+    weights = checkpoint(transition_weights(vertices, edges).select("src", "dst", "weight").repartition(step_partitions(spark), "src"))
     zeros = ranked.select("id", F.lit(0.0).alias("c"))
     ranks = ranked.select("id", F.lit(1.0).alias("pagerank"))
     for i in range(1, iterations + 1):
@@ -73,7 +73,7 @@ def pagerank(
         summed = contrib.unionByName(zeros).groupBy("id").agg(F.sum("c").alias("s"))
         ranks = summed.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("pagerank"))
         if i % CHECKPOINT_EVERY == 0 or i == iterations:
-            ranks = checkpoint(ranks)
+            ranks = checkpoint(ranks, merge=True)
     total = ranks.agg(F.sum("pagerank")).first()[0]
     return ranks.select("id", (F.col("pagerank") * F.lit(n / total)).alias("pagerank"))
 

@@ -114,6 +114,11 @@ def growing(df: DataFrame) -> DataFrame:
 STEP_PARTITIONS_PER_CORE = 4
 
 
+def step_partitions(spark: SparkSession) -> int:
+    """Partitions of a table that repeated steps read or leave behind."""
+    return STEP_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def checkpoint(df: DataFrame, merge: bool = False) -> DataFrame:
     """Eager reliable checkpoint that evaluates the plan once.
 
@@ -124,7 +129,7 @@ def checkpoint(df: DataFrame, merge: bool = False) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     if merge:
-        df = df.coalesce(STEP_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
+        df = df.coalesce(step_partitions(df.sparkSession))
     cached = df.persist()
     try:
         return cached.checkpoint(eager=True)

@@ -16,16 +16,16 @@ from linkgraph.session import spread
 CLICK_TYPES = ("external", "link")
 
 
-def _fields() -> Column:
-    return F.split(F.col("line"), "\t", -1)
+def _field(number: int) -> Column:
+    """A field of a line that has four; cut out directly, as splitting every line costs several times as much."""
+    return F.substring_index(F.substring_index("line", "\t", number), "\t", -1)
 
 
 def well_formed() -> Column:
     """True for a line with four fields whose count is a non-negative 64-bit integer."""
-    f = _fields()
-    count = F.try_element_at(f, F.lit(4))
+    count, without_tabs = F.substring_index("line", "\t", -1), F.replace(F.col("line"), F.lit("\t"), F.lit(""))
     return (
-        (F.size(f) == 4)
+        (F.octet_length("line") - F.octet_length(without_tabs) == 3)
         & F.coalesce(count.rlike(r"^[0-9]+\z"), F.lit(False))
         & count.try_cast("long").isNotNull()
     )
@@ -33,12 +33,11 @@ def well_formed() -> Column:
 
 def parsed_fields() -> list[Column]:
     """The four typed columns of a well-formed line; titles get spaces for underscores."""
-    f = _fields()
     return [
-        F.translate(f.getItem(0), "_", " ").alias("prev_title"),
-        F.translate(f.getItem(1), "_", " ").alias("curr_title"),
-        f.getItem(2).alias("click_type"),
-        f.getItem(3).cast("long").alias("n"),
+        F.replace(_field(1), F.lit("_"), F.lit(" ")).alias("prev_title"),
+        F.replace(_field(2), F.lit("_"), F.lit(" ")).alias("curr_title"),
+        _field(3).alias("click_type"),
+        _field(4).cast("long").alias("n"),
     ]
 
 

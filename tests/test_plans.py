@@ -62,3 +62,45 @@ def test_fragments_are_the_only_text_shuffled(spark):
     for line in p.splitlines():
         if "Exchange hashpartitioning" in line:
             assert "gap" in line or "_chunk" in line or "dump_file" in line, line
+
+
+def small_graph(spark):
+    """Six articles on a cycle and a page without links."""
+    v = [(f"Page {i}", "0", None, "history") for i in range(7)]
+    e = [(f"Page {i}", f"Page {(i + 1) % 6}") for i in range(6)]
+    return (
+        spark.createDataFrame(v, "id string, namespace string, redirect_title string, category string"),
+        spark.createDataFrame(e, "src string, dst string"),
+    )
+
+
+def test_component_rounds_shuffle_numbers(spark, monkeypatch):
+    from linkgraph.operators import components as cc
+
+    seen, large_star = [], cc._large_star
+    monkeypatch.setattr(cc, "_large_star", lambda e: seen.append({kind for _, kind in e.dtypes}) or large_star(e))
+    found = {r.id: r.component for r in cc.connected_components(spark, *small_graph(spark)).collect()}
+    assert found == {f"Page {i}": "Page 0" for i in range(6)} | {"Page 6": "Page 6"}
+    assert seen and all(kinds == {"bigint"} for kinds in seen)
+
+
+def test_pagerank_steps_have_few_partitions(spark, monkeypatch):
+    from linkgraph.operators import pagerank as pr
+    from linkgraph.session import STEP_PARTITIONS_PER_CORE, checkpoint
+
+    most, left = STEP_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism, []
+
+    def watched(df, **options):
+        kept = checkpoint(df, **options)
+        left.append(kept.rdd.getNumPartitions())
+        return kept
+
+    monkeypatch.setattr(pr, "checkpoint", watched)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 9))
+    try:
+        ranks = [r.pagerank for r in pr.pagerank(spark, *small_graph(spark)).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(ranks) == 7 and abs(sum(ranks) - 7) < 1e-9
+    assert left and max(left) <= most
